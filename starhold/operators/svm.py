@@ -47,7 +47,9 @@ STEP_GRID = (0.0, 1.0 / 64, 1.0 / 16, 1.0 / 8, 1.0 / 4, 1.0 / 2, 1.0)
 # Step lengths at which every pass also gathers gradient and Hessian (indices into STEP_GRID).
 PROBES = (6, 4, 2, 1)
 DEFAULT_MAX_PASSES = 40
-DEFAULT_TOL = 1e-4
+DEFAULT_TOL = 1e-3
+# Largest total of partial sums added up on the driver instead of by a Spark aggregate.
+DRIVER_SUM_BYTES = 64 * 1024 * 1024
 
 
 def squared_distances(x: np.ndarray, landmarks: np.ndarray, landmark_norms: np.ndarray | None = None) -> np.ndarray:
@@ -105,63 +107,122 @@ def _emit(acc: dict[int, np.ndarray]):
 def _pass_partition(batches, params):
     """One solver pass over a partition: per-model loss grid and derivatives, summed."""
     p = params.value
-    grid = np.asarray(STEP_GRID)
     acc: dict[int, np.ndarray] = {}
     for rb in batches:
-        n = rb.num_rows
-        if n == 0:
+        if rb.num_rows == 0:
             continue
-        y = 2.0 * rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64) - 1.0
-        fold = rb.column("fold").to_numpy(zero_copy_only=False) if "fold" in rb.schema.names else None
-        feats: dict[str, np.ndarray] = {}
-        dists: dict[int, np.ndarray] = {}
-        for t in p["tasks"]:
-            col = t["features"]
-            if col not in feats:
-                feats[col] = _matrix(rb.column(col), n)
-            lk = t["landmark_set"]
-            if lk not in dists:
-                marks, norms = p["landmarks"][lk]
-                dists[lk] = squared_distances(feats[col], marks, norms)
-            excl = t["exclude_fold"]
-            if t["mode"] == "eval":
-                rows = (fold == excl) if excl is not None else np.ones(n, dtype=bool)
-                k = np.exp(-t["gamma"] * dists[lk][rows])
-                dec = k @ t["beta"] + t["b"]
-                pred = (dec > 0).astype(np.float64)
-                yy = (y[rows] > 0).astype(np.float64)
-                out = np.array([float(np.sum(pred == yy)), float(rows.sum())])
-            else:
-                rows = (fold != excl) if excl is not None else slice(None)
-                k = np.exp(-t["gamma"] * dists[lk][rows])
-                yy = y[rows]
-                f0 = k @ t["beta"] + t["b"]
-                df = k @ t["dbeta"] + t["db"]
-                parts = [np.array([_huber_value(yy * (f0 + a * df), t["h_loss"]) for a in grid])]
-                probes = PROBES if t["has_dir"] else PROBES[:1]
-                for q in probes:
-                    _, d1, d2 = _huber(yy * (f0 + grid[q] * df), t["h_stat"])
-                    band = d2 > 0
-                    kb = k[band]
-                    w2 = d2[band]
-                    mm = k.shape[1]
-                    parts += [
-                        np.array([float(np.sum(d1 * yy)), float(np.sum(d2)), float(yy.size)]),
-                        k.T @ (d1 * yy),
-                        w2 @ kb if kb.shape[0] else np.zeros(mm),
-                        ((kb * w2[:, None]).T @ kb).ravel() if kb.shape[0] else np.zeros(mm * mm),
-                    ]
-                out = np.concatenate(parts)
-            key = t["task"]
-            acc[key] = out if key not in acc else acc[key] + out
+        groups = rb.column("_group").to_numpy(zero_copy_only=False)
+        for g in np.unique(groups):
+            sub = rb if (groups == g).all() else rb.filter(pa.array(groups == g))
+            _pass_batch(sub, [t for t in p["tasks"] if t["group"] == g], p["landmarks"], acc)
     yield from _emit(acc)
 
 
+def _pass_batch(rb, tasks, landmark_sets, acc) -> None:
+    grid = np.asarray(STEP_GRID)
+    n = rb.num_rows
+    y = 2.0 * rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64) - 1.0
+    fold = rb.column("fold").to_numpy(zero_copy_only=False)
+    x = _matrix(rb.column("features"), n)
+    dists: dict[int, np.ndarray] = {}
+    for t in tasks:
+        lk = t["landmark_set"]
+        if lk not in dists:
+            marks, norms = landmark_sets[lk]
+            dists[lk] = squared_distances(x, marks, norms)
+        excl = t["exclude_fold"]
+        if t["mode"] == "eval":
+            rows = (fold == excl) if excl is not None else np.ones(n, dtype=bool)
+            k = np.exp(-t["gamma"] * dists[lk][rows])
+            dec = k @ t["beta"] + t["b"]
+            pred = (dec > 0).astype(np.float64)
+            yy = (y[rows] > 0).astype(np.float64)
+            out = np.array([float(np.sum(pred == yy)), float(rows.sum())])
+        else:
+            rows = (fold != excl) if excl is not None else slice(None)
+            k = np.exp(-t["gamma"] * dists[lk][rows])
+            yy = y[rows]
+            f0 = k @ t["beta"] + t["b"]
+            df = k @ t["dbeta"] + t["db"]
+            parts = [np.array([_huber_value(yy * (f0 + a * df), t["h_loss"]) for a in grid])]
+            probes = PROBES if t["has_dir"] else PROBES[:1]
+            mm = k.shape[1]
+            for q in probes:
+                _, d1, d2 = _huber(yy * (f0 + grid[q] * df), t["h_stat"])
+                parts += [np.array([float(np.sum(d1 * yy)), float(np.sum(d2)), float(yy.size)]), k.T @ (d1 * yy)]
+                if q == probes[0]:
+                    band_w = d2
+            # The Hessian is gathered at the full step only; shorter accepted steps reuse it.
+            band = band_w > 0
+            kb = k[band].astype(np.float32)
+            w2 = band_w[band]
+            upper = np.triu_indices(mm)
+            if kb.shape[0]:
+                hess = ((kb * w2.astype(np.float32)[:, None]).T @ kb).astype(np.float64)[upper]
+                parts += [w2 @ k[band], hess]
+            else:
+                parts += [np.zeros(mm), np.zeros(upper[0].size)]
+            out = np.concatenate(parts)
+        key = t["task"]
+        acc[key] = out if key not in acc else acc[key] + out
+
+
+def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[list[int]]]:
+    """Row blocks and model groups of one pass.
+
+    Each task of a pass handles one row block for one group of models and reads only the
+    feature column those models use, so a pass has (blocks x groups) tasks, about twice the
+    cores, while every model's sums come from one output row per block: many models read
+    fewer, larger blocks (merged without a shuffle), a single model reads every partition.
+    """
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, data.rdd.getNumPartitions())
+    by_col: dict[str, list[int]] = {}
+    for i, t in enumerate(tasks):
+        by_col.setdefault(t["features"], []).append(i)
+    budget = max(len(by_col), min(len(tasks), cores))
+    groups: list[list[int]] = []
+    for members in by_col.values():
+        share = max(1, min(len(members), round(budget * len(members) / len(tasks))))
+        for g in range(share):
+            groups.append(members[g::share])
+    blocks = max(1, min(parts, round(cores / len(groups))))
+    return (data.coalesce(blocks) if blocks < parts else data), groups
+
+
 def _run_pass(data: DataFrame, params: dict) -> dict[int, np.ndarray]:
     spark = data.sparkSession
+    blocks, groups = _pass_layout(data, params["tasks"])
+    base_cols = [c for c in ("label", "fold") if c in data.columns]
+    replicated = None
+    for g, members in enumerate(groups):
+        for i in members:
+            params["tasks"][i]["group"] = g
+        col = params["tasks"][members[0]]["features"]
+        copy = blocks.select(*base_cols, col, F.lit(g).alias("_group"))
+        if "fold" not in base_cols:
+            copy = copy.withColumn("fold", F.lit(-1))
+        copy = copy.select("label", "fold", F.col(col).alias("features"), "_group")
+        replicated = copy if replicated is None else replicated.unionByName(copy)
+    for t in params["tasks"]:
+        t["features"] = "features"
     bc = spark.sparkContext.broadcast(params)
     try:
-        parts = data.mapInArrow(partial(_pass_partition, params=bc), "task int, v array<double>")
+        parts = replicated.mapInArrow(partial(_pass_partition, params=bc), "task int, v array<double>")
+        if blocks.rdd.getNumPartitions() * _stats_size(params) * 8 <= DRIVER_SUM_BYTES:
+            # The partial sums are few and small (size checked above): add them up here.
+            table = parts.toArrow()
+            out: dict[int, np.ndarray] = {}
+            if table.num_rows == 0:
+                return out
+            keys = table.column("task").to_numpy()
+            vec = table.column("v").combine_chunks()
+            offsets = vec.offsets.to_numpy()
+            values = vec.values.to_numpy(zero_copy_only=False)
+            for i, key in enumerate(keys):
+                v = values[offsets[i]:offsets[i + 1]]
+                out[int(key)] = v.copy() if int(key) not in out else out[int(key)] + v
+            return out
         summed = parts.groupBy("task").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
         rows = summed.select("task", vector_to_array("s").alias("s")).collect()
     finally:
@@ -169,6 +230,19 @@ def _run_pass(data: DataFrame, params: dict) -> dict[int, np.ndarray]:
     return {r["task"]: np.asarray(r["s"], dtype=np.float64) for r in rows}
 
 
+def _stats_size(params: dict) -> int:
+    """Numbers one row block emits for all models of a pass."""
+    total = 0
+    for t in params["tasks"]:
+        if t["mode"] == "eval":
+            total += 2
+        else:
+            m = int(np.asarray(t["beta"]).size)
+            probes = len(PROBES) if t["has_dir"] else 1
+            total += len(STEP_GRID) + probes * (3 + m) + m + m * (m + 1) // 2
+    return total
+
+
 @dataclass
 class FitTask:
     """One model to train: its feature column, landmark rows, gamma, C and held-out fold."""
@@ -232,11 +306,17 @@ class _State:
     passes: int = 0
 
 
-def _probe_block(s: np.ndarray, m: int, q: int) -> np.ndarray:
-    """Statistics of the q-th probe point in a pass result."""
-    size = 3 + 2 * m + m * m
-    start = len(STEP_GRID) + q * size
-    return s[start:start + size]
+def _probe_block(s: np.ndarray, m: int, q: int, n_probes: int) -> np.ndarray:
+    """Gradient statistics of the q-th probe point with the pass's Hessian block (full form)."""
+    g = len(STEP_GRID)
+    size = 3 + m
+    grad = s[g + q * size:g + (q + 1) * size]
+    first = s[g:g + size]
+    hess = s[g + n_probes * size:]
+    full = np.zeros((m, m))
+    full[np.triu_indices(m)] = hess[m:]
+    full = full + full.T - np.diag(np.diag(full))
+    return np.concatenate([[grad[0], first[1], grad[2]], grad[3:], hess[:m], full.ravel()])
 
 
 def _direction(st: _State) -> None:
@@ -327,7 +407,7 @@ def fit_many(
             m = st.W.shape[0]
             losses = s[: len(STEP_GRID)]
             if st.dw is None:
-                st.stats = _probe_block(s, m, 0)
+                st.stats = _probe_block(s, m, 0, 1)
                 _direction(st)
                 continue
             j = [_objective(st, a, losses[k]) for k, a in enumerate(STEP_GRID)]
@@ -340,7 +420,7 @@ def fit_many(
                 st.w = st.w + alpha * st.dw
                 st.b += alpha * st.db
                 st.h = st.h_next
-                st.stats = _probe_block(s, m, probe)
+                st.stats = _probe_block(s, m, probe, len(PROBES))
                 st.damping = st.damping / 10.0 if probe == 0 else max(st.damping * 4.0 ** probe, 1e-2)
                 if st.h <= H_FLOOR * (1 + 1e-12) and probe == 0 and decrement <= tol * max(1.0, abs(j[PROBES[0]])):
                     st.done = True

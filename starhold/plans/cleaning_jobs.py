@@ -18,11 +18,21 @@ from starhold.operators.cleaning import (
     distinct_passengers,
     fit_cleaning,
     save_cleaning,
-    spend_filled,
 )
+from starhold.operators.cleaning import spend_filled as filled_spend
 from starhold.functions import checked_log1p
 from starhold.operators.profiling import exact_medians, collect_modes, unpivot_text
 from starhold.sources.tables import read_manifests
+from starhold.plans.sql_fragments import (
+    AGE_GROUP,
+    AGE_MEDIAN,
+    CLEANED,
+    DISTINCT_MANIFESTS,
+    IMPUTED_AGE,
+    MODES,
+    mode_of,
+    spend_filled,
+)
 
 
 def _both(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -49,13 +59,13 @@ def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
 def spend_fill_zero(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend columns of both manifests with null and NaN replaced by 0."""
     _, _, both = _both(spark, base_dir)
-    return both.select(S.KEY, "source", *[spend_filled(c).alias(c) for c in S.SPEND])
+    return both.select(S.KEY, "source", *[filled_spend(c).alias(c) for c in S.SPEND])
 
 
 def log1p_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """ln(1 + spend) after zero filling; a value at or below -1 fails the job."""
     _, _, both = _both(spark, base_dir)
-    return both.select(S.KEY, "source", *[checked_log1p(spend_filled(c), c).alias(c) for c in S.SPEND])
+    return both.select(S.KEY, "source", *[checked_log1p(filled_spend(c), c).alias(c) for c in S.SPEND])
 
 
 def age_group_bins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,3 +155,70 @@ def transport_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("passengers"), F.sum("y").cast("bigint").alias("transported"))
         .withColumn("share", F.col("transported") / F.col("passengers"))
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+IMPUTE_MODE_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}
+SELECT PassengerId, source,
+  COALESCE(HomePlanet, {mode_of('HomePlanet')}) AS HomePlanet,
+  COALESCE(CryoSleep, {mode_of('CryoSleep', True)}) AS CryoSleep,
+  COALESCE(Destination, {mode_of('Destination')}) AS Destination,
+  COALESCE(VIP, {mode_of('VIP', True)}) AS VIP
+FROM both_rows"""
+
+IMPUTE_MEDIAN_SQL = f"""WITH {DISTINCT_MANIFESTS}, {AGE_MEDIAN}
+SELECT PassengerId, source, {IMPUTED_AGE} AS Age FROM both_rows"""
+
+SPEND_FILL_ZERO_SQL = f"""WITH {DISTINCT_MANIFESTS}
+SELECT PassengerId, source, {', '.join(f'{spend_filled(c)} AS {c}' for c in S.SPEND)} FROM both_rows"""
+
+LOG1P_SPEND_SQL = f"""WITH {DISTINCT_MANIFESTS}
+SELECT PassengerId, source, {', '.join(f'ln(1 + {spend_filled(c)}) AS {c}' for c in S.SPEND)} FROM both_rows"""
+
+AGE_GROUP_BINS_SQL = f"""WITH {DISTINCT_MANIFESTS}, {AGE_MEDIAN}
+SELECT PassengerId, source, {IMPUTED_AGE} AS Age, CAST({AGE_GROUP} AS INTEGER) AS AgeGroup FROM both_rows"""
+
+LABEL_ENCODING_SQL = f"""WITH {DISTINCT_MANIFESTS}
+SELECT PassengerId, CAST(Transported AS INTEGER) AS label FROM lab"""
+
+CLEAN_MANIFESTS_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}, {AGE_MEDIAN}, {CLEANED}
+SELECT * FROM cleaned"""
+
+CLEANED_NULL_AUDIT_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}, {AGE_MEDIAN}, {CLEANED},
+long AS (
+  {' UNION ALL '.join(
+      f"SELECT source, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+      + (f" OR isnan({c})" if c in S.SPEND else "") + ") AS missing, count(*) AS rows FROM cleaned GROUP BY source"
+      for c in S.FEATURES)}
+)
+SELECT source, column_name, CAST(missing AS BIGINT) AS missing, CAST(rows AS BIGINT) AS rows FROM long"""
+
+_IMPUTED_CATEGORIES = f"""imputed AS (
+  SELECT source, CAST(Transported AS INTEGER) AS y,
+    COALESCE(HomePlanet, {mode_of('HomePlanet')}) AS HomePlanet,
+    CAST(COALESCE(CryoSleep, {mode_of('CryoSleep', True)}) AS VARCHAR) AS CryoSleep,
+    COALESCE(Destination, {mode_of('Destination')}) AS Destination,
+    CAST(COALESCE(VIP, {mode_of('VIP', True)}) AS VARCHAR) AS VIP
+  FROM both_rows
+),
+long AS (
+  UNPIVOT imputed ON HomePlanet, CryoSleep, Destination, VIP INTO NAME column_name VALUE value
+)"""
+
+UNSEEN_CATEGORIES_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}, {_IMPUTED_CATEGORIES}
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS passengers FROM long
+WHERE source = 'unlabelled'
+  AND NOT EXISTS (SELECT 1 FROM long l2 WHERE l2.source = 'labelled' AND l2.column_name = long.column_name AND l2.value = long.value)
+GROUP BY column_name, value"""
+
+AGE_GROUP_TRANSPORT_RATE_SQL = f"""WITH {DISTINCT_MANIFESTS}, {AGE_MEDIAN}
+SELECT CAST({AGE_GROUP} AS INTEGER) AS AgeGroup, CAST(count(*) AS BIGINT) AS passengers,
+  CAST(sum(CAST(Transported AS INTEGER)) AS BIGINT) AS transported,
+  sum(CAST(Transported AS INTEGER)) / count(*) AS share
+FROM lab GROUP BY 1"""
+
+TRANSPORT_RATE_BY_CATEGORY_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}, {_IMPUTED_CATEGORIES}
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS passengers, CAST(sum(y) AS BIGINT) AS transported,
+  sum(y) / count(*) AS share
+FROM long WHERE source = 'labelled' GROUP BY column_name, value"""

@@ -92,13 +92,17 @@ def rbf_kernel_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.select(S.KEY, rbf_similarities("features", [r["features"] for r in marks], STANDIN_GAMMA).alias("kernel"))
 
 
-def standin_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def standin_decision(marks: list) -> F.Column:
     """Decision of the fixed kernel model: +1/-1 per landmark by its label, intercept 0."""
-    feats, _ = assembled(spark, base_dir)
-    marks = standin_landmarks(feats)
     kernel = rbf_similarities("features", [r["features"] for r in marks], STANDIN_GAMMA)
     coefs = F.array(*[F.lit(1.0 if r["label"] == 1 else -1.0) for r in marks])
-    decision = F.aggregate(F.zip_with(kernel, coefs, lambda k, c: k * c), F.lit(0.0), lambda a, x: a + x)
+    return F.aggregate(F.zip_with(kernel, coefs, lambda k, c: k * c), F.lit(0.0), lambda a, x: a + x)
+
+
+def standin_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cleaned passenger scored by the fixed stand-in kernel model."""
+    feats, _ = assembled(spark, base_dir)
+    decision = standin_decision(standin_landmarks(feats))
     scored = feats.select(S.KEY, "split", decision.alias("decision"))
     return scored.select(
         S.KEY, "split", "decision",
