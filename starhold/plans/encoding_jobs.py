@@ -12,6 +12,7 @@ from starhold.operators.kernel import gamma_scale as gamma_scale_of
 from starhold.operators.kernel import rbf_similarities
 from starhold.operators.splitting import smallest_by_hash
 from starhold.plans.cleaning_jobs import cleaned
+from starhold.plans.sql_fragments import AGE_MEDIAN, CLEANED, DISTINCT_MANIFESTS, MODES, SPLIT
 from starhold.operators.splitting import stratified_split as assign_split
 
 # Gamma and landmark count of the fixed stand-in kernel model used to check the scoring path.
@@ -114,3 +115,27 @@ def standin_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def svm_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decision value and class of every passenger under the fixed stand-in kernel model."""
     return standin_scores(spark, base_dir).select(S.KEY, "decision", "prediction", S.LABEL)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+_TRAIN_CLEANED = f"""{DISTINCT_MANIFESTS}, {MODES}, {AGE_MEDIAN}, {CLEANED}, {SPLIT},
+train AS (SELECT c.* FROM cleaned c JOIN split s USING (PassengerId) WHERE s.split = 'train')"""
+
+SCALER_STATISTICS_SQL = f"WITH {_TRAIN_CLEANED} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(CAST({c} AS DOUBLE)) AS mean, stddev_pop(CAST({c} AS DOUBLE)) AS stddev, "
+    f"CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST({c} AS DOUBLE)) END AS divisor FROM train"
+    for c in S.NUMERIC
+)
+
+FEATURE_LAYOUT_SQL = f"""WITH {_TRAIN_CLEANED},
+cats AS (
+  SELECT DISTINCT 0 AS o, 'HomePlanet' AS column_name, HomePlanet AS category FROM train
+  UNION ALL SELECT DISTINCT 1, 'CryoSleep', CAST(CryoSleep AS VARCHAR) FROM train
+  UNION ALL SELECT DISTINCT 2, 'Destination', Destination FROM train
+  UNION ALL SELECT DISTINCT 3, 'VIP', CAST(VIP AS VARCHAR) FROM train
+),
+nums AS (SELECT * FROM (VALUES {', '.join(f"({i}, '{c}')" for i, c in enumerate(S.NUMERIC))}) v(position, column_name))
+SELECT CAST(position AS INTEGER) AS position, column_name, NULL::VARCHAR AS category FROM nums
+UNION ALL
+SELECT CAST({len(S.NUMERIC)} + row_number() OVER (ORDER BY o, category) - 1 AS INTEGER), column_name, category FROM cats"""

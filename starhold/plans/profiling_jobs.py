@@ -10,6 +10,7 @@ from starhold import storage
 from starhold.operators.cleaning import distinct_passengers
 from starhold.operators.profiling import column_modes, exact_medians, null_counts as column_null_counts
 from starhold.plans.cleaning_jobs import cleaned
+from starhold.plans.sql_fragments import DISTINCT_MANIFESTS, MODES
 from starhold.sources.tables import read_manifests
 
 _TABLES = ("manifest", "manifest_blind")
@@ -114,3 +115,51 @@ def dedup_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         written = storage.write_table(per_id.select(*df.columns, "copies"), f"{folder}/{name}")
         parts.append(written.select(F.lit(name).alias("table_name"), S.KEY, "copies", S.RECORDED_AT))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+def _null_sql(table: str, columns: list[str], doubles: set[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+        + (f" OR isnan({c})" if c in doubles else "") + f") AS BIGINT) AS missing FROM (SELECT DISTINCT ON (PassengerId) * FROM {table})"
+        for c in columns
+    ]
+    return " UNION ALL ".join(parts)
+
+
+NULL_COUNTS_SQL = (
+    _null_sql("manifest", S.MANIFEST_COLUMNS, set(S.DOUBLE_COLUMNS))
+    + " UNION ALL "
+    + _null_sql("manifest_blind", S.BLIND_COLUMNS, set(S.DOUBLE_COLUMNS))
+)
+
+TABLE_SHAPE_SQL = """
+SELECT 'manifest' AS table_name, 'raw' AS stage, CAST(count(*) AS BIGINT) AS n_rows, 15 AS n_columns FROM manifest
+UNION ALL SELECT 'manifest_blind', 'raw', count(*), 14 FROM manifest_blind
+UNION ALL SELECT 'manifest', 'cleaned', count(DISTINCT PassengerId), 10 FROM manifest
+UNION ALL SELECT 'manifest_blind', 'cleaned', count(DISTINCT PassengerId), 10 FROM manifest_blind"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH lab AS (SELECT DISTINCT ON (PassengerId) * FROM manifest)
+SELECT Transported, CAST(count(*) AS BIGINT) AS passengers, count(*) / sum(count(*)) OVER () AS share
+FROM lab GROUP BY Transported"""
+
+COLUMN_MODE_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}
+SELECT column_name, mode, CAST(passengers AS BIGINT) AS passengers FROM modes"""
+
+COLUMN_MEDIAN_SQL = "WITH lab AS (SELECT DISTINCT ON (PassengerId) * FROM manifest) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, median(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS median, "
+    f"CAST(count(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS BIGINT) AS n FROM lab"
+    for c in ["Age"] + S.SPEND
+)
+
+HEAD_PREVIEW_SQL = f"""
+SELECT {', '.join(S.MANIFEST_COLUMNS)} FROM (SELECT DISTINCT ON (PassengerId) * FROM manifest)
+ORDER BY PassengerId LIMIT 5"""
+
+DEDUP_MANIFEST_SQL = """
+SELECT 'manifest' AS table_name, PassengerId, CAST(count(*) AS BIGINT) AS copies, min(recorded_at) AS recorded_at
+FROM manifest GROUP BY PassengerId
+UNION ALL
+SELECT 'manifest_blind', PassengerId, count(*), min(recorded_at) FROM manifest_blind GROUP BY PassengerId"""

@@ -9,6 +9,7 @@ from starhold import schema as S
 from starhold.operators.splitting import smallest_by_hash, stratified_kfold as assign_folds
 from starhold.operators.splitting import stratified_split as assign_split
 from starhold.plans.cleaning_jobs import cleaned
+from starhold.plans.sql_fragments import DISTINCT_MANIFESTS, FOLDS, SPLIT
 
 
 def labelled_with_split(spark: SparkSession, base_dir: str, seed: int = S.SPLIT_SEED) -> DataFrame:
@@ -61,3 +62,31 @@ def landmark_selection(spark: SparkSession, base_dir: str, m: int = S.N_LANDMARK
     """The m training passengers with the smallest seeded landmark hash, ranked from 1."""
     train = labelled_with_split(spark, base_dir).where(F.col("split") == "train").select(S.KEY)
     return smallest_by_hash(train, "landmark", S.SPLIT_SEED, m).select(S.KEY, "rank")
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+STRATIFIED_SPLIT_SQL = f"""WITH {DISTINCT_MANIFESTS}, {SPLIT}
+SELECT PassengerId, label, split FROM split"""
+
+STRATIFIED_KFOLD_SQL = f"""WITH {DISTINCT_MANIFESTS}, {SPLIT}, {FOLDS}
+SELECT PassengerId, label, fold FROM folds"""
+
+SPLIT_CLASS_SHARES_SQL = f"""WITH {DISTINCT_MANIFESTS}, {SPLIT},
+grid AS (SELECT * FROM (VALUES ('train'), ('validation')) s(split), (VALUES (0), (1)) l(label)),
+counts AS (SELECT split, label, count(*) AS rows FROM split GROUP BY ALL)
+SELECT g.split, g.label, CAST(COALESCE(rows, 0) AS BIGINT) AS rows,
+  COALESCE(rows, 0) / sum(COALESCE(rows, 0)) OVER (PARTITION BY g.split) AS share
+FROM grid g LEFT JOIN counts c ON g.split = c.split AND g.label = c.label"""
+
+FOLD_CLASS_COUNTS_SQL = f"""WITH {DISTINCT_MANIFESTS}, {SPLIT}, {FOLDS},
+grid AS (SELECT * FROM range(5) f(fold), (VALUES (0), (1)) l(label)),
+counts AS (SELECT fold, label, count(*) AS rows FROM folds GROUP BY ALL)
+SELECT CAST(g.fold AS INTEGER) AS fold, g.label, CAST(COALESCE(rows, 0) AS BIGINT) AS rows
+FROM grid g LEFT JOIN counts c ON g.fold = c.fold AND g.label = c.label"""
+
+LANDMARK_SELECTION_SQL = f"""WITH {DISTINCT_MANIFESTS}, {SPLIT}
+SELECT PassengerId, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT PassengerId, row_number() OVER (ORDER BY md5('landmark:42:' || PassengerId), PassengerId) AS rank
+  FROM split WHERE split = 'train'
+) WHERE rank <= 256"""

@@ -195,3 +195,92 @@ def validate_trial_log(spark: SparkSession, base_dir: str) -> DataFrame:
     ).where(F.size("rules") > 0)
     quarantine.write.parquet(f"{storage.run_folder(spark, 'trial_log_quarantine')}/rows")
     return out
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+_TRIALS = "trials AS (SELECT DISTINCT ON (study_id, trial) * FROM search_trials)"
+
+BEST_TRIAL_PER_STUDY_SQL = f"""WITH {_TRIALS},
+done AS (SELECT * FROM trials WHERE state = 'COMPLETE' AND mean_accuracy IS NOT NULL)
+SELECT study_id, trial, C, gamma, mean_accuracy, completed FROM (
+  SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY mean_accuracy DESC, trial ASC) AS rn,
+    CAST(count(*) OVER (PARTITION BY study_id) AS BIGINT) AS completed
+  FROM done
+) WHERE rn = 1"""
+
+STUDY_PROGRESS_SQL = f"""WITH {_TRIALS},
+per AS (
+  SELECT study_id, count(*) FILTER (WHERE state = 'COMPLETE') AS complete,
+    count(*) FILTER (WHERE state = 'FAIL') AS failed, count(*) FILTER (WHERE state = 'RUNNING') AS running,
+    max(mean_accuracy) FILTER (WHERE state = 'COMPLETE') AS best_accuracy, max(finished_at) AS last_finished_at
+  FROM trials GROUP BY study_id
+)
+SELECT s.study_id, CAST(s.n_trials AS INTEGER) AS n_trials,
+  CAST(COALESCE(complete, 0) AS BIGINT) AS complete, CAST(COALESCE(failed, 0) AS BIGINT) AS failed,
+  CAST(COALESCE(running, 0) AS BIGINT) AS running,
+  CAST(greatest(s.n_trials - COALESCE(complete, 0) - COALESCE(failed, 0), 0) AS BIGINT) AS remaining,
+  greatest(s.n_trials - COALESCE(complete, 0) - COALESCE(failed, 0), 0) = 0 AND COALESCE(running, 0) = 0 AS finished,
+  best_accuracy, last_finished_at
+FROM search_studies s LEFT JOIN per USING (study_id)"""
+
+RUNNING_BEST_PER_STUDY_SQL = f"""WITH {_TRIALS},
+w AS (
+  SELECT study_id, trial, state, mean_accuracy,
+    max(CASE WHEN state = 'COMPLETE' THEN mean_accuracy END)
+      OVER (PARTITION BY study_id ORDER BY trial ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best_so_far,
+    max(CASE WHEN state = 'COMPLETE' THEN mean_accuracy END)
+      OVER (PARTITION BY study_id ORDER BY trial ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM trials
+)
+SELECT study_id, trial, state, mean_accuracy, best_so_far,
+  COALESCE(state = 'COMPLETE' AND mean_accuracy IS NOT NULL AND (before IS NULL OR mean_accuracy > before), false) AS new_best
+FROM w"""
+
+_CANDIDATES = """cands AS (
+  SELECT study_id, CAST(t.trial AS INTEGER) AS trial,
+    exp(ln(c_low) + CAST('0x' || substr(md5('C:' || sampler_seed || ':' || t.trial), 1, 13) AS BIGINT) / pow(16, 13)
+        * ln(c_high / c_low)) AS C,
+    exp(ln(gamma_low) + CAST('0x' || substr(md5('gamma:' || sampler_seed || ':' || t.trial), 1, 13) AS BIGINT) / pow(16, 13)
+        * ln(gamma_high / gamma_low)) AS gamma
+  FROM search_studies, LATERAL (SELECT unnest(range(n_trials)) AS trial) t
+)"""
+
+LOG_UNIFORM_CANDIDATES_SQL = f"""WITH {_CANDIDATES} SELECT study_id, trial, C, gamma FROM cands"""
+
+BEST_TRIAL_SQL = f"""WITH {_CANDIDATES},
+scored AS (SELECT *, round(1 / (1 + abs(ln(C / 10)) + abs(ln(gamma / 0.03))), 6) AS score FROM cands)
+SELECT study_id, trial, C, gamma, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY score DESC, trial ASC) AS rn FROM scored
+) WHERE rn = 1"""
+
+VALIDATE_TRIAL_LOG_SQL = """WITH rows AS (SELECT DISTINCT * FROM search_trials),
+r AS (
+  SELECT t.*, s.study_id IS NOT NULL AS known, s.n_folds,
+    (t.C < s.c_low OR t.C > s.c_high OR t.gamma < s.gamma_low OR t.gamma > s.gamma_high) AS out_of_bounds,
+    ((t.state = 'COMPLETE' AND t.mean_accuracy IS NULL)
+      OR (t.state IN ('FAIL', 'RUNNING') AND t.mean_accuracy IS NOT NULL)) AS score_state,
+    (t.state = 'COMPLETE' AND COALESCE(len(t.fold_accuracy), -1) <> s.n_folds) AS fold_count,
+    (t.mean_accuracy IS NOT NULL AND t.fold_accuracy IS NOT NULL AND len(t.fold_accuracy) > 0
+      AND abs(t.mean_accuracy - list_sum(t.fold_accuracy) / len(t.fold_accuracy)) > 1e-9) AS mean_mismatch,
+    count(*) OVER (PARTITION BY t.study_id, t.trial) > 1 AS conflict
+  FROM rows t LEFT JOIN search_studies s USING (study_id)
+),
+per AS (
+  SELECT study_id,
+    count(*) FILTER (WHERE COALESCE(out_of_bounds, false)) AS out_of_bounds,
+    count(*) FILTER (WHERE COALESCE(score_state, false)) AS score_state,
+    count(*) FILTER (WHERE COALESCE(fold_count, false)) AS fold_count,
+    count(*) FILTER (WHERE COALESCE(mean_mismatch, false)) AS mean_mismatch,
+    count(*) FILTER (WHERE COALESCE(conflict, false)) AS conflict
+  FROM r WHERE known GROUP BY study_id
+),
+grid AS (
+  SELECT s.study_id, u.rule, CASE u.rule WHEN 'out_of_bounds' THEN out_of_bounds WHEN 'score_state' THEN score_state
+    WHEN 'fold_count' THEN fold_count WHEN 'mean_mismatch' THEN mean_mismatch ELSE conflict END AS v
+  FROM search_studies s LEFT JOIN per USING (study_id),
+    (VALUES ('out_of_bounds'), ('score_state'), ('fold_count'), ('mean_mismatch'), ('conflict')) u(rule)
+)
+SELECT study_id, rule, CAST(COALESCE(v, 0) AS BIGINT) AS violations FROM grid
+UNION ALL
+SELECT study_id, 'unknown_study', CAST(count(*) AS BIGINT) FROM r WHERE NOT known GROUP BY study_id"""

@@ -83,3 +83,47 @@ def validate_run_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{storage.run_folder(spark, 'prediction_quarantine')}/rows"
     )
     return result
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+
+def _manifest_rules_sql(table: str, other: str, labelled: bool) -> str:
+    spend = " OR ".join(f"(NOT isnan({c}) AND {c} <= -1)" for c in S.SPEND)
+    label = "Transported IS NULL" if labelled else "false"
+    return f"""
+SELECT '{table}' AS table_name, u.rule, CAST(CASE u.rule WHEN 'age_range' THEN a WHEN 'spend_range' THEN sp
+  WHEN 'label_missing' THEN lm WHEN 'id_conflict' THEN ic ELSE ib END AS BIGINT) AS violations
+FROM (
+  SELECT count(*) FILTER (WHERE COALESCE(NOT isnan(Age) AND Age <= -1, false)) AS a,
+    count(*) FILTER (WHERE COALESCE({spend}, false)) AS sp,
+    count(*) FILTER (WHERE {label}) AS lm,
+    count(*) FILTER (WHERE ids > 1) AS ic,
+    count(*) FILTER (WHERE PassengerId IN (SELECT PassengerId FROM {other})) AS ib
+  FROM (SELECT *, count(*) OVER (PARTITION BY PassengerId) AS ids FROM (SELECT DISTINCT * FROM {table}))
+), (VALUES ('age_range'), ('spend_range'), ('label_missing'), ('id_conflict'), ('id_in_both')) u(rule)"""
+
+
+VALIDATE_MANIFEST_SQL = (
+    _manifest_rules_sql("manifest", "manifest_blind", True)
+    + "\nUNION ALL\n"
+    + _manifest_rules_sql("manifest_blind", "manifest", False)
+)
+
+VALIDATE_RUN_PREDICTIONS_SQL = """WITH rows AS (SELECT DISTINCT * FROM run_predictions),
+r AS (
+  SELECT run_id,
+    PassengerId NOT IN (SELECT PassengerId FROM manifest) AS unknown_passenger,
+    COALESCE(predicted IS NOT NULL AND decision IS NOT NULL AND predicted <> (decision > 0), false) AS sign_mismatch,
+    (predicted IS NULL) <> (decision IS NULL) AS half_null,
+    count(*) OVER (PARTITION BY run_id, PassengerId) > 1 AS conflict
+  FROM rows
+),
+per AS (
+  SELECT run_id, count(*) FILTER (WHERE unknown_passenger) AS unknown_passenger,
+    count(*) FILTER (WHERE sign_mismatch) AS sign_mismatch, count(*) FILTER (WHERE half_null) AS half_null,
+    count(*) FILTER (WHERE conflict) AS conflict
+  FROM r GROUP BY run_id
+)
+SELECT run_id, u.rule, CAST(CASE u.rule WHEN 'unknown_passenger' THEN unknown_passenger
+  WHEN 'sign_mismatch' THEN sign_mismatch WHEN 'half_null' THEN half_null ELSE conflict END AS BIGINT) AS violations
+FROM per, (VALUES ('unknown_passenger'), ('sign_mismatch'), ('half_null'), ('conflict')) u(rule)"""
