@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 EIGEN_FLOOR = 1e-10
 H_START = 1.5
 H_FLOOR = 0.1
-H_SHRINK = 0.5
+H_SHRINK = 0.25
 ARMIJO = 1e-4
 # Step lengths whose objective every pass evaluates along the current direction.
 STEP_GRID = (0.0, 1.0 / 64, 1.0 / 16, 1.0 / 8, 1.0 / 4, 1.0 / 2, 1.0)
@@ -48,6 +48,8 @@ STEP_GRID = (0.0, 1.0 / 64, 1.0 / 16, 1.0 / 8, 1.0 / 4, 1.0 / 2, 1.0)
 PROBES = (6, 4, 2, 1)
 DEFAULT_MAX_PASSES = 40
 DEFAULT_TOL = 1e-3
+# Rows per model whose curvature enters the Hessian; larger tables use a seeded sample.
+HESSIAN_ROWS = 50_000
 # Largest total of partial sums added up on the driver instead of by a Spark aggregate.
 DRIVER_SUM_BYTES = 64 * 1024 * 1024
 
@@ -123,6 +125,7 @@ def _pass_batch(rb, tasks, landmark_sets, acc) -> None:
     n = rb.num_rows
     y = 2.0 * rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64) - 1.0
     fold = rb.column("fold").to_numpy(zero_copy_only=False)
+    u = rb.column("_u").to_numpy(zero_copy_only=False)
     x = _matrix(rb.column("features"), n)
     dists: dict[int, np.ndarray] = {}
     for t in tasks:
@@ -154,12 +157,14 @@ def _pass_batch(rb, tasks, landmark_sets, acc) -> None:
                     band_w = d2
             # The Hessian is gathered at the full step only; shorter accepted steps reuse it.
             band = band_w > 0
-            kb = k[band].astype(np.float32)
-            w2 = band_w[band]
+            frac = t["hessian_fraction"]
+            if frac < 1.0:
+                band &= u[rows] < frac
+            kb = k[band]
+            w2 = band_w[band] / frac
             upper = np.triu_indices(mm)
             if kb.shape[0]:
-                hess = ((kb * w2.astype(np.float32)[:, None]).T @ kb).astype(np.float64)[upper]
-                parts += [w2 @ k[band], hess]
+                parts += [w2 @ kb, ((kb * w2[:, None]).T @ kb)[upper]]
             else:
                 parts += [np.zeros(mm), np.zeros(upper[0].size)]
             out = np.concatenate(parts)
@@ -193,7 +198,7 @@ def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[li
 def _run_pass(data: DataFrame, params: dict) -> dict[int, np.ndarray]:
     spark = data.sparkSession
     blocks, groups = _pass_layout(data, params["tasks"])
-    base_cols = [c for c in ("label", "fold") if c in data.columns]
+    base_cols = [c for c in ("label", "fold", "_u") if c in data.columns]
     replicated = None
     for g, members in enumerate(groups):
         for i in members:
@@ -202,7 +207,9 @@ def _run_pass(data: DataFrame, params: dict) -> dict[int, np.ndarray]:
         copy = blocks.select(*base_cols, col, F.lit(g).alias("_group"))
         if "fold" not in base_cols:
             copy = copy.withColumn("fold", F.lit(-1))
-        copy = copy.select("label", "fold", F.col(col).alias("features"), "_group")
+        if "_u" not in base_cols:
+            copy = copy.withColumn("_u", F.lit(0.0))
+        copy = copy.select("label", "fold", "_u", F.col(col).alias("features"), "_group")
         replicated = copy if replicated is None else replicated.unionByName(copy)
     for t in params["tasks"]:
         t["features"] = "features"
@@ -362,11 +369,34 @@ def _landmark_sets(tasks: list[FitTask]) -> tuple[dict[int, tuple[np.ndarray, np
     return sets, set_of
 
 
+def _hessian_fractions(data: DataFrame, tasks: list[FitTask], hessian_rows: int) -> list[float]:
+    """Share of each model's rows whose curvature enters its Hessian.
+
+    Loss and gradient always use every row. The Hessian only shapes the Newton direction (the
+    line search guards every step), so it is taken from a seeded sample of about hessian_rows
+    rows (subsampled Newton, Byrd et al. 2011), which keeps its O(m^2) per-row cost from
+    growing with the table. Rows carry their seeded uniform number in ``_u``.
+    """
+    if "_u" not in data.columns:
+        return [1.0] * len(tasks)
+    if "fold" in data.columns:
+        per_fold = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    else:
+        per_fold = {None: data.count()}
+    total = sum(per_fold.values())
+    out = []
+    for t in tasks:
+        n = total - per_fold.get(t.exclude_fold, 0) if t.exclude_fold is not None else total
+        out.append(1.0 if n <= hessian_rows else hessian_rows / n)
+    return out
+
+
 def fit_many(
     data: DataFrame,
     tasks: list[FitTask],
     max_passes: int = DEFAULT_MAX_PASSES,
     tol: float = DEFAULT_TOL,
+    hessian_rows: int = HESSIAN_ROWS,
 ) -> list[KernelSVMModel]:
     """Train every task in shared passes over ``data`` (columns label, optional fold, features).
 
@@ -376,6 +406,7 @@ def fit_many(
     is, the damping grows and a shorter direction is tried from the same statistics.
     """
     sets, set_of = _landmark_sets(tasks)
+    fractions = _hessian_fractions(data, tasks, hessian_rows)
     states = []
     for t in tasks:
         W = nystroem_map(t.landmarks, t.gamma)
@@ -395,6 +426,7 @@ def fit_many(
                 "beta": st.W @ st.w, "b": st.b,
                 "dbeta": st.W @ st.dw if has_dir else np.zeros(m), "db": st.db if has_dir else 0.0,
                 "h_loss": st.h, "h_stat": st.h_next if has_dir else st.h, "has_dir": has_dir,
+                "hessian_fraction": fractions[i],
             })
         used = {s["landmark_set"] for s in specs}
         stats = _run_pass(data, {"tasks": specs, "landmarks": {k: v for k, v in sets.items() if k in used}})

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhold import schema as S
+from starhold.functions import hash_uniform
 from starhold.operators.encoding import MAX_CATEGORIES, EncoderModel
 from starhold.operators.profiling import unpivot_text
 from starhold.operators.splitting import smallest_by_hash
@@ -224,7 +225,8 @@ def prepare_folds(folds: DataFrame, k: int, m: int = S.N_LANDMARKS, seed: int =
     """Fit fold encoders, encode every row once per fold, checkpoint, and pick fold landmarks."""
     encoders = fold_encoders(folds, k)
     encoded = folds.select(
-        S.KEY, "label", "fold", *[enc.features(f"features_{f}") for f, enc in enumerate(encoders)]
+        S.KEY, "label", "fold", hash_uniform(F.concat(F.lit("hessian:"), F.col(S.KEY))).alias("_u"),
+        *[enc.features(f"features_{f}") for f, enc in enumerate(encoders)],
     )
     counts = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
     data = cut_lineage(solver_layout(encoded, S.KEY, sum(counts.values())))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starhold import schema as S
 from starhold import storage
+from starhold.functions import hash_uniform
 from starhold.operators.cleaning import CleaningModel, combined_sources, fit_cleaning
 from starhold.operators.encoding import EncoderModel, fit_encoder
 from starhold.operators.kernel import gamma_scale
@@ -85,7 +86,8 @@ def fit_on(rows: DataFrame, C: float, gamma: float | str, m: int = S.N_LANDMARKS
     """Fit encoder and classifier on ``rows`` (cleaned, with label); gamma may be 'scale'."""
     encoder = fit_encoder(rows)
     n_rows = rows.count()
-    data = cut_lineage(solver_layout(rows.select(S.KEY, "label", encoder.features()), S.KEY, n_rows))
+    sample = hash_uniform(F.concat(F.lit("hessian:"), F.col(S.KEY))).alias("_u")
+    data = cut_lineage(solver_layout(rows.select(S.KEY, "label", sample, encoder.features()), S.KEY, n_rows))
     mode = "scale" if gamma == "scale" else "value"
     g = float(gamma_scale(data).first()["gamma"]) if gamma == "scale" else float(gamma)
     marks, ids = landmarks_of(data, m)
