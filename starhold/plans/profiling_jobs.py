@@ -155,11 +155,13 @@ COLUMN_MEDIAN_SQL = "WITH lab AS (SELECT DISTINCT ON (PassengerId) * FROM manife
 )
 
 HEAD_PREVIEW_SQL = f"""
-SELECT {', '.join(S.MANIFEST_COLUMNS)} FROM (SELECT DISTINCT ON (PassengerId) * FROM manifest)
+SELECT {', '.join(c if c != S.RECORDED_AT else "timezone('UTC', recorded_at) AS recorded_at" for c in S.MANIFEST_COLUMNS)}
+FROM (SELECT DISTINCT ON (PassengerId) * FROM manifest)
 ORDER BY PassengerId LIMIT 5"""
 
 DEDUP_MANIFEST_SQL = """
-SELECT 'manifest' AS table_name, PassengerId, CAST(count(*) AS BIGINT) AS copies, min(recorded_at) AS recorded_at
+SELECT 'manifest' AS table_name, PassengerId, CAST(count(*) AS BIGINT) AS copies,
+  timezone('UTC', min(recorded_at)) AS recorded_at
 FROM manifest GROUP BY PassengerId
 UNION ALL
-SELECT 'manifest_blind', PassengerId, count(*), min(recorded_at) FROM manifest_blind GROUP BY PassengerId"""
+SELECT 'manifest_blind', PassengerId, count(*), timezone('UTC', min(recorded_at)) FROM manifest_blind GROUP BY PassengerId"""

@@ -221,7 +221,7 @@ SELECT s.study_id, CAST(s.n_trials AS INTEGER) AS n_trials,
   CAST(COALESCE(running, 0) AS BIGINT) AS running,
   CAST(greatest(s.n_trials - COALESCE(complete, 0) - COALESCE(failed, 0), 0) AS BIGINT) AS remaining,
   greatest(s.n_trials - COALESCE(complete, 0) - COALESCE(failed, 0), 0) = 0 AND COALESCE(running, 0) = 0 AS finished,
-  best_accuracy, last_finished_at
+  best_accuracy, timezone('UTC', last_finished_at) AS last_finished_at
 FROM search_studies s LEFT JOIN per USING (study_id)"""
 
 RUNNING_BEST_PER_STUDY_SQL = f"""WITH {_TRIALS},

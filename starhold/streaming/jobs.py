@@ -166,3 +166,20 @@ def stream_score_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_score_arrivals")
     score_arrivals_stream(spark, base_dir, paths)
     return spark.read.parquet(paths.output)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the final state of the streams.
+
+STREAM_MANIFEST_DEDUP_SQL = """
+SELECT PassengerId, Transported, timezone('UTC', recorded_at) AS recorded_at
+FROM (SELECT DISTINCT ON (PassengerId) * FROM manifest)"""
+
+STREAM_NULL_AUDIT_SQL = "WITH lab AS (SELECT DISTINCT ON (PassengerId) * FROM manifest) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in S.DOUBLE_COLUMNS else "") + ") AS BIGINT) AS missing, CAST(count(*) AS BIGINT) AS rows FROM lab"
+    for c in S.MANIFEST_COLUMNS
+)
+
+STREAM_DAILY_CLASS_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, Transported, CAST(count(*) AS BIGINT) AS passengers
+FROM (SELECT DISTINCT ON (PassengerId) * FROM manifest) GROUP BY ALL"""
