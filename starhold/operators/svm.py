@@ -26,7 +26,6 @@ trained in the same passes, so the number of Spark jobs does not grow with the n
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 from functools import partial
 

@@ -6,7 +6,7 @@ rows by default; every evaluation states the landmark count it used.
 
 from __future__ import annotations
 
-import math
+import datetime
 import time
 from dataclasses import dataclass
 
@@ -309,8 +309,6 @@ def resume_interrupted_search(spark: SparkSession, base_dir: str) -> DataFrame:
     RUNNING trials are rerun as they were; new trials continue the numbering. Searches with the
     same fold count share one fold setup and are resumed together, round by round.
     """
-    import datetime
-
     studies = read_table(spark, base_dir, "search_studies")
     trials = read_table(spark, base_dir, "search_trials").dropDuplicates(["study_id", "trial"])
     done = trials.groupBy("study_id").agg(F.count_if(F.col("state").isin("COMPLETE", "FAIL")).alias("done"))
