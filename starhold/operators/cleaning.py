@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,10 +99,17 @@ class CleaningModel:
 
 
 def fit_cleaning(labelled: DataFrame) -> CleaningModel:
-    """Fit modes and the exact median age on distinct labelled rows (NaN counts as missing)."""
-    distinct = distinct_passengers(labelled)
-    modes = collect_modes(distinct, S.CATEGORICAL)
-    medians = exact_medians(distinct, ["Age"])
+    """Fit modes and the exact median age on distinct labelled rows (NaN counts as missing).
+
+    The de-duplicated five-column projection is persisted for the few fitting aggregates and
+    released afterwards, so the table is shuffled once.
+    """
+    distinct = distinct_passengers(labelled.select(S.KEY, *S.CATEGORICAL, "Age")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        modes = collect_modes(distinct, S.CATEGORICAL)
+        medians = exact_medians(distinct, ["Age"])
+    finally:
+        distinct.unpersist()
     return CleaningModel(modes=modes, age_median=medians["Age"][0])
 
 

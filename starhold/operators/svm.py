@@ -13,13 +13,15 @@ decision value is k(x, L) . beta + b with beta = W w, so scoring needs only the
 b and gamma.
 
 Solver. The hinge loss is replaced by its Huber smoothing with half-width h, and h shrinks
-geometrically towards a small floor while Newton steps are taken, so early steps see a smooth
-problem and late ones the hinge. Each Newton iteration is one pass over the cached rows: a
-``mapInArrow`` task computes, per Arrow batch and for every model being trained, the kernel
-block, margins, the losses along the previous direction at several step lengths (for the line
-search) and the gradient and Hessian at the full step; the per-partition sums are added up by a
-JVM-side ``Summarizer`` aggregate grouped by model. Only O(m^2) numbers per model reach the
-driver, whatever the row count. Many models (every fold of every trial of a search round) are
+geometrically towards a small floor while damped Newton steps are taken, so early steps see a
+smooth problem and late ones nearly the hinge. Each Newton iteration is one pass over the cached
+rows: a ``mapInArrow`` task computes, per Arrow batch and for every model being trained, the
+kernel block, margins, the losses along the current direction at several step lengths (the line
+search), gradients at four of them and the Hessian at the full step (from a seeded row sample
+once a model has more than HESSIAN_ROWS rows). The per-block sums are added up on the driver
+when their total size, known before the pass, is small, and otherwise by a JVM-side
+``Summarizer`` aggregate grouped by model. Only O(m^2) numbers per model and row block leave the
+tasks, whatever the row count. Many models (every fold of every trial of a search round) are
 trained in the same passes, so the number of Spark jobs does not grow with the number of models.
 """
 

@@ -157,3 +157,45 @@ UNION ALL SELECT run_id, 1, 0, CAST(c10 AS BIGINT) FROM wide
 UNION ALL SELECT run_id, 1, 1, CAST(c11 AS BIGINT) FROM wide"""
 
 RUN_CLASSIFICATION_REPORT_SQL = f"""WITH {_RUNS}, {_RUN_WIDE}, {_report('run_id')}"""
+
+
+# Width of the decision-value bins of the calibration report.
+DECISION_BIN_WIDTH = 0.5
+
+
+def run_decision_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored run and decision-value bin: scored passengers, share truly transported and the
+    share predicted transported, to see how the decision value relates to the outcome.
+
+    Bins are [k w, (k + 1) w) with w = 0.5; repeated rows count once and unscored rows are left
+    out. One aggregate grouped by run and bin.
+    """
+    rows = read_table(spark, base_dir, "run_predictions").dropDuplicates(["run_id", S.KEY])
+    labelled, _ = read_manifests(spark, base_dir)
+    truth = distinct_passengers(labelled).select(S.KEY, F.col(S.LABEL).cast("int").alias("label"))
+    scored = rows.where(F.col("decision").isNotNull()).join(truth, S.KEY, "inner")
+    binned = scored.select(
+        "run_id", F.floor(F.col("decision") / DECISION_BIN_WIDTH).cast("int").alias("bin"), "label",
+        F.col("predicted").cast("int").alias("p"),
+    )
+    return binned.groupBy("run_id", "bin").agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.avg("label").alias("transported_share"),
+        F.avg("p").alias("predicted_share"),
+    ).select(
+        "run_id", "bin", (F.col("bin") * DECISION_BIN_WIDTH).alias("decision_low"),
+        ((F.col("bin") + 1) * DECISION_BIN_WIDTH).alias("decision_high"), "passengers",
+        "transported_share", "predicted_share",
+    )
+
+
+RUN_DECISION_CALIBRATION_SQL = """WITH lab AS (SELECT DISTINCT ON (PassengerId) * FROM manifest),
+preds AS (SELECT DISTINCT ON (run_id, PassengerId) * FROM run_predictions),
+b AS (
+  SELECT p.run_id, CAST(floor(p.decision / 0.5) AS INTEGER) AS bin, CAST(l.Transported AS INTEGER) AS label,
+    CAST(p.predicted AS INTEGER) AS pr
+  FROM preds p JOIN lab l USING (PassengerId) WHERE p.decision IS NOT NULL
+)
+SELECT run_id, bin, bin * 0.5 AS decision_low, (bin + 1) * 0.5 AS decision_high, CAST(count(*) AS BIGINT) AS passengers,
+  avg(label) AS transported_share, avg(pr) AS predicted_share
+FROM b GROUP BY run_id, bin"""
