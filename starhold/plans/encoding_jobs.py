@@ -13,6 +13,7 @@ from starhold.operators.kernel import rbf_similarities
 from starhold.operators.splitting import smallest_by_hash
 from starhold.operators.splitting import stratified_split as assign_split
 from starhold.plans.cleaning_jobs import cleaned
+from starhold.storage import cut_lineage
 from starhold.plans.sql_fragments import AGE_MEDIAN, CLEANED, DISTINCT_MANIFESTS, MODES, SPLIT
 
 # Gamma and landmark count of the fixed stand-in kernel model used to check the scoring path.
@@ -35,8 +36,8 @@ def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fitted(spark: SparkSession, base_dir: str) -> tuple[DataFrame, EncoderModel]:
-    """All split rows (cached) and the encoder fitted on the training split."""
-    rows = split_rows(spark, base_dir).cache()
+    """All split rows (checkpointed once, then reused) and the encoder fitted on the training split."""
+    rows = cut_lineage(split_rows(spark, base_dir))
     return rows, fit_encoder(rows.where(F.col("split") == "train"))
 
 

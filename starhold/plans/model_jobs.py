@@ -113,7 +113,7 @@ def _validation(prep: Prepared) -> DataFrame:
 def holdout(spark: SparkSession, prep: Prepared, name: str, C: float, gamma: float | str, cv_accuracy: float | None) -> DataFrame:
     """Fit on the training split, score validation, write the report and confusion matrix."""
     fitted = fit_on(_train(prep), C, gamma)
-    preds = scored(_validation(prep), fitted, [S.KEY, "label"]).cache()
+    preds = scored(_validation(prep), fitted, [S.KEY, "label"])
     counts = confusion_counts(preds, "label", "prediction").cache()
     folder = storage.run_folder(spark, name.lower().replace(" ", "_"))
     report_rows(counts).write.parquet(f"{folder}/classification_report")

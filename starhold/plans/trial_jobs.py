@@ -169,9 +169,11 @@ def validate_trial_log(spark: SparkSession, base_dir: str) -> DataFrame:
         & (F.size("fold_accuracy") > 0) & (F.abs(F.col("mean_accuracy") - fold_mean) > 1e-9),
         "conflict": F.col("_copies") > 1,
     }
-    flagged = joined.select(
-        "*", *[F.coalesce(cond, F.lit(False)).alias(f"_r_{name}") for name, cond in checks.items()]
-    ).cache()
+    folder = storage.run_folder(spark, "trial_log_quarantine")
+    flagged = storage.write_table(
+        joined.select("*", *[F.coalesce(cond, F.lit(False)).alias(f"_r_{name}") for name, cond in checks.items()]),
+        f"{folder}/flagged",
+    )
     known = flagged.where(F.col("_known").isNotNull())
     unknown = flagged.where(F.col("_known").isNull())
     counts = studies.select("study_id").join(
@@ -193,7 +195,7 @@ def validate_trial_log(spark: SparkSession, base_dir: str) -> DataFrame:
             lambda x: x.isNotNull(),
         ).alias("rules"),
     ).where(F.size("rules") > 0)
-    quarantine.write.parquet(f"{storage.run_folder(spark, 'trial_log_quarantine')}/rows")
+    quarantine.write.parquet(f"{folder}/rows")
     return out
 
 

@@ -45,7 +45,7 @@ def validate_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         ("manifest", labelled, unlabelled, True),
         ("manifest_blind", unlabelled, labelled, False),
     ):
-        flags = _manifest_flags(df, other, lab).cache()
+        flags = storage.write_table(_manifest_flags(df, other, lab), f"{folder}/flagged/{name}")
         counts = flags.agg(*[F.count_if(F.col(f"_r_{r}")).alias(r) for r in MANIFEST_RULES])
         stacked = ", ".join(f"'{r}', `{r}`" for r in MANIFEST_RULES)
         parts.append(counts.selectExpr(f"'{name}' AS table_name", f"stack({len(MANIFEST_RULES)}, {stacked}) AS (rule, violations)"))
@@ -74,14 +74,16 @@ def validate_run_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
         "half_null": F.col("predicted").isNull() != F.col("decision").isNull(),
         "conflict": F.col("_copies") > 1,
     }
-    flags = rows.select(*preds.columns, *[F.coalesce(c, F.lit(False)).alias(f"_r_{r}") for r, c in checks.items()]).cache()
+    folder = storage.run_folder(spark, "prediction_quarantine")
+    flags = storage.write_table(
+        rows.select(*preds.columns, *[F.coalesce(c, F.lit(False)).alias(f"_r_{r}") for r, c in checks.items()]),
+        f"{folder}/flagged",
+    )
     counts = flags.groupBy("run_id").agg(*[F.count_if(F.col(f"_r_{r}")).alias(r) for r in PREDICTION_RULES])
     stacked = ", ".join(f"'{r}', `{r}`" for r in PREDICTION_RULES)
     result = counts.selectExpr("run_id", f"stack({len(PREDICTION_RULES)}, {stacked}) AS (rule, violations)")
     rules = F.filter(F.array(*[F.when(F.col(f"_r_{r}"), F.lit(r)) for r in PREDICTION_RULES]), lambda x: x.isNotNull())
-    flags.select(*preds.columns, rules.alias("rules")).where(F.size("rules") > 0).write.parquet(
-        f"{storage.run_folder(spark, 'prediction_quarantine')}/rows"
-    )
+    flags.select(*preds.columns, rules.alias("rules")).where(F.size("rules") > 0).write.parquet(f"{folder}/rows")
     return result
 
 
