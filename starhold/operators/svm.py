@@ -186,13 +186,15 @@ def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[li
     by_col: dict[str, list[int]] = {}
     for i, t in enumerate(tasks):
         by_col.setdefault(t["features"], []).append(i)
-    budget = max(len(by_col), min(len(tasks), cores))
+    # About two tasks per core keeps the cores evenly loaded; splitting models into more groups
+    # adds tasks without adding partial sums, while more row blocks add both.
+    target = 2 * cores
     groups: list[list[int]] = []
     for members in by_col.values():
-        share = max(1, min(len(members), round(budget * len(members) / len(tasks))))
+        share = max(1, min(len(members), round(target * len(members) / len(tasks))))
         for g in range(share):
             groups.append(members[g::share])
-    blocks = max(1, min(parts, round(cores / len(groups))))
+    blocks = max(1, min(parts, round(target / len(groups))))
     return (data.coalesce(blocks) if blocks < parts else data), groups
 
 
