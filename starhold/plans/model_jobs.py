@@ -96,6 +96,16 @@ def fit_on(rows: DataFrame, C: float, gamma: float | str, m: int = S.N_LANDMARKS
     return Fitted(encoder, model, time.perf_counter() - start, mode)
 
 
+def model_info(spark: SparkSession, fitted: Fitted) -> DataFrame:
+    """How the classifier was approximated and fitted: landmark count, width, passes, convergence."""
+    m = fitted.model
+    return spark.createDataFrame(
+        [(len(m.landmarks), int(m.landmarks.shape[1]) if len(m.landmarks) else 0, float(m.gamma), int(m.passes),
+          bool(m.converged), float(fitted.seconds))],
+        "landmarks int, width int, gamma double, solver_passes int, converged boolean, training_seconds double",
+    )
+
+
 def scored(rows: DataFrame, fitted: Fitted, keep: list[str]) -> DataFrame:
     feats = rows.select(*keep, fitted.encoder.features())
     out = score_rows(feats, fitted.model, "features", keep)
@@ -118,6 +128,7 @@ def holdout(spark: SparkSession, prep: Prepared, name: str, C: float, gamma: flo
     folder = storage.run_folder(spark, name.lower().replace(" ", "_"))
     report_rows(counts).write.parquet(f"{folder}/classification_report")
     confusion_cells(counts).write.parquet(f"{folder}/confusion_matrix")
+    model_info(spark, fitted).write.parquet(f"{folder}/model_info")
     c = counts.first()
     total = c["c00"] + c["c01"] + c["c10"] + c["c11"]
     acc = (c["c00"] + c["c11"]) / total if total else None

@@ -3,14 +3,15 @@
 Each job reads its table as a file stream, removes re-delivered copies with streaming
 de-duplication (state kept per key, so a copy is dropped however late it comes), and writes
 through a checkpoint: appended rows go to a Parquet sink whose commit log makes restarts
-exactly-once, and running aggregates are rewritten as a whole results table for every
-micro-batch. Restarting a job with the same checkpoint and output folders resumes where it
+exactly-once, and running aggregates are added as a whole new result for every micro-batch,
+of which the newest is current. Restarting a job with the same checkpoint and output folders resumes where it
 stopped without repeating or double counting anything. Large de-duplication state is best kept
 in the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,16 @@ def append_stream(df: DataFrame, paths: StreamPaths) -> None:
 
 
 def rewrite_stream(df: DataFrame, paths: StreamPaths, finish=None) -> None:
-    """Keep a complete aggregate; each micro-batch rewrites the results table with it."""
+    """Keep a complete aggregate; each micro-batch adds the whole current result to the table.
+
+    Every micro-batch writes a new folder ``batch_id=<id>/attempt=<uuid>``; nothing is ever
+    overwritten or removed. A batch replayed after a failure writes an identical second
+    attempt, and a failed attempt leaves no visible data files, so ``latest_results`` (the
+    newest batch, one attempt of it) is exactly the current state.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(paths.output)
+        out.write.mode("errorifexists").parquet(f"{paths.output}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     q = (
         df.writeStream.outputMode("complete").foreachBatch(write)
@@ -71,6 +78,15 @@ def rewrite_stream(df: DataFrame, paths: StreamPaths, finish=None) -> None:
     q.awaitTermination()
 
 
+def latest_results(spark: SparkSession, output: str) -> DataFrame:
+    """The current state of a results table written by ``rewrite_stream``."""
+    table = spark.read.parquet(output)
+    newest = table.agg(F.max("batch_id").alias("b")).first()["b"]
+    current = table.where(F.col("batch_id") == newest)
+    first = current.agg(F.min("attempt").alias("a")).first()["a"]
+    return current.where(F.col("attempt") == first).drop("batch_id", "attempt")
+
+
 def manifest_dedup_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
     rows = stream_table(spark, base_dir, "manifest").dropDuplicates([S.KEY])
     append_stream(rows, paths)
@@ -99,7 +115,7 @@ def stream_null_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running missing-value counts per column of the labelled manifest."""
     paths = StreamPaths.fresh(spark, "stream_null_audit")
     null_audit_stream(spark, base_dir, paths)
-    return spark.read.parquet(paths.output)
+    return latest_results(spark, paths.output)
 
 
 def daily_class_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
@@ -112,7 +128,7 @@ def stream_daily_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct labelled passengers per record day and label; late rows count in their own day."""
     paths = StreamPaths.fresh(spark, "stream_daily_class_counts")
     daily_class_stream(spark, base_dir, paths)
-    return spark.read.parquet(paths.output)
+    return latest_results(spark, paths.output)
 
 
 def run_accuracy_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
@@ -134,7 +150,7 @@ def stream_run_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of each stored run, maintained as its predictions stream in."""
     paths = StreamPaths.fresh(spark, "stream_run_accuracy")
     run_accuracy_stream(spark, base_dir, paths)
-    return spark.read.parquet(paths.output).select("run_id", "scored", "unscored", "correct", "accuracy")
+    return latest_results(spark, paths.output).select("run_id", "scored", "unscored", "correct", "accuracy")
 
 
 def study_progress_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
@@ -147,7 +163,7 @@ def stream_study_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Progress of every search, kept current as trial log rows stream in."""
     paths = StreamPaths.fresh(spark, "stream_study_progress")
     study_progress_stream(spark, base_dir, paths)
-    return spark.read.parquet(paths.output)
+    return latest_results(spark, paths.output)
 
 
 def score_arrivals_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:

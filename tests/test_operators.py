@@ -112,3 +112,14 @@ def test_report_with_class_never_predicted(spark):
     assert rep["1"]["precision"] == 0 and rep["1"]["recall"] == 0 and rep["1"]["f1"] == 0
     assert rep["macro avg"]["f1"] == pytest.approx(1 / 3)
     assert rep["accuracy"]["precision"] is None and rep["accuracy"]["f1"] == 0.5
+
+
+def test_fitted_statistics_round_trip():
+    from starhold.operators.cleaning import CleaningModel
+    from starhold.operators.encoding import EncoderModel
+
+    c = CleaningModel({"HomePlanet": "Vanta", "CryoSleep": False}, 27.5)
+    assert CleaningModel.from_json(c.to_json()) == c
+    e = EncoderModel(["x"], [1.0], [0.0], ["k"], {"k": [" a", "A", "a"]})
+    back = EncoderModel.from_json(e.to_json())
+    assert back == e and back.divisors == [1.0] and back.width == 4
