@@ -194,7 +194,9 @@ def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[li
         share = max(1, min(len(members), round(target * len(members) / len(tasks))))
         for g in range(share):
             groups.append(members[g::share])
-    blocks = max(1, min(parts, round(target / len(groups))))
+    # At least two blocks: copies of one single-partition block would be zipped by the union
+    # into a single partition instead of being concatenated.
+    blocks = max(min(2, parts), min(parts, round(target / len(groups))))
     return (data.coalesce(blocks) if blocks < parts else data), groups
 
 
