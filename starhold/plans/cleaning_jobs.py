@@ -157,7 +157,7 @@ def transport_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 IMPUTE_MODE_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}
 SELECT PassengerId, source,

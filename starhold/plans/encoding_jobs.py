@@ -118,7 +118,7 @@ def svm_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return standin_scores(spark, base_dir).select(S.KEY, "decision", "prediction", S.LABEL)
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 _TRAIN_CLEANED = f"""{DISTINCT_MANIFESTS}, {MODES}, {AGE_MEDIAN}, {CLEANED}, {SPLIT},
 train AS (SELECT c.* FROM cleaned c JOIN split s USING (PassengerId) WHERE s.split = 'train')"""

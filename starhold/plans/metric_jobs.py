@@ -70,7 +70,7 @@ def run_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_rows(counts, by=["run_id"])
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 _STANDIN = """lab AS (SELECT DISTINCT ON (PassengerId) * FROM manifest),
 pred AS (

@@ -117,7 +117,7 @@ def dedup_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 def _null_sql(table: str, columns: list[str], doubles: set[str]) -> str:
     parts = [

@@ -64,7 +64,7 @@ def landmark_selection(spark: SparkSession, base_dir: str, m: int = S.N_LANDMARK
     return smallest_by_hash(train, "landmark", S.SPLIT_SEED, m).select(S.KEY, "rank")
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 STRATIFIED_SPLIT_SQL = f"""WITH {DISTINCT_MANIFESTS}, {SPLIT}
 SELECT PassengerId, label, split FROM split"""

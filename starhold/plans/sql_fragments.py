@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL kept beside the jobs to test them.
+"""Shared pieces of the DuckDB SQL kept beside the jobs to state what they return.
 
-The reference SQL runs over views named after the tables. These fragments are common table
+The SQL runs over views named after the tables. These fragments are common table
 expressions: distinct manifests, the categorical modes, the median age and the cleaned rows.
 """
 

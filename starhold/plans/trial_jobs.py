@@ -199,7 +199,7 @@ def validate_trial_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 _TRIALS = "trials AS (SELECT DISTINCT ON (study_id, trial) * FROM search_trials)"
 

@@ -87,7 +87,7 @@ def validate_run_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# DuckDB SQL, over views named after the tables, stating what each job returns; the tests compare.
 
 def _manifest_rules_sql(table: str, other: str, labelled: bool) -> str:
     spend = " OR ".join(f"(NOT isnan({c}) AND {c} <= -1)" for c in S.SPEND)

@@ -120,7 +120,9 @@ def stream_null_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_class_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
     rows = stream_table(spark, base_dir, "manifest").dropDuplicates([S.KEY])
-    counts = rows.groupBy(F.to_date(S.RECORDED_AT).alias("day"), S.LABEL).agg(F.count(F.lit(1)).alias("passengers"))
+    # The UTC calendar day, whatever the session time zone: whole days since the epoch.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(S.RECORDED_AT) / 86_400_000_000).cast("int"))
+    counts = rows.groupBy(day.alias("day"), S.LABEL).agg(F.count(F.lit(1)).alias("passengers"))
     rewrite_stream(counts, paths)
 
 
@@ -184,7 +186,7 @@ def stream_score_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(paths.output)
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the final state of the streams.
+# DuckDB SQL, over views named after the tables, stating the final state of the streams.
 
 STREAM_MANIFEST_DEDUP_SQL = """
 SELECT PassengerId, Transported, timezone('UTC', recorded_at) AS recorded_at
