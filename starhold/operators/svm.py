@@ -51,6 +51,8 @@ DEFAULT_MAX_PASSES = 40
 DEFAULT_TOL = 1e-3
 # Rows per model whose curvature enters the Hessian; larger tables use a seeded sample.
 HESSIAN_ROWS = 50_000
+# Tasks per core in one solver pass.
+TASKS_PER_CORE = 1.0
 # Largest total of partial sums added up on the driver instead of by a Spark aggregate.
 DRIVER_SUM_BYTES = 64 * 1024 * 1024
 
@@ -177,8 +179,8 @@ def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[li
     """Row blocks and model groups of one pass.
 
     Each task of a pass handles one row block for one group of models and reads only the
-    feature column those models use, so a pass has (blocks x groups) tasks, about twice the
-    cores, while every model's sums come from one output row per block: many models read
+    feature column those models use, so a pass has (blocks x groups) tasks, about
+    TASKS_PER_CORE per core, while every model's sums come from one output row per block: many models read
     fewer, larger blocks (merged without a shuffle), a single model reads every partition.
     """
     cores = data.sparkSession.sparkContext.defaultParallelism
@@ -186,9 +188,9 @@ def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[li
     by_col: dict[str, list[int]] = {}
     for i, t in enumerate(tasks):
         by_col.setdefault(t["features"], []).append(i)
-    # About two tasks per core keeps the cores evenly loaded; splitting models into more groups
-    # adds tasks without adding partial sums, while more row blocks add both.
-    target = 2 * cores
+    # About TASKS_PER_CORE tasks per core; splitting models into more groups adds tasks without
+    # adding partial sums, while more row blocks add both.
+    target = max(1, round(TASKS_PER_CORE * cores))
     groups: list[list[int]] = []
     for members in by_col.values():
         share = max(1, min(len(members), round(target * len(members) / len(tasks))))
