@@ -89,13 +89,21 @@ def approx_age_median(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Log2 of the HyperLogLog sketch size: 2**16 buckets, about 0.4% relative standard error.
+HLL_LG_K = 16
+
+
 def approx_distinct_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact stored rows and a HyperLogLog++ estimate (0.5% relative error) of distinct ids."""
+    """Exact stored rows and a HyperLogLog estimate of distinct ids (about 0.4% relative error).
+
+    Each task builds a mergeable sketch of fixed size, so the estimate costs one pass and no
+    shuffle of the ids.
+    """
     labelled, unlabelled = read_manifests(spark, base_dir)
     parts = [
         df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(S.KEY, 0.005).alias("distinct_passengers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(S.KEY, HLL_LG_K)).alias("distinct_passengers"),
         ).select(F.lit(name).alias("table_name"), "rows", "distinct_passengers")
         for name, df in zip(_TABLES, (labelled, unlabelled))
     ]
