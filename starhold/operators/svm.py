@@ -28,16 +28,22 @@ trained in the same passes, so the number of Spark jobs does not grow with the n
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Spark tasks; ship them by value so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EIGEN_FLOOR = 1e-10
 H_START = 1.5
 H_FLOOR = 0.1

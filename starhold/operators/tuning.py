@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from starhold.operators.splitting import smallest_by_hash
 from starhold.operators.svm import FitTask, KernelSVMModel, evaluate_many, fit_many
 from starhold.storage import cut_lineage, solver_layout
 
+# Functions of this module run inside Spark tasks; ship them by value so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 N_STARTUP = 10
 N_CANDIDATES = 24
 GOOD_FRACTION = 0.1

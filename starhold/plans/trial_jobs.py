@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,10 @@ from starhold.operators.tuning import Space, startup_candidate, tpe_propose
 from starhold.operators.tuning import candidates_frame
 from starhold.sources.tables import read_table
 
+# Functions of this module run inside Spark tasks; ship them by value so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATES = ("COMPLETE", "FAIL", "RUNNING")
 
 
