@@ -33,8 +33,8 @@ def gapless_ranks(df: DataFrame, key: str, counts: Mapping[int, int], order: lis
     be a stored table.
     """
     top = max(counts, default=0)
-    n_blocks = F.array(*[F.lit(max(1, round(counts.get(k, 0) ** 0.5))) for k in range(top + 1)])
-    blocked = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.element_at(n_blocks, F.col(key) + 1)))
+    n_blocks = F.expr(f"array({', '.join(str(max(1, round(counts.get(k, 0) ** 0.5))) for k in range(top + 1))})")
+    blocked = df.withColumn("_block", F.pmod(F.xxhash64(*order), F.element_at(n_blocks, (F.col(key) + 1).cast("int"))))
     before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         blocked.groupBy(key, "_block").agg(F.count(F.lit(1)).alias("_rows"))
