@@ -50,3 +50,19 @@ def gapless_ranks(df: DataFrame, key: str, counts: Mapping[int, int], order: lis
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def words_of(text: Column) -> Column:
+    """Array of the words of a text column: runs of anything but ASCII white space."""
+    return F.array_remove(F.split(text, SPACE), "")
+
+
+def shingles_of(words: str, size: int) -> Column:
+    """Array of a 64-bit hash for each run of ``size`` words of the array column ``words``, in order.
+
+    ``words`` must be a column of the input, not an expression, so that it is computed once a row.
+    """
+    return F.expr(
+        f"if(size({words}) < {size}, cast(array() as array<bigint>), "
+        f"transform(sequence(1, size({words}) - {size - 1}), i -> xxhash64(slice({words}, i, {size}))))"
+    )
