@@ -19,9 +19,6 @@ from starhold import schema as S
 from starhold.functions import bool_text
 from starhold.operators.profiling import unpivot_text
 
-# Largest one-hot width accepted; the encoded vector is shipped to every task with the model.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class EncoderModel:
@@ -54,19 +51,18 @@ class EncoderModel:
             for c, m, d in zip(self.numeric, self.means, self.divisors)
         ]
 
-    def indicators(self) -> list[Column]:
-        return [
-            bool_text(c).eqNullSafe(F.lit(v)).cast("double")
-            for c in self.categorical
-            for v in self.categories[c]
-        ]
-
     def onehot(self) -> Column:
-        ind = self.indicators()
-        return (F.array(*ind) if ind else F.array().cast("array<double>")).alias("onehot")
+        """One array with an indicator for every category, built from one literal array per column."""
+
+        def of(column: str) -> Column:
+            text = bool_text(column)
+            return F.transform(F.lit(self.categories[column]), lambda v: v.eqNullSafe(text).cast("double"))
+
+        blocks = [of(c) for c in self.categorical if self.categories[c]]
+        return (F.concat(*blocks) if blocks else F.array().cast("array<double>")).alias("onehot")
 
     def features(self, name: str = "features") -> Column:
-        return F.array(*self.scaled(), *self.indicators()).alias(name)
+        return F.concat(F.array(*self.scaled()).cast("array<double>"), self.onehot()).alias(name)
 
     def transform(self, df: DataFrame, keep: list[str], name: str = "features") -> DataFrame:
         return df.select(*keep, self.features(name))
@@ -98,8 +94,6 @@ def scaler_statistics(df: DataFrame, numeric: list[str] = S.NUMERIC) -> DataFram
 def category_lists(df: DataFrame, categorical: list[str] = S.CATEGORICAL) -> dict[str, list[str]]:
     """Sorted distinct values (as text) of each categorical column; nulls are not categories."""
     rows = unpivot_text(df, categorical).where(F.col("value").isNotNull()).distinct().collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{len(rows)} categories exceed the one-hot limit of {MAX_CATEGORIES}")
     out: dict[str, list[str]] = {c: [] for c in categorical}
     for r in rows:
         out[r["column_name"]].append(r["value"])

@@ -53,14 +53,11 @@ ARMIJO = 1e-4
 STEP_GRID = (0.0, 1.0 / 64, 1.0 / 16, 1.0 / 8, 1.0 / 4, 1.0 / 2, 1.0)
 # Step lengths at which every pass also gathers gradient and Hessian (indices into STEP_GRID).
 PROBES = (6, 4, 2, 1)
-DEFAULT_MAX_PASSES = 40
+# A guard against endless passes; fits take up to about 40. What isn't converged by then counts as failed.
+DEFAULT_MAX_PASSES = 500
 DEFAULT_TOL = 1e-3
 # Rows per model whose curvature enters the Hessian; larger tables use a seeded sample.
 HESSIAN_ROWS = 50_000
-# Tasks per core in one solver pass.
-TASKS_PER_CORE = 1.0
-# Largest total of partial sums added up on the driver instead of by a Spark aggregate.
-DRIVER_SUM_BYTES = 64 * 1024 * 1024
 
 
 def squared_distances(x: np.ndarray, landmarks: np.ndarray, landmark_norms: np.ndarray | None = None) -> np.ndarray:
@@ -120,12 +117,8 @@ def _pass_partition(batches, params):
     p = params.value
     acc: dict[int, np.ndarray] = {}
     for rb in batches:
-        if rb.num_rows == 0:
-            continue
-        groups = rb.column("_group").to_numpy(zero_copy_only=False)
-        for g in np.unique(groups):
-            sub = rb if (groups == g).all() else rb.filter(pa.array(groups == g))
-            _pass_batch(sub, [t for t in p["tasks"] if t["group"] == g], p["landmarks"], acc)
+        if rb.num_rows:
+            _pass_batch(rb, p["tasks"], p["landmarks"], acc)
     yield from _emit(acc)
 
 
@@ -140,8 +133,8 @@ def _pass_batch(rb, tasks, landmark_sets, acc) -> None:
     for t in tasks:
         lk = t["landmark_set"]
         if lk not in dists:
-            marks, norms = landmark_sets[lk]
-            dists[lk] = squared_distances(x, marks, norms)
+            marks, norms, shift, scale = landmark_sets[lk]
+            dists[lk] = squared_distances(x if scale is None else (x - shift) * scale, marks, norms)
         excl = t["exclude_fold"]
         if t["mode"] == "eval":
             rows = (fold == excl) if excl is not None else np.ones(n, dtype=bool)
@@ -181,98 +174,38 @@ def _pass_batch(rb, tasks, landmark_sets, acc) -> None:
         acc[key] = out if key not in acc else acc[key] + out
 
 
-def _pass_layout(data: DataFrame, tasks: list[dict]) -> tuple[DataFrame, list[list[int]]]:
-    """Row blocks and model groups of one pass.
-
-    Each task of a pass handles one row block for one group of models and reads only the
-    feature column those models use, so a pass has (blocks x groups) tasks, about
-    TASKS_PER_CORE per core, while every model's sums come from one output row per block: many models read
-    fewer, larger blocks (merged without a shuffle), a single model reads every partition.
-    """
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, data.rdd.getNumPartitions())
-    by_col: dict[str, list[int]] = {}
-    for i, t in enumerate(tasks):
-        by_col.setdefault(t["features"], []).append(i)
-    # About TASKS_PER_CORE tasks per core; splitting models into more groups adds tasks without
-    # adding partial sums, while more row blocks add both.
-    target = max(1, round(TASKS_PER_CORE * cores))
-    groups: list[list[int]] = []
-    for members in by_col.values():
-        share = max(1, min(len(members), round(target * len(members) / len(tasks))))
-        for g in range(share):
-            groups.append(members[g::share])
-    # At least two blocks: copies of one single-partition block would be zipped by the union
-    # into a single partition instead of being concatenated.
-    blocks = max(min(2, parts), min(parts, round(target / len(groups))))
-    return (data.coalesce(blocks) if blocks < parts else data), groups
-
-
 def _run_pass(data: DataFrame, params: dict) -> dict[int, np.ndarray]:
-    spark = data.sparkSession
-    blocks, groups = _pass_layout(data, params["tasks"])
-    base_cols = [c for c in ("label", "fold", "_u") if c in data.columns]
-    replicated = None
-    for g, members in enumerate(groups):
-        for i in members:
-            params["tasks"][i]["group"] = g
-        col = params["tasks"][members[0]]["features"]
-        copy = blocks.select(*base_cols, col, F.lit(g).alias("_group"))
-        if "fold" not in base_cols:
-            copy = copy.withColumn("fold", F.lit(-1))
-        if "_u" not in base_cols:
-            copy = copy.withColumn("_u", F.lit(0.0))
-        copy = copy.select("label", "fold", "_u", F.col(col).alias("features"), "_group")
-        replicated = copy if replicated is None else replicated.unionByName(copy)
-    for t in params["tasks"]:
-        t["features"] = "features"
-    bc = spark.sparkContext.broadcast(params)
+    """Sums of every model over all rows. Each row is read once, whatever the number of models."""
+    bc = data.sparkSession.sparkContext.broadcast(params)
+    rows = data.select(
+        "label", F.col("fold") if "fold" in data.columns else F.lit(-1).alias("fold"),
+        F.col("_u") if "_u" in data.columns else F.lit(0.0).alias("_u"), "features",
+    )
     try:
-        parts = replicated.mapInArrow(partial(_pass_partition, params=bc), "task int, v array<double>")
-        if blocks.rdd.getNumPartitions() * _stats_size(params) * 8 <= DRIVER_SUM_BYTES:
-            # The partial sums are few and small (size checked above): add them up here.
-            table = parts.toArrow()
-            out: dict[int, np.ndarray] = {}
-            if table.num_rows == 0:
-                return out
-            keys = table.column("task").to_numpy()
-            vec = table.column("v").combine_chunks()
-            offsets = vec.offsets.to_numpy()
-            values = vec.values.to_numpy(zero_copy_only=False)
-            for i, key in enumerate(keys):
-                v = values[offsets[i]:offsets[i + 1]]
-                out[int(key)] = v.copy() if int(key) not in out else out[int(key)] + v
-            return out
+        parts = rows.mapInArrow(partial(_pass_partition, params=bc), "task int, v array<double>")
         summed = parts.groupBy("task").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
-        rows = summed.select("task", vector_to_array("s").alias("s")).collect()
+        table = summed.select("task", vector_to_array("s").alias("s")).toArrow()
     finally:
         bc.destroy()
-    return {r["task"]: np.asarray(r["s"], dtype=np.float64) for r in rows}
-
-
-def _stats_size(params: dict) -> int:
-    """Numbers one row block emits for all models of a pass."""
-    total = 0
-    for t in params["tasks"]:
-        if t["mode"] == "eval":
-            total += 2
-        else:
-            m = int(np.asarray(t["beta"]).size)
-            probes = len(PROBES) if t["has_dir"] else 1
-            total += len(STEP_GRID) + probes * (3 + m) + m + m * (m + 1) // 2
-    return total
+    sums = table.column("s").combine_chunks()
+    return {k: sums[i].values.to_numpy() for i, k in enumerate(table.column("task").to_pylist())}
 
 
 @dataclass
 class FitTask:
-    """One model to train: its feature column, landmark rows, gamma, C and held-out fold."""
+    """One model to train: its landmark rows, gamma, C and held-out fold.
+
+    ``shift`` and ``scale`` turn stored features x into those of the model, (x - shift) * scale;
+    without them the features are used as stored.
+    """
 
-    features: str
     landmarks: np.ndarray
     gamma: float
     C: float
     exclude_fold: int | None = None
     landmark_ids: list = field(default_factory=list)
+    shift: np.ndarray | None = None
+    scale: np.ndarray | None = None
 
 
 @dataclass
@@ -369,15 +302,16 @@ def _objective(st: _State, alpha: float, data_loss: float) -> float:
     return 0.5 * float(w @ w) + st.task.C * data_loss
 
 
-def _landmark_sets(tasks: list[FitTask]) -> tuple[dict[int, tuple[np.ndarray, np.ndarray]], list[int]]:
-    sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _landmark_sets(tasks: list[FitTask]) -> tuple[dict[int, tuple], list[int]]:
+    """Distinct landmark sets with their norms and scaling, and the set of each task."""
+    sets: dict[int, tuple] = {}
     seen: dict[int, int] = {}
     set_of: list[int] = []
     for t in tasks:
         key = id(t.landmarks)
         if key not in seen:
             seen[key] = len(sets)
-            sets[seen[key]] = (t.landmarks, np.einsum("ij,ij->i", t.landmarks, t.landmarks))
+            sets[seen[key]] = (t.landmarks, np.einsum("ij,ij->i", t.landmarks, t.landmarks), t.shift, t.scale)
         set_of.append(seen[key])
     return sets, set_of
 
@@ -434,7 +368,7 @@ def fit_many(
             m = st.W.shape[0]
             has_dir = st.dw is not None
             specs.append({
-                "task": i, "mode": "fit", "features": st.task.features, "landmark_set": set_of[i],
+                "task": i, "mode": "fit", "landmark_set": set_of[i],
                 "gamma": st.task.gamma, "exclude_fold": st.task.exclude_fold,
                 "beta": st.W @ st.w, "b": st.b,
                 "dbeta": st.W @ st.dw if has_dir else np.zeros(m), "db": st.db if has_dir else 0.0,
@@ -498,18 +432,12 @@ def fit_many(
 
 def evaluate_many(data: DataFrame, tasks: list[FitTask], models: list[KernelSVMModel]) -> list[tuple[int, int]]:
     """(correct, rows) of each model on its held-out fold (or on every row), in one pass."""
-    sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    seen: dict[int, int] = {}
-    specs = []
-    for i, (t, mdl) in enumerate(zip(tasks, models)):
-        key = id(t.landmarks)
-        if key not in seen:
-            seen[key] = len(sets)
-            sets[seen[key]] = (t.landmarks, np.einsum("ij,ij->i", t.landmarks, t.landmarks))
-        specs.append({
-            "task": i, "mode": "eval", "features": t.features, "landmark_set": seen[key], "gamma": t.gamma,
-            "exclude_fold": t.exclude_fold, "beta": mdl.beta, "b": mdl.intercept,
-        })
+    sets, set_of = _landmark_sets(tasks)
+    specs = [
+        {"task": i, "mode": "eval", "landmark_set": set_of[i], "gamma": t.gamma, "exclude_fold": t.exclude_fold,
+         "beta": mdl.beta, "b": mdl.intercept}
+        for i, (t, mdl) in enumerate(zip(tasks, models))
+    ]
     stats = _run_pass(data, {"tasks": specs, "landmarks": sets})
     return [(int(round(stats[i][0])), int(round(stats[i][1]))) if i in stats else (0, 0) for i in range(len(tasks))]
 
@@ -549,7 +477,3 @@ def model_frame(spark: SparkSession, model: KernelSVMModel) -> DataFrame:
     ]
     return spark.createDataFrame(rows, "PassengerId string, coefficient double, intercept double, gamma double")
 
-
-def predictions(scored: DataFrame) -> DataFrame:
-    """Class 1 where the decision value is positive."""
-    return scored.withColumn("prediction", (F.col("decision") > 0).cast("int"))

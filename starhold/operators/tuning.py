@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starhold import schema as S
 from starhold.functions import hash_uniform
-from starhold.operators.encoding import MAX_CATEGORIES, EncoderModel
+from starhold.operators.encoding import EncoderModel
 from starhold.operators.profiling import unpivot_text
 from starhold.operators.splitting import smallest_by_hash
 from starhold.operators.svm import FitTask, KernelSVMModel, evaluate_many, fit_many
@@ -38,7 +38,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 N_STARTUP = 10
 N_CANDIDATES = 24
 GOOD_FRACTION = 0.1
-MAX_GOOD = 25
 
 
 # ---------------------------------------------------------------------------------------------
@@ -70,7 +69,7 @@ class Space:
         return Space(*t)
 
 
-def startup_candidate(space: Space, trial: int) -> tuple[float, float]:
+def startup_candidate(space: Space, trial: int, max_good: int | None = 25) -> tuple[float, float]:
     """Seeded log-uniform draw of trial number ``trial``."""
     return (
         log_uniform(space.c_low, space.c_high, seeded_uniform("C", space.seed, trial)),
@@ -138,15 +137,19 @@ def _sample(mix, lo: float, hi: float, n: int, rng: np.random.Generator) -> np.n
     return out
 
 
-def tpe_propose(history: list[tuple[int, float, float, float]], space: Space, trial: int) -> tuple[float, float]:
+def tpe_propose(
+    history: list[tuple[int, float, float, float]], space: Space, trial: int, max_good: int | None = 25
+) -> tuple[float, float]:
     """Next (C, gamma) from completed trials (trial, C, gamma, score); seeded by search and trial.
 
-    The best ceil(0.1 n) trials (at most 25; the earlier trial first on a tie) form the good set.
+    The best ceil(0.1 n) trials (at most ``max_good``, or any number with None; the earlier trial
+    first on a tie) form the good set.
     """
     if not history:
         return startup_candidate(space, trial)
     ranked = sorted(history, key=lambda t: (-t[3], t[0]))
-    n_good = min(max(1, math.ceil(GOOD_FRACTION * len(ranked))), MAX_GOOD)
+    n_good = max(1, math.ceil(GOOD_FRACTION * len(ranked)))
+    n_good = n_good if max_good is None else min(n_good, max_good)
     good, bad = ranked[:n_good], ranked[n_good:]
     digest = hashlib.md5(f"tpe:{space.seed}:{trial}".encode()).hexdigest()
     rng = np.random.default_rng(int(digest[:13], 16))
@@ -175,8 +178,8 @@ def tpe_propose(history: list[tuple[int, float, float, float]], space: Space, tr
 class FoldSetup:
     """Per-fold encoders and landmarks over a cached table of training rows.
 
-    ``data`` holds label, fold and one encoded vector column ``features_<f>`` per fold, each
-    built with the encoder fitted on the rows outside fold f.
+    ``data`` holds label, fold and one unscaled feature vector for every row; ``scaling`` turns it
+    into the vector of the encoder fitted on the rows outside each fold.
     """
 
     data: DataFrame
@@ -184,28 +187,31 @@ class FoldSetup:
     encoders: list[EncoderModel]
     landmarks: list[np.ndarray]
     landmark_ids: list[list[str]]
+    scaling: list[tuple[np.ndarray, np.ndarray]]
     fold_rows: list[int] = field(default_factory=list)
 
     def tasks(self, C: float, gamma: float) -> list[FitTask]:
         return [
-            FitTask(f"features_{f}", self.landmarks[f], gamma, C, exclude_fold=f, landmark_ids=self.landmark_ids[f])
+            FitTask(self.landmarks[f], gamma, C, f, self.landmark_ids[f], *self.scaling[f])
             for f in range(self.k)
         ]
 
 
 def fold_encoders(folds: DataFrame, k: int, numeric=S.NUMERIC, categorical=S.CATEGORICAL) -> list[EncoderModel]:
-    """Encoder of each fold's training part, from one grouped aggregate per statistic."""
+    """Encoder of each fold's training part, from one grouped aggregate per statistic.
+
+    The folds' means and squared deviations are combined, so no large sums are subtracted, and a
+    column that is constant outside a fold has a standard deviation of exactly 0 there.
+    """
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(numeric):
         x = F.col(c).cast("double")
-        aggs += [F.sum(x).alias(f"s{i}"), F.sum(x * x).alias(f"q{i}")]
+        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     per_fold = {r["fold"]: r for r in folds.groupBy("fold").agg(*aggs).collect()}
     cats = (
         unpivot_text(folds, categorical, keep=["fold"]).where(F.col("value").isNotNull())
         .groupBy("fold", "column_name", "value").count().collect()
     )
-    if len(cats) > MAX_CATEGORIES * k:
-        raise ValueError("too many categories for one-hot encoding")
     encoders = []
     for f in range(k):
         rest = [per_fold[g] for g in per_fold if g != f]
@@ -214,11 +220,13 @@ def fold_encoders(folds: DataFrame, k: int, numeric=S.NUMERIC, categorical=S.CAT
             raise ValueError(f"fold {f} leaves no training rows")
         means, stds = [], []
         for i in range(len(numeric)):
-            s = sum(r[f"s{i}"] for r in rest)
-            q = sum(r[f"q{i}"] for r in rest)
-            mean = s / n
+            if min(r[f"lo{i}"] for r in rest) == max(r[f"hi{i}"] for r in rest):
+                mean, variance = rest[0][f"lo{i}"], 0.0
+            else:
+                mean = sum(r["n"] * r[f"m{i}"] for r in rest) / n
+                variance = sum(r["n"] * (r[f"v{i}"] + (r[f"m{i}"] - mean) ** 2) for r in rest) / n
             means.append(mean)
-            stds.append(math.sqrt(max(q / n - mean * mean, 0.0)))
+            stds.append(math.sqrt(variance))
         seen: dict[str, set] = {c: set() for c in categorical}
         for r in cats:
             if r["fold"] != f:
@@ -227,32 +235,48 @@ def fold_encoders(folds: DataFrame, k: int, numeric=S.NUMERIC, categorical=S.CAT
     return encoders
 
 
+def fold_scaling(encoder: EncoderModel, whole: EncoderModel) -> tuple[np.ndarray, np.ndarray]:
+    """Shift and scale that turn vectors of ``whole`` into those of a fold; unseen categories become zeros."""
+    shift, scale = np.zeros(whole.width), np.ones(whole.width)
+    shift[: len(encoder.means)], scale[: len(encoder.means)] = encoder.means, 1.0 / np.array(encoder.divisors)
+    for position, column, category in whole.layout()[len(encoder.means):]:
+        scale[position] = float(category in encoder.categories[column])
+    return shift, scale
+
+
 def prepare_folds(folds: DataFrame, k: int, m: int = S.N_LANDMARKS, seed: int = S.SPLIT_SEED) -> FoldSetup:
-    """Fit fold encoders, encode every row once per fold, checkpoint, and pick fold landmarks."""
+    """Fit fold encoders, store every row once without scaling, cache it, and pick fold landmarks."""
     encoders = fold_encoders(folds, k)
+    numeric, categorical = encoders[0].numeric, encoders[0].categorical
+    every = {c: sorted(set().union(*(e.categories[c] for e in encoders))) for c in categorical}
+    whole = EncoderModel(numeric, [0.0] * len(numeric), [1.0] * len(numeric), categorical, every)
     encoded = folds.select(
-        S.KEY, "label", "fold", hash_uniform(F.concat(F.lit("hessian:"), F.col(S.KEY))).alias("_u"),
-        *[enc.features(f"features_{f}") for f, enc in enumerate(encoders)],
+        S.KEY, "label", "fold", hash_uniform(F.concat(F.lit("hessian:"), F.col(S.KEY))).alias("_u"), whole.features(),
     )
     counts = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
-    data = cut_lineage(solver_layout(encoded, S.KEY, sum(counts.values())))
+    data = cut_lineage(solver_layout(encoded, S.KEY, sum(counts.values()))).persist()
+    scaling = [fold_scaling(e, whole) for e in encoders]
     landmarks, ids = [], []
-    for f in range(k):
-        top = smallest_by_hash(data.where(F.col("fold") != f), "landmark", seed, m).select("rank", S.KEY, f"features_{f}")
+    for f, (shift, scale) in enumerate(scaling):
+        top = smallest_by_hash(data.where(F.col("fold") != f), "landmark", seed, m).select("rank", S.KEY, "features")
         rows = sorted(top.collect(), key=lambda r: r["rank"])
-        landmarks.append(np.array([r[f"features_{f}"] for r in rows], dtype=np.float64))
+        landmarks.append((np.array([r["features"] for r in rows], dtype=np.float64) - shift) * scale)
         ids.append([r[S.KEY] for r in rows])
-    return FoldSetup(data, k, encoders, landmarks, ids, [counts.get(f, 0) for f in range(k)])
+    return FoldSetup(data, k, encoders, landmarks, ids, scaling, [counts.get(f, 0) for f in range(k)])
 
 
-def cross_validate(setup: FoldSetup, params: list[tuple[float, float]], **solver) -> list[list[tuple[int, int]]]:
-    """(correct, rows) of every fold for every (C, gamma), all models trained together."""
+def cross_validate(setup: FoldSetup, params: list[tuple[float, float]], **solver) -> list[list[tuple[int, int]] | None]:
+    """(correct, rows) of every fold for every (C, gamma), all models trained together.
+
+    None stands for a (C, gamma) of which a model did not converge.
+    """
     tasks: list[FitTask] = []
     for C, gamma in params:
         tasks += setup.tasks(C, gamma)
     models = fit_many(setup.data, tasks, **solver)
     evals = evaluate_many(setup.data, tasks, models)
-    return [evals[i * setup.k:(i + 1) * setup.k] for i in range(len(params))]
+    of = lambda x, i: x[i * setup.k:(i + 1) * setup.k]
+    return [of(evals, i) if all(m.converged for m in of(models, i)) else None for i in range(len(params))]
 
 
 def fold_accuracies(evals: list[tuple[int, int]]) -> list[float]:
@@ -304,8 +328,8 @@ def run_searches(
     def score(batch: list[tuple[SearchState, Trial]]) -> None:
         evals = cross_validate(setup, [(t.C, t.gamma) for _, t in batch], **solver)
         for (st, t), ev in zip(batch, evals):
-            acc = fold_accuracies(ev)
-            t.fold_accuracy, t.mean_accuracy, t.state = acc, float(sum(acc) / len(acc)), "COMPLETE"
+            acc = fold_accuracies(ev) if ev else None
+            t.fold_accuracy, t.mean_accuracy, t.state = (acc, float(sum(acc) / len(acc)), "COMPLETE") if acc else (None, None, "FAIL")
             st.trials[t.trial] = t
         if on_round is not None:
             on_round(batch)
@@ -363,6 +387,9 @@ def best_of(trials: list[Trial]) -> Trial:
     return sorted(done, key=lambda t: (-t.mean_accuracy, t.trial))[0]
 
 
-def fit_single(data: DataFrame, landmarks: np.ndarray, ids: list[str], C: float, gamma: float, features: str = "features", **solver) -> KernelSVMModel:
-    """One model on every row of ``data``."""
-    return fit_many(data, [FitTask(features, landmarks, gamma, C, None, ids)], **solver)[0]
+def fit_single(data: DataFrame, landmarks: np.ndarray, ids: list[str], C: float, gamma: float, **solver) -> KernelSVMModel:
+    """One model on every row of ``data``; fails if it does not converge."""
+    model = fit_many(data, [FitTask(landmarks, gamma, C, None, ids)], **solver)[0]
+    if not model.converged:
+        raise RuntimeError(f"the classifier did not converge in {model.passes} passes (C={C}, gamma={gamma})")
+    return model

@@ -165,6 +165,8 @@ def cross_val_score(spark: SparkSession, base_dir: str, C: float = 1.0, gamma: f
     """Per-fold accuracy of one (C, gamma), every fold's encoding refitted outside the fold."""
     setup = fold_setup(prepare(spark, base_dir))
     [evals] = cross_validate(setup, [(C, gamma)])
+    if evals is None:
+        raise RuntimeError(f"a fold's classifier did not converge (C={C}, gamma={gamma})")
     accs = fold_accuracies(evals)
     mean = sum(accs) / len(accs)
     total = sum(setup.fold_rows)
@@ -172,34 +174,24 @@ def cross_val_score(spark: SparkSession, base_dir: str, C: float = 1.0, gamma: f
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, accuracy double, mean_accuracy double")
 
 
-_SEARCHES: dict = {}
-
-
 def search(spark: SparkSession, base_dir: str, space: tuple, n_trials: int = S.N_TRIALS, prep: Prepared | None = None,
            setup: FoldSetup | None = None) -> list[Trial]:
-    """Trials of one search over the training split's folds; results are kept for the session.
-
-    The trial history is written as a table; a second request for the same search in the same
-    application reuses it instead of refitting every model.
-    """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), tuple(space), n_trials)
-    if key in _SEARCHES:
-        return _SEARCHES[key]
-    prep = prep or prepare(spark, base_dir)
-    setup = setup or fold_setup(prep)
+    """Trials of one search over the training split's folds, all fitted anew; they are written as a table."""
+    setup = setup or fold_setup(prep or prepare(spark, base_dir))
+    start = time.perf_counter()
     trials = run_search(setup, Space.of(space), n_trials)
+    seconds = time.perf_counter() - start
     folder = storage.run_folder(spark, f"search-{space[4]}")
     trials_frame(spark, trials).write.parquet(f"{folder}/trials")
     best = best_of(trials)
-    spark.createDataFrame([(best.trial, best.C, best.gamma, best.mean_accuracy)],
-                          "trial int, C double, gamma double, mean_accuracy double").write.parquet(f"{folder}/best")
-    _SEARCHES[key] = trials
+    spark.createDataFrame([(best.trial, best.C, best.gamma, best.mean_accuracy, seconds)],
+                          "trial int, C double, gamma double, mean_accuracy double, tuning_seconds double").write.parquet(f"{folder}/best")
     return trials
 
 
 def trials_frame(spark: SparkSession, trials: list[Trial]) -> DataFrame:
     return spark.createDataFrame(
-        [(t.trial, float(t.C), float(t.gamma), [float(a) for a in t.fold_accuracy], float(t.mean_accuracy)) for t in trials],
+        [(t.trial, float(t.C), float(t.gamma), t.fold_accuracy, t.mean_accuracy) for t in trials],
         TRIAL_SCHEMA,
     )
 
@@ -353,8 +345,7 @@ def resume_interrupted_search(spark: SparkSession, base_dir: str) -> DataFrame:
     def append(batch) -> None:
         now = datetime.datetime.now(datetime.timezone.utc)
         rows = [
-            (sid_of[id(st)], t.trial, float(t.C), float(t.gamma), [float(a) for a in t.fold_accuracy],
-             float(t.mean_accuracy), t.state, now, now)
+            (sid_of[id(st)], t.trial, float(t.C), float(t.gamma), t.fold_accuracy, t.mean_accuracy, t.state, now, now)
             for st, t in batch
         ]
         spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(log_path)

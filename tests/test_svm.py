@@ -20,7 +20,7 @@ def test_xor_corners_all_landmarks(spark):
     x = np.array([[0.0, 0.0], [1.0, 1.0], [0.0, 1.0], [1.0, 0.0]])
     y = np.array([0, 0, 1, 1])
     df = _frame(spark, x, y).cache()
-    [mdl] = svm.fit_many(df, [svm.FitTask("features", x, 1.0, 10.0)])
+    [mdl] = svm.fit_many(df, [svm.FitTask(x, 1.0, 10.0)])
     dec = mdl.decision(x)
     assert ((dec > 0).astype(int) == y).all()
 
@@ -49,7 +49,7 @@ def test_scoring_ignores_order_and_partitioning(spark):
     x = rng.normal(size=(200, 3))
     y = (x[:, 0] * x[:, 1] > 0).astype(int)
     df = _frame(spark, x, y).cache()
-    [mdl] = svm.fit_many(df, [svm.FitTask("features", x[:40], 0.5, 1.0)])
+    [mdl] = svm.fit_many(df, [svm.FitTask(x[:40], 0.5, 1.0)])
     a = {r["PassengerId"]: r["decision"] for r in mdl.score(df, keep=["PassengerId"]).collect()}
     shuffled = df.orderBy(F.rand(7)).repartition(5)
     b = {r["PassengerId"]: r["decision"] for r in mdl.score(shuffled, keep=["PassengerId"]).collect()}
