@@ -5,8 +5,9 @@ of the smallest hash: two bytes. Bands of registers propose candidates, an estim
 registers drops the hopeless ones, and the full sets decide.
 
 Large groups are not paired up. In each band bucket only the member that shares most buckets with
-others, the likely original of a family of copies, is compared with the rest. Then only members
-that are still in different components are compared with each other.
+others, the likely original of a family of copies, is compared with the rest. Members that are still
+in different components are matched on their rarest shingles, with the bound on what two sets can
+still share from there on (prefix and position filters, Xiao et al., 2008), which loses no link.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhold.llm.common import read_table, written
@@ -28,13 +29,18 @@ WORDS, PERCENT = 5, 80
 REGISTERS, BAND = 256, 6
 BANDS = REGISTERS // BAND
 
+#: Deeper keys of a bucket whose members differ: so many choices of so many registers.
+DEEPER, DEEPER_BAND = 12, 8
+
 EMPTY = 0xFFFF
 MANTISSA = 10
 
 _random = np.random.default_rng(20_140)
 #: The order in which each register looks for a filled bucket when its own is empty.
 BORROW = np.argsort(_random.random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1).astype(np.int16)
-_ODD = _random.integers(1 << 62, size=BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = _random.integers(1 << 62, size=max(BAND, DEEPER_BAND), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_REGISTERS = np.arange(BANDS * BAND).reshape(BANDS, BAND)
+_DEEPER_REGISTERS = np.argsort(_random.random((DEEPER, REGISTERS)), axis=1)[:, :DEEPER_BAND]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -73,16 +79,16 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return np.where(filled, (57 - bits) * (1 << MANTISSA) + mantissa, EMPTY).astype("<u2")
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band; empty registers borrow from a filled bucket that equal sets agree on."""
+def band_keys(registers: np.ndarray, choices: np.ndarray = _BAND_REGISTERS) -> np.ndarray:
+    """One 64-bit key for each choice of registers; empty ones borrow from a filled bucket that equal sets agree on."""
     filled = np.flatnonzero(registers != EMPTY)
     source = np.arange(REGISTERS)
     empty = np.flatnonzero(registers == EMPTY)
     if len(empty):
         source[empty] = filled[BORROW[np.ix_(empty, filled)].argmin(axis=1)]
     values = registers[source].astype(np.uint64) * np.uint64(REGISTERS) + source.astype(np.uint64)
-    rows = mixed(values[: BANDS * BAND].reshape(BANDS, BAND) + _ODD)
-    return mixed(rows.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    rows = mixed(values[choices] + _ODD[: choices.shape[1]])
+    return mixed(rows.sum(axis=1, dtype=np.uint64) + np.arange(len(choices), dtype=np.uint64)).view(np.int64)
 
 
 def may_link(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
@@ -126,6 +132,31 @@ def bands_of(sets: DataFrame) -> DataFrame:
     return sets.select("node", "registers").mapInPandas(keys, "node long, band long")
 
 
+def deeper(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of mixed buckets under deeper keys: each bucket is split by further registers, in several ways.
+
+    Texts that only share a passage part here. A linked pair usually shares several buckets and
+    meets again in nearly all of them, so it is lost once in 60,000 times.
+    """
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own = np.concatenate([band_keys(np.frombuffer(r, "<u2"), _DEEPER_REGISTERS) for r in batch["registers"]]).view(np.uint64)
+                rows = batch[["node", "component"]].loc[batch.index.repeat(DEEPER)].reset_index(drop=True)
+                yield rows.assign(band=mixed(own ^ np.repeat(batch["band"].to_numpy().view(np.uint64), DEEPER)).view(np.int64))
+
+    return members.join(sets.select("node", "registers"), "node").select("node", "component", "band", "registers").mapInPandas(
+        keys, "node long, component long, band long"
+    )
+
+
+def mixed_members(members: DataFrame) -> DataFrame:
+    """The members (``band``, ``node``, ``component``) of buckets that hold several components."""
+    several = members.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("band")
+    return written(members.join(written(several, "mixed-bands"), "band"), "mixed-members")
+
+
 def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """``node`` and its full shingle set, for the documents that have candidates."""
 
@@ -136,6 +167,39 @@ def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node").select("node", full("text").alias("shingles"))
 
 
+def rare_pairs(nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of ``nodes`` (``node``, ``component``) from two components that may be links.
+
+    Sets are ordered by how many of them have a shingle, rarest first. A link's first common shingle
+    leaves at least the needed overlap after it in both sets, so changed copies of one original, whose
+    own changes come first, don't meet on what the original gave them all.
+    """
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [np.frombuffer(s, np.int64) for s in batch["shingles"]]
+            sizes = [len(s) for s in sets]
+            if sets:
+                yield pd.DataFrame({
+                    "node": np.repeat(batch["node"].to_numpy(), sizes), "component": np.repeat(batch["component"].to_numpy(), sizes),
+                    "n": np.repeat(sizes, sizes), "shingle": np.concatenate(sets),
+                })
+
+    shingles = written(nodes.join(full, "node").mapInPandas(each, "node long, component long, n long, shingle long"), "open-shingles")
+    common = written(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes")), "shingle-counts")
+    rest = F.col("n") - F.row_number().over(Window.partitionBy("node").orderBy("nodes", "shingle")) + 1
+    # ``rest`` counts the shingle itself and those after it; below the threshold's share no partner is close enough.
+    first = written(
+        shingles.join(common, "shingle").withColumn("rest", rest).where(F.col("rest") * 100 >= F.col("n") * percent).where("nodes > 1").drop("nodes"),
+        "rare-shingles",
+    )
+    a, b = (first.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "rest")]) for x in "ab")
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    return a.join(b, "shingle").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & enough).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")
+    ).distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are links: first by estimate, then on their full sets."""
 
@@ -193,22 +257,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = confirmed(stars, sets, full, percent)
     found = written(components(links), "components")
 
-    # What is left: members of one bucket in different components. All but the bucket's largest
-    # component are compared with everything, so a large family is never compared with itself.
+    # What is left: members of one bucket in different components.
     placed = written(
         members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "placed-members"
     )
-    parts = placed.groupBy("band", "component").count()
-    mixed_bands = written(
-        parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-        .where("parts > 1").select("band", "main"), "mixed-bands",
-    )
-    open_members = written(placed.join(mixed_bands, "band"), "open-members")
-    minor = open_members.where("component <> main").select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        open_members.join(minor, "band").where("component <> other_component")
-        .select(*pair(F.col("node"), F.col("other"))).distinct().join(stars, ["a", "b"], "left_anti")
-    )
+    apart = mixed_members(written(deeper(mixed_members(placed), sets), "deeper-members")).select("node", "component").distinct()
+    rest = rare_pairs(apart, full, percent)
     more = confirmed(rest, sets, full, percent)
     if not more.isEmpty():
         found = written(components(links.union(more)), "components")
