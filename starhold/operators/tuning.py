@@ -85,7 +85,7 @@ def candidates_frame(studies: DataFrame) -> DataFrame:
         u = F.conv(digits, 16, 10).cast("bigint").cast("double") / float(16 ** 13)
         return F.exp(F.log(F.col(lo)) + u * F.log(F.col(hi) / F.col(lo)))
 
-    trials = studies.select("*", F.explode(F.sequence(F.lit(0), F.col("n_trials") - 1)).alias("trial"))
+    trials = studies.where("n_trials > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("n_trials") - 1)).alias("trial"))
     return trials.select(
         "study_id", F.col("trial").cast("int").alias("trial"),
         draw("C", "c_low", "c_high").alias("C"), draw("gamma", "gamma_low", "gamma_high").alias("gamma"),
@@ -316,6 +316,7 @@ def run_searches(
     searches: list[SearchState],
     n_startup: int = N_STARTUP,
     on_round=None,
+    max_rounds: int | None = None,
     **solver,
 ) -> None:
     """Run several searches on the same folds until each has n_trials finished trials.
@@ -323,7 +324,7 @@ def run_searches(
     The first round scores every search's RUNNING trials (rerun with their own number, C and
     gamma) and missing seeded startup trials; each later round scores one new proposal per
     unfinished search, adapted to its completed trials. All models of a round, across searches,
-    are trained in the same solver passes.
+    are trained in the same solver passes. ``max_rounds`` ends the run early.
     """
     def score(batch: list[tuple[SearchState, Trial]]) -> None:
         evals = cross_validate(setup, [(t.C, t.gamma) for _, t in batch], **solver)
@@ -347,9 +348,11 @@ def run_searches(
             first.append((st, Trial(st.next_no, c, g, resumed=True)))
             st.next_no += 1
             pending += 1
+    rounds = 0
     if first:
         score(first)
-    while True:
+        rounds += 1
+    while max_rounds is None or rounds < max_rounds:
         batch = []
         for st in searches:
             if st.finished() >= st.n_trials:
@@ -364,6 +367,7 @@ def run_searches(
         if not batch:
             break
         score(batch)
+        rounds += 1
 
 
 def run_search(
@@ -377,7 +381,7 @@ def run_search(
 ) -> list[Trial]:
     """One search; returns every trial in number order."""
     st = SearchState(space, n_trials, {t.trial: t for t in (history or [])})
-    run_searches(setup, [st], n_startup, on_round, **solver)
+    run_searches(setup, [st], n_startup, on_round, None, **solver)
     return [st.trials[i] for i in sorted(st.trials)]
 
 

@@ -22,7 +22,7 @@ from starhold.operators.cleaning import (
 from starhold.operators.cleaning import spend_filled as filled_spend
 from starhold.functions import checked_log1p
 from starhold.operators.profiling import exact_medians, collect_modes, unpivot_text
-from starhold.sources.tables import read_manifests
+from starhold.sources.tables import read_manifests, read_table
 from starhold.plans.sql_fragments import (
     AGE_GROUP,
     AGE_MEDIAN,
@@ -77,7 +77,7 @@ def age_group_bins(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """0/1 target of distinct labelled passengers; a null label fails the job."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     return distinct_passengers(labelled).select(S.KEY, label_to_int(S.LABEL, "manifest").alias("label"))
 
 
@@ -129,7 +129,7 @@ def unseen_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_group_transport_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled passengers per age group and the share transported."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     distinct = distinct_passengers(labelled)
     model = CleaningModel(modes={}, age_median=exact_medians(distinct, ["Age"])["Age"][0])
     return (
@@ -142,7 +142,7 @@ def age_group_transport_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transport_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passengers and transported share per value of each imputed categorical column."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     distinct = distinct_passengers(labelled)
     modes = collect_modes(distinct, S.CATEGORICAL)
     imputed = distinct.select(

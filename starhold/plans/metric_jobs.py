@@ -9,12 +9,12 @@ from starhold import schema as S
 from starhold.functions import label_to_int, nan_to_null
 from starhold.operators.cleaning import distinct_passengers
 from starhold.operators.metrics import accuracy_row, confusion_cells, confusion_counts, report_rows
-from starhold.sources.tables import read_manifests, read_table
+from starhold.sources.tables import read_table
 
 
 def standin_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct labelled rows with label and the stand-in prediction: Age above 25 (missing as 0)."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     return distinct_passengers(labelled).select(
         label_to_int(S.LABEL, "manifest").alias("label"),
         (F.coalesce(nan_to_null("Age"), F.lit(0.0)) > 25).cast("int").alias("prediction"),
@@ -40,7 +40,7 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stored predictions with the true label (null for a passenger not in the manifest)."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     truth = distinct_passengers(labelled).select(S.KEY, F.col(S.LABEL).cast("int").alias("label"))
     preds = read_table(spark, base_dir, "run_predictions").dropDuplicates(["run_id", S.KEY])
     return preds.join(truth, S.KEY, "left").select(
@@ -171,7 +171,7 @@ def run_decision_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     out. One aggregate grouped by run and bin.
     """
     rows = read_table(spark, base_dir, "run_predictions").dropDuplicates(["run_id", S.KEY])
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     truth = distinct_passengers(labelled).select(S.KEY, F.col(S.LABEL).cast("int").alias("label"))
     scored = rows.where(F.col("decision").isNotNull()).join(truth, S.KEY, "inner")
     binned = scored.select(

@@ -7,6 +7,7 @@ rows by default; every evaluation states the landmark count it used.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import time
 from dataclasses import dataclass
 
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from starhold import schema as S
 from starhold import storage
 from starhold.functions import hash_uniform
-from starhold.operators.cleaning import CleaningModel, combined_sources, fit_cleaning
+from starhold.operators.cleaning import CleaningModel, distinct_passengers, fit_cleaning
 from starhold.operators.encoding import EncoderModel, fit_encoder
 from starhold.operators.kernel import gamma_scale
 from starhold.operators.metrics import confusion_cells, confusion_counts, report_rows
 from starhold.operators.splitting import smallest_by_hash, stratified_kfold, stratified_split
 from starhold.operators.svm import KernelSVMModel, model_frame, score_rows
+from starhold.operators.submission import read_submission
 from starhold.operators.tuning import (
     FoldSetup,
     SearchState,
@@ -37,7 +39,7 @@ from starhold.operators.tuning import (
     run_searches,
 )
 from starhold.sources.csv_io import csv_sink
-from starhold.sources.tables import read_manifests, read_table
+from starhold.sources.tables import read_table
 from starhold.storage import cut_lineage, solver_layout
 
 TRIAL_SCHEMA = "trial int, C double, gamma double, fold_accuracy array<double>, mean_accuracy double"
@@ -55,17 +57,18 @@ class Prepared:
     cleaning: CleaningModel
 
 
-def prepare(spark: SparkSession, base_dir: str) -> Prepared:
-    labelled, unlabelled = read_manifests(spark, base_dir)
+def prepare(spark: SparkSession, base_dir: str, unlabelled: bool = False) -> Prepared:
+    """Cleaned labelled rows with their split; ``unlabelled`` adds the rows to score."""
+    labelled = read_table(spark, base_dir, "manifest")
     cleaning = fit_cleaning(labelled)
-    table = cleaning.transform(combined_sources(labelled, unlabelled))
-    lab = table.where(F.col("source") == S.LABELLED).withColumn("label", F.col(S.LABEL)).drop(S.LABEL)
-    lab = stratified_split(lab, "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
-    unl = (
-        table.where(F.col("source") == S.UNLABELLED).drop(S.LABEL)
-        .withColumn("label", F.lit(None).cast("int")).withColumn("split", F.lit("unlabelled"))
-    )
-    return Prepared(cut_lineage(lab.unionByName(unl)), cleaning)
+    distinct = distinct_passengers(labelled).withColumn("source", F.lit(S.LABELLED))
+    rows = stratified_split(cleaning.transform(distinct).withColumnRenamed(S.LABEL, "label"), "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
+    if unlabelled:
+        blind = distinct_passengers(read_table(spark, base_dir, "manifest_blind")).withColumn("source", F.lit(S.UNLABELLED))
+        rows = rows.unionByName(
+            cleaning.transform(blind).withColumn("label", F.lit(None).cast("int")).withColumn("split", F.lit("unlabelled"))
+        )
+    return Prepared(cut_lineage(rows), cleaning)
 
 
 def landmarks_of(df: DataFrame, m: int = S.N_LANDMARKS, features: str = "features") -> tuple[np.ndarray, list[str]]:
@@ -196,28 +199,28 @@ def trials_frame(spark: SparkSession, trials: list[Trial]) -> DataFrame:
     )
 
 
-def hyperparameter_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """20 adaptive trials, C in [0.1, 100] and gamma in [0.001, 1], seed 42, 5-fold CV each."""
-    return trials_frame(spark, search(spark, base_dir, S.GLOBAL_SPACE))
+    return trials_frame(spark, search(spark, base_dir, S.GLOBAL_SPACE, n_trials))
 
 
-def local_refinement_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def local_refinement_search(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """A second, independent 20-trial search: C in [20, 200], gamma in [0.005, 0.08], seed 2026."""
-    return trials_frame(spark, search(spark, base_dir, S.LOCAL_SPACE))
+    return trials_frame(spark, search(spark, base_dir, S.LOCAL_SPACE, n_trials))
 
 
-def tuned_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+def tuned_holdout_evaluation(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """Validation accuracy of the first search's best (C, gamma), beside its CV score."""
     prep = prepare(spark, base_dir)
-    best = best_of(search(spark, base_dir, S.GLOBAL_SPACE, prep=prep))
+    best = best_of(search(spark, base_dir, S.GLOBAL_SPACE, n_trials, prep))
     return holdout(spark, prep, "Tuned SVM", best.C, best.gamma, best.mean_accuracy)
 
 
-def model_comparison_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_comparison_summary(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """Baseline and tuned models side by side; the summary selects nothing."""
     prep = prepare(spark, base_dir)
     base = holdout(spark, prep, "Baseline SVM", 1.0, "scale", None)
-    best = best_of(search(spark, base_dir, S.GLOBAL_SPACE, prep=prep))
+    best = best_of(search(spark, base_dir, S.GLOBAL_SPACE, n_trials, prep))
     tuned = holdout(spark, prep, "Tuned SVM", best.C, best.gamma, best.mean_accuracy)
     summary = base.unionByName(tuned)
     summary.write.parquet(f"{storage.run_folder(spark, 'model_summary')}/summary")
@@ -228,45 +231,52 @@ def _labelled(prep: Prepared) -> DataFrame:
     return prep.rows.where(F.col("split").isin("train", "validation"))
 
 
-def final_model(spark: SparkSession, base_dir: str, prep: Prepared | None = None) -> tuple[Prepared, Fitted]:
-    prep = prep or prepare(spark, base_dir)
-    best = best_of(search(spark, base_dir, S.GLOBAL_SPACE, prep=prep))
+def final_model(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> tuple[Prepared, Fitted]:
+    prep = prepare(spark, base_dir, unlabelled=True)
+    best = best_of(search(spark, base_dir, S.GLOBAL_SPACE, n_trials, prep))
     return prep, fit_on(_labelled(prep), best.C, best.gamma)
 
 
-def final_fit_and_submission(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Refit on every distinct labelled passenger, predict the unlabelled ones, write the CSV."""
-    prep, fitted = final_model(spark, base_dir)
-    return submission(spark, prep, fitted)
+def final_fit_and_submission(
+    spark: SparkSession, base_dir: str, path: str | None = None, n_trials: int = S.N_TRIALS
+) -> DataFrame:
+    """Refit on every distinct labelled passenger, predict the unlabelled ones, write the CSV to ``path``."""
+    prep, fitted = final_model(spark, base_dir, n_trials)
+    return submission(spark, prep, fitted, path)
 
 
-def submission(spark: SparkSession, prep: Prepared, fitted: Fitted) -> DataFrame:
+def submission(spark: SparkSession, prep: Prepared, fitted: Fitted, path: str | None = None) -> DataFrame:
+    """Predictions for the unlabelled rows, written as CSV to ``path`` (a run folder by default) and read back."""
     blind = prep.rows.where(F.col("split") == "unlabelled")
     preds = scored(blind, fitted, [S.KEY]).select(S.KEY, (F.col("decision") > 0).alias(S.LABEL))
-    folder = storage.run_folder(spark, "submission")
-    csv_sink(preds, f"{folder}/submission.csv", single_file=True)
-    return spark.read.option("header", True).schema("PassengerId string, Transported string").csv(
-        f"{folder}/submission.csv"
-    ).select(S.KEY, (F.col(S.LABEL) == "True").alias(S.LABEL))
+    path = path or f"{storage.run_folder(spark, 'submission')}/submission.csv"
+    csv_sink(preds, path)
+    return read_submission(spark, path).select(S.KEY, (F.col(S.LABEL) == "True").alias(S.LABEL))
 
 
-def end_to_end_training_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def end_to_end_training_run(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """The whole workflow: clean, split, baseline, search, tuned, summary, submission, second search."""
-    prep = prepare(spark, base_dir)
+    prep = prepare(spark, base_dir, unlabelled=True)
     folder = storage.run_folder(spark, "training_run")
     prep.rows.write.parquet(f"{folder}/cleaned")
     setup = fold_setup(prep)
     base = holdout(spark, prep, "Baseline SVM", 1.0, "scale", None)
-    trials = search(spark, base_dir, S.GLOBAL_SPACE, prep=prep, setup=setup)
+    trials = search(spark, base_dir, S.GLOBAL_SPACE, n_trials, prep, setup)
     best = best_of(trials)
     tuned = holdout(spark, prep, "Tuned SVM", best.C, best.gamma, best.mean_accuracy)
     base.unionByName(tuned).write.parquet(f"{folder}/model_summary")
     fitted = fit_on(_labelled(prep), best.C, best.gamma)
     result = submission(spark, prep, fitted)
-    search(spark, base_dir, S.LOCAL_SPACE, prep=prep, setup=setup)
+    search(spark, base_dir, S.LOCAL_SPACE, n_trials, prep, setup)
     return result
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table lies at ``path``, in whatever store it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def save_model(spark: SparkSession, prep: Prepared, fitted: Fitted, path: str) -> None:
     """Cleaning statistics, encoder and classifier together, as one small JSON table."""
     spark.createDataFrame(
@@ -288,12 +298,12 @@ def score_with_saved(spark: SparkSession, path: str, manifest: DataFrame) -> Dat
     return score_rows(feats, model, "features", [S.KEY]).select(S.KEY, "decision", (F.col("decision") > 0).alias(S.LABEL))
 
 
-def batch_score_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def batch_score_saved_model(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """Fit the final model, save it, load it back and score the unlabelled manifest."""
-    prep, fitted = final_model(spark, base_dir)
+    prep, fitted = final_model(spark, base_dir, n_trials)
     folder = storage.run_folder(spark, "saved_model")
     save_model(spark, prep, fitted, f"{folder}/model")
-    _, blind = read_manifests(spark, base_dir)
+    blind = read_table(spark, base_dir, "manifest_blind")
     out = score_with_saved(spark, f"{folder}/model", blind)
     return storage.write_table(out, f"{folder}/scored")
 
@@ -305,16 +315,35 @@ LOG_SCHEMA = (
 )
 
 
-def resume_interrupted_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Finish stopped searches from their logs; new trial rows are appended to a trial log.
+def trial_log_path(spark: SparkSession, base_dir: str) -> str:
+    """The log that resumed trials of a table folder go to: the same one for every run."""
+    return f"{storage.shared_root(spark)}/resumed_trials-{hashlib.md5(base_dir.rstrip('/').encode()).hexdigest()[:12]}/trial_log"
+
+
+def resume_interrupted_search(
+    spark: SparkSession, base_dir: str, log_path: str | None = None, max_rounds: int | None = None
+) -> DataFrame:
+    """Finish stopped searches from their logs; new trial rows are appended to the log at ``log_path``.
+
+    Trials that an earlier, stopped run appended there count as finished, so none is fitted twice, and
+    are still reported as resumed. ``max_rounds`` ends the run after so many rounds of trials.
 
     A search is unfinished while fewer than n_trials of its trials are COMPLETE or FAIL. Its
     RUNNING trials are rerun as they were; new trials continue the numbering. Searches with the
     same fold count share one fold setup and are resumed together, round by round.
     """
     studies = read_table(spark, base_dir, "search_studies")
+    log_path = log_path or trial_log_path(spark, base_dir)
     trials = read_table(spark, base_dir, "search_trials").dropDuplicates(["study_id", "trial"])
-    done = trials.groupBy("study_id").agg(F.count_if(F.col("state").isin("COMPLETE", "FAIL")).alias("done"))
+    earlier = spark.read.schema(LOG_SCHEMA).option("mergeSchema", "false").parquet(log_path) if _exists(spark, log_path) else None
+    if earlier is not None:
+        earlier = earlier.dropDuplicates(["study_id", "trial"])
+        trials = trials.join(earlier, ["study_id", "trial"], "left_anti").withColumn("resumed", F.lit(False)).unionByName(
+            earlier.withColumn("resumed", F.lit(True)), allowMissingColumns=True
+        )
+    else:
+        trials = trials.withColumn("resumed", F.lit(False))
+    done = trials.where(~F.col("resumed")).groupBy("study_id").agg(F.count_if(F.col("state").isin("COMPLETE", "FAIL")).alias("done"))
     open_studies = (
         studies.join(done, "study_id", "left")
         .where(F.coalesce(F.col("done"), F.lit(0)) < F.col("n_trials"))
@@ -327,12 +356,11 @@ def resume_interrupted_search(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in trials.where(F.col("study_id").isin(ids)).collect():
         logged[r["study_id"]].append(r)
     prep = prepare(spark, base_dir)
-    log_path = f"{storage.run_folder(spark, 'resumed_trials')}/trial_log"
     states: dict[int, SearchState] = {}
     by_folds: dict[int, list[int]] = {}
     for r in open_studies:
         history = {
-            t["trial"]: Trial(t["trial"], t["C"], t["gamma"], t["fold_accuracy"], t["mean_accuracy"], t["state"])
+            t["trial"]: Trial(t["trial"], t["C"], t["gamma"], t["fold_accuracy"], t["mean_accuracy"], t["state"], t["resumed"])
             for t in logged[r["study_id"]]
         }
         states[r["study_id"]] = SearchState(
@@ -351,7 +379,7 @@ def resume_interrupted_search(spark: SparkSession, base_dir: str) -> DataFrame:
         spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(log_path)
 
     for k, members in sorted(by_folds.items()):
-        run_searches(fold_setup(prep, k), [states[s] for s in members], on_round=append)
+        run_searches(fold_setup(prep, k), [states[s] for s in members], on_round=append, max_rounds=max_rounds)
     out = [
         (sid, t.trial, float(t.C), float(t.gamma), None if t.mean_accuracy is None else float(t.mean_accuracy),
          t.state, bool(t.resumed))

@@ -11,7 +11,7 @@ from starhold.operators.cleaning import distinct_passengers
 from starhold.operators.profiling import column_modes, exact_medians, null_counts as column_null_counts
 from starhold.plans.cleaning_jobs import cleaned
 from starhold.plans.sql_fragments import DISTINCT_MANIFESTS, MODES
-from starhold.sources.tables import read_manifests
+from starhold.sources.tables import read_manifests, read_table
 
 _TABLES = ("manifest", "manifest_blind")
 
@@ -46,7 +46,7 @@ def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and share of each Transported value among distinct labelled passengers."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     counts = distinct_passengers(labelled).groupBy(S.LABEL).agg(F.count(F.lit(1)).alias("passengers"))
     return counts.select(
         S.LABEL, "passengers", (F.col("passengers") / F.sum("passengers").over(Window.partitionBy())).alias("share")
@@ -55,7 +55,7 @@ def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def column_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mode of each categorical column over distinct labelled rows; an all-null column fails."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     modes = column_modes(distinct_passengers(labelled), S.CATEGORICAL).cache()
     found = {r["column_name"] for r in modes.select("column_name").collect()}
     missing = [c for c in S.CATEGORICAL if c not in found]
@@ -66,7 +66,7 @@ def column_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def column_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and value count of Age and each spend column over distinct labelled rows."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     columns = ["Age"] + S.SPEND
     medians = exact_medians(distinct_passengers(labelled), columns)
     return spark.createDataFrame(
@@ -76,13 +76,13 @@ def column_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def head_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """First five distinct labelled rows by PassengerId, every stored column unchanged."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     return distinct_passengers(labelled).orderBy(S.KEY).limit(5)
 
 
 def approx_age_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median Age (rank error at most n / 10000) and the exact count of ages."""
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     ages = distinct_passengers(labelled).select(F.col("Age")).where(F.col("Age").isNotNull() & ~F.isnan("Age"))
     return ages.agg(
         F.percentile_approx("Age", 0.5, 10000).alias("median_age"), F.count(F.lit(1)).alias("n")

@@ -63,7 +63,7 @@ def validate_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_run_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per stored run and rule (zero counts included), with a quarantine table."""
     preds = read_table(spark, base_dir, "run_predictions").dropDuplicates()
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     known = labelled.select(S.KEY).dropDuplicates([S.KEY]).withColumn("_known", F.lit(True))
     rows = preds.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("run_id", S.KEY)))
     rows = rows.join(known, S.KEY, "left")

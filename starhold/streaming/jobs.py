@@ -23,7 +23,7 @@ from starhold.functions import is_missing
 from starhold.operators.cleaning import distinct_passengers, fit_cleaning
 from starhold.plans.encoding_jobs import assembled, standin_decision, standin_landmarks
 from starhold.plans.trial_jobs import progress_from, trial_aggregates
-from starhold.sources.tables import read_manifests, read_table
+from starhold.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def stream_daily_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_accuracy_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     truth = distinct_passengers(labelled).select(S.KEY, F.col(S.LABEL).cast("int").alias("label"))
     preds = stream_table(spark, base_dir, "run_predictions").dropDuplicates(["run_id", S.KEY])
     joined = preds.join(truth, S.KEY, "left").select("run_id", F.col("predicted").cast("int").alias("p"), "label")
@@ -169,7 +169,7 @@ def stream_study_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_arrivals_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
-    labelled, _ = read_manifests(spark, base_dir)
+    labelled = read_table(spark, base_dir, "manifest")
     cleaning = fit_cleaning(labelled)
     feats, encoder = assembled(spark, base_dir)
     decision = standin_decision(standin_landmarks(feats))

@@ -46,6 +46,15 @@ def test_export_lines_parse_by_header_name(spark):
     assert reasons == {(1, 3): "field_count", (1, 5): "type"}
 
 
+def test_quoted_na_double_line_ends_and_missing_headers(spark):
+    # Made-up lines for the test.
+    rows = [(1, 1, "PassengerId,Name,Age"), (1, 2, 'a,"NA",NA'), (1, 3, "b,NA,12\r"), (1, 4, "c,Al,12\r\r"), (1, 5, 'd,"",1'),
+            (7, 2, "x,y,z"), (7, 3, "")]
+    t = typed(_lines(spark, rows)).cache()
+    assert {(r["PassengerId"], r["Name"], r["Age"]) for r in parsed_rows(t).collect()} == {("a", "NA", None), ("b", None, 12.0), ("d", "", 1.0)}
+    assert {(r["export_id"], r["line_no"], r["reason"]) for r in bad_lines(t).collect()} == {(1, 4, "type"), (7, 2, "field_count")}
+
+
 def test_submission_check_flags_problems(spark):
     expected = spark.createDataFrame([("a",), ("b",), ("c",)], "PassengerId string")
     good = spark.createDataFrame([("a", "True"), ("b", "False"), ("c", "True")], "PassengerId string, Transported string")

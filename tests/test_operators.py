@@ -26,10 +26,18 @@ def test_csv_tokens_quotes_and_booleans(spark, tmp_path):
     assert rows[0]["PassengerId"] == "0001_01" and rows[0]["Name"] is None and rows[0]["Age"] is None
     assert rows[1]["Name"] == 'a "q" b' and rows[1]["Age"] == 3.0
     out = tmp_path / "out"
-    csv_sink(spark.createDataFrame([("x", True), ("y", False)], "id string, flag boolean"), str(out), single_file=True)
+    rows = [(" x ", True), ("y", False), ('a,"b"', None), ("\\", True), ("é", False)] * 3
+    csv_sink(spark.createDataFrame(rows, "id string, flag boolean").repartition(4), str(out))
     text = "".join(p.read_text() for p in sorted(out.glob("part-*")))
-    assert text.splitlines()[0] == "id,flag"
-    assert sorted(text.splitlines()[1:]) == ["x,True", "y,False"]
+    assert text.splitlines()[0] == "id,flag" and text.count("id,flag") == 1
+    assert sorted(text.splitlines()[1:])[:3] == [" x ,True"] * 3
+    assert sorted(csv_scan(spark, str(out)).collect()) == sorted(rows)
+
+
+def test_csv_types_come_from_values_that_are_present(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text("a,b,c,d,e\n1,NA,True,x,\nNA,2.5,NA,3,\n")  # made up for the test
+    assert dict(csv_scan(spark, str(path)).dtypes) == {"a": "bigint", "b": "double", "c": "boolean", "d": "string", "e": "boolean"}
 
 
 def test_nan_counts_as_missing_and_fills_zero(spark):
