@@ -180,6 +180,12 @@ def cross_val_score(spark: SparkSession, base_dir: str, C: float = 1.0, gamma: f
 def search(spark: SparkSession, base_dir: str, space: tuple, n_trials: int = S.N_TRIALS, prep: Prepared | None = None,
            setup: FoldSetup | None = None) -> list[Trial]:
     """Trials of one search over the training split's folds, all fitted anew; they are written as a table."""
+    return timed_search(spark, base_dir, space, n_trials, prep, setup)[0]
+
+
+def timed_search(spark: SparkSession, base_dir: str, space: tuple, n_trials: int = S.N_TRIALS, prep: Prepared | None = None,
+                 setup: FoldSetup | None = None) -> tuple[list[Trial], float]:
+    """As ``search``, with the seconds from the first trial's start to the last one's end."""
     setup = setup or fold_setup(prep or prepare(spark, base_dir))
     start = time.perf_counter()
     trials = run_search(setup, Space.of(space), n_trials)
@@ -189,7 +195,7 @@ def search(spark: SparkSession, base_dir: str, space: tuple, n_trials: int = S.N
     best = best_of(trials)
     spark.createDataFrame([(best.trial, best.C, best.gamma, best.mean_accuracy, seconds)],
                           "trial int, C double, gamma double, mean_accuracy double, tuning_seconds double").write.parquet(f"{folder}/best")
-    return trials
+    return trials, seconds
 
 
 def trials_frame(spark: SparkSession, trials: list[Trial]) -> DataFrame:
@@ -209,6 +215,27 @@ def local_refinement_search(spark: SparkSession, base_dir: str, n_trials: int =
     return trials_frame(spark, search(spark, base_dir, S.LOCAL_SPACE, n_trials))
 
 
+def tuning_report(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
+    """Best trial and wall time of the global and of the narrower search, both run anew."""
+    prep = prepare(spark, base_dir)
+    setup, rows = fold_setup(prep), []
+    for name, space in (("global", S.GLOBAL_SPACE), ("local", S.LOCAL_SPACE)):
+        trials, seconds = timed_search(spark, base_dir, space, n_trials, prep, setup)
+        best = best_of(trials)
+        rows.append((name, len(trials), best.trial, float(best.C), float(best.gamma), float(best.mean_accuracy), seconds))
+    return spark.createDataFrame(rows, "search string, trials int, best_trial int, C double, gamma double, best_accuracy double, tuning_seconds double")
+
+
+def landmark_sensitivity(spark: SparkSession, base_dir: str, counts: tuple[int, ...] = (64, 128, 256, 512)) -> DataFrame:
+    """Validation accuracy of the baseline classifier with different numbers of landmarks."""
+    prep, rows = prepare(spark, base_dir), []
+    for m in counts:
+        fitted = fit_on(_train(prep), 1.0, "scale", m)
+        n, right = scored(_validation(prep), fitted, ["label"]).agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first()
+        rows.append((m, len(fitted.model.landmarks), n, right, right / n if n else None))
+    return spark.createDataFrame(rows, "landmarks int, landmarks_used int, validation_rows bigint, correct bigint, validation_accuracy double")
+
+
 def tuned_holdout_evaluation(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
     """Validation accuracy of the first search's best (C, gamma), beside its CV score."""
     prep = prepare(spark, base_dir)

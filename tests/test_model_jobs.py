@@ -72,6 +72,13 @@ def test_submission_covers_the_unlabelled_rows_and_saved_models_agree(spark, bas
     assert {r[S.KEY]: r[S.LABEL] for r in model_jobs.end_to_end_training_run(spark, base, n_trials=1).collect()} == got
 
 
+def test_reports_on_searches_and_landmarks(spark, labelled_only, majority):
+    report = {r["search"]: r for r in model_jobs.tuning_report(spark, labelled_only, n_trials=1).collect()}
+    assert set(report) == {"global", "local"} and all(r["trials"] == 1 and r["tuning_seconds"] > 0 for r in report.values())
+    rows = model_jobs.landmark_sensitivity(spark, labelled_only, (8, 64)).collect()
+    assert [r["landmarks_used"] for r in rows] == [8, 64] and rows[1]["validation_accuracy"] > majority
+
+
 def test_stopped_resumption_fits_no_trial_twice(spark, labelled_only, tmp_path):
     log = str(tmp_path / "log")
     model_jobs.resume_interrupted_search(spark, labelled_only, log, max_rounds=1)
