@@ -2,48 +2,61 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhold import schema as S
+from starhold.operators.cleaning import CleaningModel, distinct_passengers, fit_cleaning
 from starhold.operators.encoding import EncoderModel, fit_encoder, layout_frame
 from starhold.operators.encoding import scaler_statistics as scaler_stats
 from starhold.operators.kernel import gamma_scale as gamma_scale_of
 from starhold.operators.kernel import rbf_similarities
 from starhold.operators.splitting import smallest_by_hash
 from starhold.operators.splitting import stratified_split as assign_split
-from starhold.plans.cleaning_jobs import cleaned
-from starhold.storage import cut_lineage
 from starhold.plans.sql_fragments import AGE_MEDIAN, CLEANED, DISTINCT_MANIFESTS, MODES, SPLIT
+from starhold.sources.tables import read_table
+from starhold.storage import cut_lineage
 
 # Gamma and landmark count of the fixed stand-in kernel model used to check the scoring path.
 STANDIN_GAMMA = 0.1
 STANDIN_LANDMARKS = 8
 
 
-def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned rows of both manifests with ``split`` ('train', 'validation' or 'unlabelled')
-    and ``label`` (0/1, null for unlabelled rows)."""
-    table, _ = cleaned(spark, base_dir)
-    labelled = table.where(F.col("source") == S.LABELLED).withColumn("label", F.col(S.LABEL))
-    labelled = assign_split(labelled, "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
-    unlabelled = (
-        table.where(F.col("source") == S.UNLABELLED)
-        .withColumn("label", F.lit(None).cast("int"))
-        .withColumn("split", F.lit("unlabelled"))
-    )
-    return labelled.unionByName(unlabelled).drop(S.LABEL)
+@dataclass
+class Prepared:
+    """Cleaned rows with ``source``, ``split`` and ``label``, and the cleaning statistics."""
+
+    rows: DataFrame
+    cleaning: CleaningModel
 
 
-def fitted(spark: SparkSession, base_dir: str) -> tuple[DataFrame, EncoderModel]:
-    """All split rows (checkpointed once, then reused) and the encoder fitted on the training split."""
-    rows = cut_lineage(split_rows(spark, base_dir))
+def prepare(spark: SparkSession, base_dir: str, unlabelled: bool = False) -> Prepared:
+    """Cleaned labelled rows with their split; ``unlabelled`` adds the rows to score."""
+    labelled = read_table(spark, base_dir, "manifest")
+    cleaning = fit_cleaning(labelled)
+    distinct = distinct_passengers(labelled).withColumn("source", F.lit(S.LABELLED))
+    # Stored before the split, which reads its rows several times.
+    rows = cut_lineage(cleaning.transform(distinct).withColumnRenamed(S.LABEL, "label"))
+    rows = assign_split(rows, "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
+    if unlabelled:
+        blind = distinct_passengers(read_table(spark, base_dir, "manifest_blind")).withColumn("source", F.lit(S.UNLABELLED))
+        rows = rows.unionByName(
+            cleaning.transform(blind).withColumn("label", F.lit(None).cast("int")).withColumn("split", F.lit("unlabelled"))
+        )
+    return Prepared(cut_lineage(rows), cleaning)
+
+
+def fitted(spark: SparkSession, base_dir: str, unlabelled: bool = True) -> tuple[DataFrame, EncoderModel]:
+    """Cleaned rows with their split (stored once, then reused) and the encoder fitted on the training split."""
+    rows = prepare(spark, base_dir, unlabelled).rows
     return rows, fit_encoder(rows.where(F.col("split") == "train"))
 
 
 def scaler_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, population stddev and divisor of the six numeric features on the training split."""
-    rows = split_rows(spark, base_dir)
+    rows = prepare(spark, base_dir).rows
     return scaler_stats(rows.where(F.col("split") == "train"))
 
 
@@ -55,7 +68,7 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position, source column and category of every slot of the encoded vector."""
-    _, enc = fitted(spark, base_dir)
+    _, enc = fitted(spark, base_dir, unlabelled=False)
     return layout_frame(spark, enc)
 
 
@@ -65,8 +78,8 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(S.KEY, "source", enc.onehot())
 
 
-def assembled(spark: SparkSession, base_dir: str) -> tuple[DataFrame, EncoderModel]:
-    rows, enc = fitted(spark, base_dir)
+def assembled(spark: SparkSession, base_dir: str, unlabelled: bool = True) -> tuple[DataFrame, EncoderModel]:
+    rows, enc = fitted(spark, base_dir, unlabelled)
     return rows.select(S.KEY, "split", "label", enc.features()), enc
 
 
@@ -77,7 +90,7 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gamma_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """'scale' gamma of the encoded training matrix."""
-    feats, _ = assembled(spark, base_dir)
+    feats, _ = assembled(spark, base_dir, unlabelled=False)
     return gamma_scale_of(feats.where(F.col("split") == "train"))
 
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from starhold import schema as S
 from starhold import storage
 from starhold.functions import hash_uniform
-from starhold.operators.cleaning import CleaningModel, distinct_passengers, fit_cleaning
+from starhold.operators.cleaning import CleaningModel
 from starhold.operators.encoding import EncoderModel, fit_encoder
 from starhold.operators.kernel import gamma_scale
 from starhold.operators.metrics import confusion_cells, confusion_counts, report_rows
-from starhold.operators.splitting import smallest_by_hash, stratified_kfold, stratified_split
+from starhold.operators.splitting import smallest_by_hash, stratified_kfold
 from starhold.operators.svm import KernelSVMModel, model_frame, score_rows
 from starhold.operators.submission import read_submission
 from starhold.operators.tuning import (
@@ -38,6 +38,7 @@ from starhold.operators.tuning import (
     run_search,
     run_searches,
 )
+from starhold.plans.encoding_jobs import Prepared, prepare
 from starhold.sources.csv_io import csv_sink
 from starhold.sources.tables import read_table
 from starhold.storage import cut_lineage, solver_layout
@@ -49,28 +50,6 @@ SUMMARY_SCHEMA = (
 )
 
 
-@dataclass
-class Prepared:
-    """Cleaned rows of both manifests with split and label, and the cleaning statistics."""
-
-    rows: DataFrame
-    cleaning: CleaningModel
-
-
-def prepare(spark: SparkSession, base_dir: str, unlabelled: bool = False) -> Prepared:
-    """Cleaned labelled rows with their split; ``unlabelled`` adds the rows to score."""
-    labelled = read_table(spark, base_dir, "manifest")
-    cleaning = fit_cleaning(labelled)
-    distinct = distinct_passengers(labelled).withColumn("source", F.lit(S.LABELLED))
-    rows = stratified_split(cleaning.transform(distinct).withColumnRenamed(S.LABEL, "label"), "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
-    if unlabelled:
-        blind = distinct_passengers(read_table(spark, base_dir, "manifest_blind")).withColumn("source", F.lit(S.UNLABELLED))
-        rows = rows.unionByName(
-            cleaning.transform(blind).withColumn("label", F.lit(None).cast("int")).withColumn("split", F.lit("unlabelled"))
-        )
-    return Prepared(cut_lineage(rows), cleaning)
-
-
 def landmarks_of(df: DataFrame, m: int = S.N_LANDMARKS, features: str = "features") -> tuple[np.ndarray, list[str]]:
     rows = sorted(smallest_by_hash(df, "landmark", S.SPLIT_SEED, m).select("rank", S.KEY, features).collect(),
                   key=lambda r: r["rank"])

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhold import schema as S
+from starhold.functions import label_to_int
+from starhold.operators.cleaning import distinct_passengers
 from starhold.operators.splitting import smallest_by_hash, stratified_kfold as assign_folds
 from starhold.operators.splitting import stratified_split as assign_split
-from starhold.plans.cleaning_jobs import cleaned
 from starhold.plans.sql_fragments import DISTINCT_MANIFESTS, FOLDS, SPLIT
+from starhold.sources.tables import read_table
+from starhold.storage import cut_lineage
 
 
 def labelled_with_split(spark: SparkSession, base_dir: str, seed: int = S.SPLIT_SEED) -> DataFrame:
-    """Cleaned labelled rows with ``label`` (0/1) and ``split`` ('train' or 'validation')."""
-    table, _ = cleaned(spark, base_dir)
-    labelled = table.where(F.col("source") == S.LABELLED).withColumn("label", F.col(S.LABEL)).drop(S.LABEL)
-    return assign_split(labelled, "label", S.KEY, S.VALIDATION_FRACTION, seed)
+    """Distinct labelled passengers with ``label`` (0/1) and ``split`` ('train' or 'validation').
+
+    Only ids and labels are read, and stored once, because the split reads them several times.
+    """
+    labelled = read_table(spark, base_dir, "manifest").select(S.KEY, S.LABEL)
+    rows = cut_lineage(distinct_passengers(labelled).select(S.KEY, label_to_int(S.LABEL, "manifest").alias("label")))
+    return assign_split(rows, "label", S.KEY, S.VALIDATION_FRACTION, seed)
 
 
 def training_folds(spark: SparkSession, base_dir: str, k: int = S.N_FOLDS, seed: int = S.SPLIT_SEED) -> DataFrame:
     """Training-split rows with their cross-validation ``fold``."""
-    train = labelled_with_split(spark, base_dir, seed).where(F.col("split") == "train")
+    train = cut_lineage(labelled_with_split(spark, base_dir, seed).where(F.col("split") == "train"))
     return assign_folds(train, "label", S.KEY, k, seed)
 
 

@@ -171,7 +171,7 @@ def stream_study_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_arrivals_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
     labelled = read_table(spark, base_dir, "manifest")
     cleaning = fit_cleaning(labelled)
-    feats, encoder = assembled(spark, base_dir)
+    feats, encoder = assembled(spark, base_dir, unlabelled=False)
     decision = standin_decision(standin_landmarks(feats))
     arrivals = stream_table(spark, base_dir, "manifest_blind").dropDuplicates([S.KEY])
     cleaned = cleaning.transform(arrivals, keep=[S.KEY])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhold import schema as S
-from starhold.plans import encoding_jobs, model_jobs, profiling_jobs
+from starhold.plans import cleaning_jobs, encoding_jobs, metric_jobs, model_jobs, profiling_jobs, split_jobs
 
 
 @pytest.fixture(scope="module")
@@ -90,5 +90,10 @@ def test_stopped_resumption_fits_no_trial_twice(spark, labelled_only, tmp_path):
 
 
 def test_labelled_jobs_need_no_unlabelled_table(spark, labelled_only):
-    assert profiling_jobs.column_median(spark, labelled_only).count() == 6
-    assert encoding_jobs.feature_layout(spark, labelled_only).count() > 6
+    jobs = [
+        profiling_jobs.column_median, profiling_jobs.head_preview, encoding_jobs.feature_layout, encoding_jobs.gamma_scale,
+        encoding_jobs.scaler_statistics, split_jobs.stratified_kfold, split_jobs.landmark_selection, cleaning_jobs.label_encoding,
+        cleaning_jobs.age_group_transport_rate, metric_jobs.classification_report, model_jobs.svm_fit,
+    ]
+    for job in jobs:
+        assert job(spark, labelled_only).count() > 0
