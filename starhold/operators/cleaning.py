@@ -40,20 +40,6 @@ def spend_filled(c: str) -> Column:
     return F.coalesce(nan_to_null(F.col(c)), F.lit(0.0))
 
 
-def fill_constant(df: DataFrame, columns: list[str], value: float = 0.0) -> DataFrame:
-    """Replace null and NaN with a constant in the given double columns."""
-    return df.select(
-        *[F.coalesce(nan_to_null(F.col(c)), F.lit(value)).alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
-
-
-def log1p_spend(df: DataFrame, columns: list[str] = S.SPEND) -> DataFrame:
-    """Zero-fill, then ln(1 + x) of each spend column; a value at or below -1 fails the job."""
-    return df.select(
-        *[checked_log1p(spend_filled(c), c).alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
-
-
 @dataclass(frozen=True)
 class CleaningModel:
     """Fitted cleaning statistics: modes of the categorical columns and the median age."""
@@ -113,15 +99,5 @@ def fit_cleaning(labelled: DataFrame) -> CleaningModel:
     return CleaningModel(modes=modes, age_median=medians["Age"][0])
 
 
-def clean_both(labelled: DataFrame, unlabelled: DataFrame, model: CleaningModel | None = None) -> tuple[DataFrame, CleaningModel]:
-    """Cleaned rows of both manifests (one per distinct PassengerId) and the fitted statistics."""
-    model = model or fit_cleaning(labelled)
-    return model.transform(combined_sources(labelled, unlabelled)), model
-
-
 def save_cleaning(spark: SparkSession, model: CleaningModel, path: str) -> None:
     spark.createDataFrame([(model.to_json(),)], "cleaning string").write.mode("errorifexists").json(path)
-
-
-def load_cleaning(spark: SparkSession, path: str) -> CleaningModel:
-    return CleaningModel.from_json(spark.read.json(path).first()["cleaning"])

@@ -7,17 +7,18 @@ unpivoting them into (column_name, value) pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhold.functions import bool_text, is_missing
+from starhold.storage import run_folder, write_table
 
-# Rank accuracy of the approximate bracket used by exact_medians.
-_BRACKET_ACCURACY = 10000
-# Largest in-bracket histogram brought to the driver before the bracket is narrowed again.
-_BRACKET_LIMIT = 200_000
+#: Values of one key are summed up in steps of this width first, so that no task walks through all of them.
+STEP = 1 / 64
 
 
 def _is_double(df: DataFrame, name: str) -> bool:
@@ -82,111 +83,39 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _brackets(long: DataFrame, columns: Sequence[str], accuracy: int) -> dict:
-    delta = 3.0 / accuracy
-    rows = (
-        long.where(F.col("column_name").isin(list(columns)))
-        .groupBy("column_name")
-        .agg(
-            F.count("v").alias("n"),
-            F.percentile_approx("v", [0.5 - delta, 0.5 + delta], accuracy).alias("b"),
-            F.min("v").alias("vmin"),
-            F.max("v").alias("vmax"),
-        )
-        .collect()
+def counts_below(cells: DataFrame, key: str, value: str, columns: list[str]) -> DataFrame:
+    """Add ``<column>_below``: the sum of each column over the key's cells with a smaller ``value``.
+
+    ``cells`` has one row per key and value and is read twice, so it should be a stored table.
+    """
+    stepped = cells.withColumn("_step", F.floor(F.col(value) / STEP))
+    earlier = Window.partitionBy(key).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "_step").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = stepped.groupBy(key, "_step").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        key, "_step", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in columns]
     )
-    return {r["column_name"]: r for r in rows}
+    return stepped.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_{c}_inside") for c in columns]).join(
+        before, [key, "_step"]
+    ).select(*cells.columns, *[(F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_below") for c in columns])
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, int]]:
     """Exact median (mean of the two middle values for an even count) and count per column.
 
-    Distributed selection instead of sorting or buffering whole columns in one task:
-    1. one aggregate gives n and an approximate bracket [lo, hi] around the middle ranks;
-    2. one aggregate counts values below the bracket and builds a histogram of values inside it;
-    3. the middle ranks are read off the small histogram. A bracket that misses the middle ranks
-       is widened to the full range; one whose histogram is too large is rebuilt at a finer rank
-       accuracy. Null and NaN are left out. A column without values fails.
+    Equal values are counted, and the middle ranks are found from the counts of smaller values, so
+    no task sorts a whole column. Null and NaN are left out. A column without values fails.
     """
-    long = _long_values(df, columns)
-    spark = df.sparkSession
-    info = _brackets(long, columns, _BRACKET_ACCURACY)
-    pending: dict[str, tuple[float, float]] = {}
+    cells = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    cells = write_table(cells, f"{run_folder(df.sparkSession, 'value_counts')}/cells")
+    totals = {r["column_name"]: r["n"] for r in cells.groupBy("column_name").agg(F.sum("n").alias("n")).collect()}
+    missing = [c for c in columns if c not in totals]
+    if missing:
+        raise ValueError(f"columns {missing} have no value, so they have no median")
+    middle = F.lit(False)
     for c in columns:
-        if c not in info:
-            raise ValueError(f"column {c} has no value, so it has no median")
-        pending[c] = (info[c]["b"][0], info[c]["b"][1])
-    accuracy = {c: _BRACKET_ACCURACY for c in columns}
-    result: dict[str, tuple[float, int]] = {}
-    for _ in range(8):
-        if not pending:
-            break
-        brackets = spark.createDataFrame(
-            [(c, float(lo), float(hi)) for c, (lo, hi) in pending.items()],
-            "column_name string, lo double, hi double",
-        )
-        inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        zoned = long.join(F.broadcast(brackets), "column_name").select(
-            "column_name",
-            F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0).alias("zone"),
-            F.when(inside, F.col("v")).alias("v"),
-        )
-        hist = zoned.groupBy("column_name", "zone", "v").count().cache()
-        sizes = {r["column_name"]: r["count"] for r in hist.groupBy("column_name").count().collect()}
-        small = [c for c in pending if sizes.get(c, 0) <= _BRACKET_LIMIT + 2]
-        by_col: dict[str, list] = {c: [] for c in small}
-        if small:
-            for r in hist.where(F.col("column_name").isin(small)).collect():
-                by_col[r["column_name"]].append(r)
-        hist.unpersist()
-        next_pending: dict[str, tuple[float, float]] = {}
-        finer = [c for c in pending if c not in by_col]
-        for c in finer:
-            accuracy[c] *= 10
-        if finer:
-            refined = {}
-            for acc in sorted({accuracy[c] for c in finer}):
-                refined.update(_brackets(long, [c for c in finer if accuracy[c] == acc], acc))
-            for c in finer:
-                next_pending[c] = (refined[c]["b"][0], refined[c]["b"][1])
-        for c in small:
-            n = info[c]["n"]
-            k1, k2 = (n - 1) // 2, n // 2
-            below = sum(r["count"] for r in by_col[c] if r["zone"] == -1)
-            above = sum(r["count"] for r in by_col[c] if r["zone"] == 1)
-            hist_c = sorted((r["v"], r["count"]) for r in by_col[c] if r["zone"] == 0)
-            if below > k1 or n - above <= k2:
-                next_pending[c] = (info[c]["vmin"], info[c]["vmax"])
-                continue
-            result[c] = ((_kth(hist_c, k1 - below) + _kth(hist_c, k2 - below)) / 2.0, n)
-        pending = next_pending
-    if pending:
-        raise RuntimeError(f"median selection did not converge for {sorted(pending)}")
-    return result
-
-
-def _kth(hist: list[tuple[float, int]], k: int) -> float:
-    """Value at zero-based rank k of a sorted (value, count) histogram."""
-    seen = 0
-    for value, count in hist:
-        seen += count
-        if k < seen:
-            return value
-    raise IndexError(k)
-
-
-def table_shape(df: DataFrame, name: str, stage: str) -> DataFrame:
-    """(table_name, stage, n_rows, n_columns) of one table."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("table_name"),
-        F.lit(stage).alias("stage"),
-        "n_rows",
-        F.lit(len(df.columns)).cast("int").alias("n_columns"),
-    )
-
-
-def class_distribution(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count and share of each label value, within each group of ``by``."""
-    counts = df.groupBy(*by, label).count()
-    total = F.sum("count").over(Window.partitionBy(*by)) if by else F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("count") / total)
+        ranks = {(totals[c] - 1) // 2, totals[c] // 2}
+        middle |= (F.col("column_name") == c) & reduce(or_, [(F.col("n_below") <= k) & (F.col("n_below") + F.col("n") > k) for k in ranks])
+    found: dict[str, list[float]] = {c: [] for c in columns}
+    for r in counts_below(cells, "column_name", "v", ["n"]).where(middle).collect():  # at most two rows a column
+        found[r["column_name"]].append(r["v"])
+    return {c: (sum(v) / len(v), totals[c]) for c, v in found.items()}

@@ -2,36 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhold import schema as S
 from starhold import storage
 from starhold.operators.cleaning import distinct_passengers
-from starhold.operators.profiling import unpivot_text
+from starhold.operators.profiling import counts_below, unpivot_text
 from starhold.plans.cleaning_jobs import cleaned
 from starhold.plans.metric_jobs import run_rows
 from starhold.sources.tables import read_table
 
 ORDERED_FEATURES = [*S.SPEND, "AgeGroup"]
-#: Values of one key are summed up in steps of this width first, so that no task walks through all of them.
-STEP = 1 / 64
-
-
-def counts_below(cells: DataFrame, key: str, value: str, columns: list[str]) -> DataFrame:
-    """Add ``<column>_below``: the sum of each column over the key's cells with a smaller ``value``.
-
-    ``cells`` has one row per key and value and is read twice, so it should be a stored table.
-    """
-    stepped = cells.withColumn("_step", F.floor(F.col(value) / STEP))
-    earlier = Window.partitionBy(key).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(key, "_step").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    before = stepped.groupBy(key, "_step").agg(*[F.sum(c).alias(c) for c in columns]).select(
-        key, "_step", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in columns]
-    )
-    return stepped.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_{c}_inside") for c in columns]).join(
-        before, [key, "_step"]
-    ).select(*cells.columns, *[(F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_below") for c in columns])
 
 
 def run_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:

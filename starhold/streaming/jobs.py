@@ -39,14 +39,17 @@ class StreamPaths:
         return StreamPaths(f"{root}/checkpoint", f"{root}/output")
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the files of ``<base_dir>/<name>.parquet`` (a file or a folder) in arrival order."""
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream the files of ``<base_dir>/<name>.parquet`` (a file or a folder) in arrival order.
+
+    A micro-batch takes up to 1000 files, the file stream's own default.
+    """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # The one-character class makes the path a pattern, which the file stream accepts for a
     # single file as well as for a folder of files.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    return spark.readStream.schema(schema).parquet(pattern)
 
 
 def append_stream(df: DataFrame, paths: StreamPaths) -> None:
@@ -134,8 +137,9 @@ def stream_daily_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_accuracy_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
-    labelled = read_table(spark, base_dir, "manifest")
-    truth = distinct_passengers(labelled).select(S.KEY, F.col(S.LABEL).cast("int").alias("label"))
+    labelled = read_table(spark, base_dir, "manifest").select(S.KEY, F.col(S.LABEL).cast("int").alias("label"))
+    # Stored once; otherwise every micro-batch would remove the repeated rows again.
+    truth = storage.write_table(distinct_passengers(labelled), f"{storage.run_folder(spark, 'labels')}/labels")
     preds = stream_table(spark, base_dir, "run_predictions").dropDuplicates(["run_id", S.KEY])
     joined = preds.join(truth, S.KEY, "left").select("run_id", F.col("predicted").cast("int").alias("p"), "label")
     per_run = joined.groupBy("run_id").agg(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhold.functions import checked_log1p, right_closed_bin
-from starhold.operators.cleaning import fill_constant
+from starhold.operators.cleaning import spend_filled
 from starhold.operators.encoding import fit_encoder
 from starhold.operators.metrics import confusion_cells, confusion_counts, report_rows
 from starhold.operators.profiling import collect_modes, exact_medians, null_counts
@@ -43,7 +43,7 @@ def test_csv_types_come_from_values_that_are_present(spark, tmp_path):
 def test_nan_counts_as_missing_and_fills_zero(spark):
     df = spark.createDataFrame([(None,), (float("nan"),), (3.0,)], "Spa double")
     assert null_counts(df).first()["missing"] == 2
-    assert [r["Spa"] for r in fill_constant(df, ["Spa"], 0.0).collect()] == [0.0, 0.0, 3.0]
+    assert [r["Spa"] for r in df.select(spend_filled("Spa").alias("Spa")).collect()] == [0.0, 0.0, 3.0]
 
 
 def test_log1p_rejects_minus_one(spark):
