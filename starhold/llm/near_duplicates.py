@@ -276,8 +276,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` without near duplicates: of each component the document with the smallest id stays."""
-    kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(written(kept, "kept-documents"), "doc_id", "left_semi").select(*docs.columns)
+    # The ids that go are far fewer than those that stay, so documents are more often filtered where they lie.
+    gone = near_duplicates(docs, words, percent).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return docs.join(written(gone.where("not kept").select("doc_id"), "dropped-documents"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
