@@ -29,9 +29,12 @@ WORDS, PERCENT = 5, 80
 REGISTERS, BAND = 256, 6
 BANDS = REGISTERS // BAND
 
-#: Deeper keys of a bucket whose members differ: so many choices of so many registers.
+#: Deeper keys of a bucket whose members differ: so many choices of so many registers, others for each band.
 DEEPER, DEEPER_BAND = 12, 8
 
+#: The lowest bits of a band's key hold the band's number.
+NUMBER = 63
+
 EMPTY = 0xFFFF
 MANTISSA = 10
 
@@ -40,7 +43,7 @@ _random = np.random.default_rng(20_140)
 BORROW = np.argsort(_random.random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1).astype(np.int16)
 _ODD = _random.integers(1 << 62, size=max(BAND, DEEPER_BAND), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_REGISTERS = np.arange(BANDS * BAND).reshape(BANDS, BAND)
-_DEEPER_REGISTERS = np.argsort(_random.random((DEEPER, REGISTERS)), axis=1)[:, :DEEPER_BAND]
+_DEEPER_REGISTERS = np.argsort(_random.random((BANDS, DEEPER, REGISTERS)), axis=2)[:, :, :DEEPER_BAND]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -126,7 +129,7 @@ def bands_of(sets: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                own = np.concatenate([band_keys(np.frombuffer(r, "<u2")) for r in batch["registers"]])
+                own = np.concatenate([band_keys(np.frombuffer(r, "<u2")) & ~NUMBER | np.arange(BANDS) for r in batch["registers"]])
                 yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), BANDS), "band": own})
 
     return sets.select("node", "registers").mapInPandas(keys, "node long, band long")
@@ -135,14 +138,15 @@ def bands_of(sets: DataFrame) -> DataFrame:
 def deeper(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of mixed buckets under deeper keys: each bucket is split by further registers, in several ways.
 
-    Texts that only share a passage part here. A linked pair usually shares several buckets and
-    meets again in nearly all of them, so it is lost once in 60,000 times.
+    Texts that only share a passage part here. A linked pair usually shares several buckets, and each
+    has its own choices of registers, so at similarity 0.8 a pair never meets again once in 5,000 times.
     """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                own = np.concatenate([band_keys(np.frombuffer(r, "<u2"), _DEEPER_REGISTERS) for r in batch["registers"]]).view(np.uint64)
+                choices = _DEEPER_REGISTERS[batch["band"].to_numpy() & NUMBER]
+                own = np.concatenate([band_keys(np.frombuffer(r, "<u2"), c) for r, c in zip(batch["registers"], choices)]).view(np.uint64)
                 rows = batch[["node", "component"]].loc[batch.index.repeat(DEEPER)].reset_index(drop=True)
                 yield rows.assign(band=mixed(own ^ np.repeat(batch["band"].to_numpy().view(np.uint64), DEEPER)).view(np.int64))
 

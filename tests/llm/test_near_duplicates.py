@@ -99,6 +99,21 @@ def test_bands_find_pairs_at_the_threshold():
     assert missed == 0
 
 
+def test_pairs_at_the_threshold_meet_under_deeper_keys(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        x = np.sort(rng.integers(1 << 64, size=1000, dtype=np.uint64))
+        swapped = rng.permutation(1000)
+        rows += [(2 * i + k, nd.registers_of(np.sort(np.delete(x, swapped[100 * k : 100 * k + 100]))).tobytes()) for k in range(2)]
+    sets = spark.createDataFrame([(n, bytes(r)) for n, r in rows], "node long, registers binary")
+    members = nd.bands_of(sets).selectExpr("band", "node", "node as component")
+    keys: dict[int, set] = {n: set() for n, _ in rows}
+    for r in nd.deeper(members, sets).collect():
+        keys[r["node"]].add(r["band"])
+    assert not [i for i in range(300) if not keys[2 * i] & keys[2 * i + 1]]
+
+
 def test_empty_table_and_no_candidates(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     lone = spark.createDataFrame([(3, "a b c"), (4, "d e f")], "doc_id long, text string")
