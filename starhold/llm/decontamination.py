@@ -1,8 +1,8 @@
 """Benchmark decontamination: short test items found inside long documents, by built-in functions.
 
 An item is contained in a document that has at least 80 percent of the item's distinct word
-shingles. Comparing whole signatures would drown a short item in a long document, so items are
-partitioned by size, and each keeps a MinHash sketch of as many of its smallest shingle hashes as
+shingles. Comparing whole signatures would drown a short item in a long document, so each item
+keeps a MinHash sketch of as many of its smallest shingle hashes as
 its size calls for: one more than a containing document may lack. Such a document therefore holds
 at least one sketch hash. Documents that do are counted out exactly.
 """
