@@ -4,7 +4,8 @@ An item is contained in a document that has at least 80 percent of the item's di
 shingles. Comparing whole signatures would drown a short item in a long document, so each item
 keeps a MinHash sketch of as many of its smallest shingle hashes as
 its size calls for: one more than a containing document may lack. Such a document therefore holds
-at least one sketch hash. Documents that do are counted out exactly.
+at least one sketch hash. Documents that do are counted out exactly. An item too short for a shingle
+is one whole word sequence, looked for among the documents' sequences of its length.
 """
 
 from __future__ import annotations
@@ -21,10 +22,21 @@ WORDS, PERCENT = 5, 80
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
-def hashed(df: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``key`` and ``shingles``: hashes of the lower-case word shingles of each text, repeats included."""
-    found = df.select(F.col(key), F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "").alias("words"))
-    return found.select(key, shingles_of("words", words).alias("shingles"))
+def split_words(df: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and the lower-case ``words`` of each text."""
+    return df.select(F.col(key), F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "").alias("words"))
+
+
+def hashed(docs: DataFrame, words: int, shorter: list[int]) -> DataFrame:
+    """``doc_id`` and ``shingles``: hashes of each text's shingles of ``words`` and of ``shorter`` lengths, repeats included."""
+    each = [shingles_of("words", n) for n in (words, *shorter)]
+    return split_words(docs, "doc_id", "text").select("doc_id", (F.concat(*each) if shorter else each[0]).alias("shingles"))
+
+
+def short_lengths(benchmark: DataFrame, words: int) -> list[int]:
+    """The lengths below ``words`` that items have."""
+    lengths = split_words(benchmark, "item_id", "text").select(F.size("words").alias("n")).where(F.col("n").between(1, words - 1))
+    return sorted(r["n"] for r in lengths.distinct().collect())
 
 
 def item_shingles(benchmark: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -32,7 +44,10 @@ def item_shingles(benchmark: DataFrame, words: int = WORDS, percent: int = PERCE
 
     The sketch of an item of n shingles has its floor(n * (1 - percent / 100)) + 1 smallest hashes.
     """
-    each = hashed(benchmark, "item_id", "text", words).select("item_id", F.explode_outer("shingles").alias("shingle")).where("shingle is not null").distinct()
+    whole = F.size("words").between(1, words - 1)
+    shingles = F.when(whole, F.array(F.xxhash64("words"))).otherwise(shingles_of("words", words))
+    found = split_words(benchmark, "item_id", "text").select("item_id", shingles.alias("shingles"))
+    each = found.select("item_id", F.explode_outer("shingles").alias("shingle")).where("shingle is not null").distinct()
     item = Window.partitionBy("item_id")
     return each.select(
         "item_id", "shingle", F.count(F.lit(1)).over(item).alias("n_item"),
@@ -43,18 +58,18 @@ def item_shingles(benchmark: DataFrame, words: int = WORDS, percent: int = PERCE
 def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_item`` and ``n_found`` for every item that a document contains.
 
-    Null and empty texts, and items of fewer than ``words`` words, contain nothing and are contained
-    in nothing. Rows that share a doc_id count as one document, rows that share an item_id as one item.
+    Null and empty texts contain nothing and are contained in nothing. Rows that share a doc_id count as one document, rows that share an item_id as one item.
     """
     # Stored first: its size is then known, and Spark broadcasts it only below the session's threshold.
     items = written(item_shingles(benchmark, words, percent), "item-shingles")
     sketch = written(items.where("sketched").select("shingle").distinct(), "item-sketches")
     # explode_outer keeps Spark from testing each array in a filter of its own, which would build it again.
-    in_docs = hashed(docs, "doc_id", "text", words)
+    shorter = short_lengths(benchmark, words)
+    in_docs = hashed(docs, words, shorter)
     likely = written(
         in_docs.select("doc_id", F.explode_outer("shingles").alias("shingle")).join(sketch, "shingle").select("doc_id").distinct(), "likely-documents"
     )
-    found = hashed(docs.join(likely, "doc_id", "left_semi"), "doc_id", "text", words).select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    found = hashed(docs.join(likely, "doc_id", "left_semi"), words, shorter).select("doc_id", F.explode_outer("shingles").alias("shingle"))
     return (
         found.join(items, "shingle").select("doc_id", "item_id", "n_item", "shingle").distinct()
         .groupBy("doc_id", "item_id", "n_item").agg(F.count(F.lit(1)).alias("n_found"))
