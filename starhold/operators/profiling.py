@@ -7,8 +7,6 @@ unpivoting them into (column_name, value) pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +15,6 @@ from pyspark.sql import types as T
 from starhold.functions import bool_text, is_missing
 from starhold.storage import run_folder, write_table
 
-#: Values of one key are summed up in steps of this width first, so that no task walks through all of them.
-STEP = 1 / 64
-
 
 def _is_double(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType))
@@ -83,20 +78,29 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def counts_below(cells: DataFrame, key: str, value: str, columns: list[str]) -> DataFrame:
-    """Add ``<column>_below``: the sum of each column over the key's cells with a smaller ``value``.
+def counts_below(cells: DataFrame, key: str, value: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_below``, the sum over the key's cells with a smaller ``value``, and ``<column>_total``.
 
-    ``cells`` has one row per key and value and is read twice, so it should be a stored table.
+    ``cells`` has one row per key and value. They are stored in ranges whose bounds Spark samples from
+    the data, so each task sums up an equal share of the cells, however the values are spread and
+    however many of them one key has.
     """
-    stepped = cells.withColumn("_step", F.floor(F.col(value) / STEP))
-    earlier = Window.partitionBy(key).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(key, "_step").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    before = stepped.groupBy(key, "_step").agg(*[F.sum(c).alias(c) for c in columns]).select(
-        key, "_step", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in columns]
+    ranged = cells.repartitionByRange(key, value).withColumn("_range", F.spark_partition_id())
+    ranged = write_table(ranged, f"{run_folder(cells.sparkSession, 'value_ranges')}/cells")
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per key and range.
+    before = ranged.groupBy(key, "_range").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        key, "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in columns],
+        *[F.sum(c).over(whole).alias(f"{c}_total") for c in columns],
+    )
+    return ranged.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_{c}_inside") for c in columns]).join(
+        before, [key, "_range"]
+    ).select(
+        *cells.columns, *[(F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_below") for c in columns],
+        *[f"{c}_total" for c in columns],
     )
-    return stepped.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_{c}_inside") for c in columns]).join(
-        before, [key, "_step"]
-    ).select(*cells.columns, *[(F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_below") for c in columns])
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, int]]:
@@ -106,16 +110,12 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[floa
     no task sorts a whole column. Null and NaN are left out. A column without values fails.
     """
     cells = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    cells = write_table(cells, f"{run_folder(df.sparkSession, 'value_counts')}/cells")
-    totals = {r["column_name"]: r["n"] for r in cells.groupBy("column_name").agg(F.sum("n").alias("n")).collect()}
-    missing = [c for c in columns if c not in totals]
+    holds = lambda rank: (F.col("n_below") <= rank) & (F.col("n_below") + F.col("n") > rank)
+    middle = holds(F.floor((F.col("n_total") - 1) / 2)) | holds(F.floor(F.col("n_total") / 2))
+    found: dict[str, list[tuple[float, int]]] = {c: [] for c in columns}
+    for r in counts_below(cells, "column_name", "v", ["n"]).where(middle).collect():  # at most two rows a column
+        found[r["column_name"]].append((r["v"], r["n_total"]))
+    missing = [c for c in columns if not found[c]]
     if missing:
         raise ValueError(f"columns {missing} have no value, so they have no median")
-    middle = F.lit(False)
-    for c in columns:
-        ranks = {(totals[c] - 1) // 2, totals[c] // 2}
-        middle |= (F.col("column_name") == c) & reduce(or_, [(F.col("n_below") <= k) & (F.col("n_below") + F.col("n") > k) for k in ranks])
-    found: dict[str, list[float]] = {c: [] for c in columns}
-    for r in counts_below(cells, "column_name", "v", ["n"]).where(middle).collect():  # at most two rows a column
-        found[r["column_name"]].append(r["v"])
-    return {c: (sum(v) / len(v), totals[c]) for c, v in found.items()}
+    return {c: (sum(v for v, _ in rows) / len(rows), rows[0][1]) for c, rows in found.items()}

@@ -22,7 +22,6 @@ def run_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     preds = read_table(spark, base_dir, "run_predictions").dropDuplicates(["run_id", S.KEY]).select("run_id", S.KEY, "decision")
     scored = preds.where(F.col("decision").isNotNull() & ~F.isnan("decision")).join(truth, S.KEY)
     cells = scored.groupBy("run_id", "decision").agg(F.count_if(S.LABEL).alias("pos"), F.count_if(~F.col(S.LABEL)).alias("neg"))
-    cells = storage.write_table(cells, f"{storage.run_folder(spark, 'decision_counts')}/cells")
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2)
     per_run = counts_below(cells, "run_id", "decision", ["neg"]).groupBy("run_id").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("wins")
@@ -64,7 +63,7 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
     values = ", ".join(f"'{c}', cast(`{c}` as double)" for c in ORDERED_FEATURES)
     ordered = table.selectExpr("source", f"stack({len(ORDERED_FEATURES)}, {values}) as (column_name, value)")
-    cells = storage.write_table(ordered.groupBy("column_name", "value").agg(*[n.alias(c) for c, n in sides.items()]), f"{folder}/cells")
+    cells = ordered.groupBy("column_name", "value").agg(*[n.alias(c) for c, n in sides.items()])
     upto = lambda n: share(F.col(f"{n}_below") + F.col(n), n)
     steps = counts_below(cells, "column_name", "value", ["lab", "unl"]).groupBy("column_name").agg(F.max(F.abs(upto("lab") - upto("unl"))).alias("distance"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starhold.functions import checked_log1p, right_closed_bin
 from starhold.operators.cleaning import spend_filled
 from starhold.operators.encoding import fit_encoder
 from starhold.operators.metrics import confusion_cells, confusion_counts, report_rows
-from starhold.operators.profiling import collect_modes, exact_medians, null_counts
+from starhold.operators.profiling import collect_modes, counts_below, exact_medians, null_counts
 from starhold.operators.splitting import holdout_quotas, stratified_kfold, stratified_split
 from starhold.sources.csv_io import csv_scan, csv_sink
 
@@ -79,6 +81,26 @@ def test_exact_median_even_count_and_many_values(spark):
     assert exact_medians(big, ["v"])["v"] == (75000.0, 100001)
 
 
+def test_widely_spread_values_are_ranked_by_many_tasks(spark):
+    # So little data would otherwise be merged into one range.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    rows = [("wide", (i * i - 900) * 1e9, i % 4) for i in range(3000)] + [("tight", i / 1e6, 1) for i in range(200)]
+    cells = spark.createDataFrame(rows, "name string, v double, n long")
+    ranked = counts_below(cells, "name", "v", ["n"])
+    got = {(r["name"], r["v"]): (r["n_below"], r["n_total"]) for r in ranked.collect()}
+    for name in ("wide", "tight"):
+        own = sorted((v, n) for k, v, n in rows if k == name)
+        below = 0
+        for v, n in own:
+            assert got[name, v] == (below, sum(m for _, m in own))
+            below += n
+    spark.conf.set(merging, "true")
+    stored = spark.read.parquet(os.path.dirname(ranked.inputFiles()[0]))
+    sizes = [r["count"] for r in stored.where("name = 'wide'").groupBy("_range").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 1500
+
+
 def test_scaling_and_one_hot(spark):
     df = spark.createDataFrame([(1.0, 5.0, "b"), (2.0, 5.0, "a"), (3.0, 5.0, "b"), (10.0, 5.0, "b")], "x double, c double, k string")
     enc = fit_encoder(df, ["x", "c"], ["k"])
