@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from starhold.llm.tokens import Encoder, load_definition
 #: Tokens of a sequence, and the id that ends every document.
 CAPACITY, END_ID = 2048, 0
 
-PLAN_SCHEMA = "length long, first_rank long, n long, each long, first_sequence long, base long"
+PLAN_COLUMNS = ("_length", "first_rank", "n", "each", "first_sequence", "base")
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -54,7 +55,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, kee
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int, int]]:
-    """Best-fit decreasing over counts; rows of PLAN_SCHEMA.
+    """Best-fit decreasing over counts; rows of PLAN_COLUMNS.
 
     Ranks ``first_rank`` to ``first_rank + n - 1`` of a length go, ``each`` at a time, into the
     sequences from ``first_sequence`` on, from offset ``base`` of each.
@@ -102,7 +103,9 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
     ``order`` names the columns that rank pieces of equal length; equal rows get slots of their own.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
-    plan = pieces.sparkSession.createDataFrame(plan_sequences(counts, capacity), PLAN_SCHEMA).withColumnRenamed("length", "_length")
+    planned = np.array(plan_sequences(counts, capacity), np.int64).reshape(-1, len(PLAN_COLUMNS))
+    # From an Arrow table, which needs no Python workers of its own on the executors.
+    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(PLAN_COLUMNS, planned.T))))
     nth = F.col("_rank") - F.col("first_rank")
     # The plan holds a few rows for each length, however many pieces there are, so it is broadcast.
     return (
