@@ -9,9 +9,12 @@ the resulting probabilities. Spans of the strict patterns always stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate, product
 
 import numpy as np
 import pandas as pd
@@ -63,7 +66,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     if not DIGIT.search(text):
         return spans
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m.group().split("."))):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = digits_of(m.group())
@@ -84,8 +87,14 @@ NUMBERS = re.compile(
     r"|(?P<phone>(?<![0-9.])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9]))"
 )
 
-#: Starts of well-known access tokens, and dialling formats that name an area.
+#: Gazetteers: starts of well-known access tokens, country calling codes of one or two digits, and common top-level domains.
 TOKEN_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "xox", "sk_live_", "sk_test_", "AIza", "glpat")
+CALLING_CODES = frozenset(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
+TOP_DOMAINS = frozenset("com org net edu gov info biz io dev app at be ch de dk es eu fi fr ie it nl no pl pt se uk us example".split())
+
+#: A dialling format that names an area.
 AREA = re.compile(r"\(?0?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}$")
 
 #: Words just before a span that speak for or against personal data of each kind.
@@ -97,6 +106,9 @@ CONTEXT_FOR = {
 CONTEXT_AGAINST = re.compile(r"(?i)\b(?:isbn|issn|doi|version|order|invoice|page|pages|figure|total|commit|sha\d*|md5|checksum|uuid|rows?)\b")
 CONTEXT_CHARS = 32
 
+#: Votes on each candidate.
+LABELERS = 5
+
 
 def votes_of(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     """Votes for (1), against (-1) or neither (0): format, gazetteer, context for, context against, make-up."""
@@ -104,14 +116,14 @@ def votes_of(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     digits = digits_of(span)
     if kind == "phone":
         shape = 1 if AREA.match(span) else -1 if len(digits) > 15 or span.isdigit() else 0
-        known = 1 if AREA.match(span) and span[0] == "(" else 0
+        known = int(digits.startswith("00") and not CALLING_CODES.isdisjoint((digits[2:3], digits[2:4])))
         makeup = -1 if len(set(digits)) < 3 else 0
     elif kind == "secret":
         shape = 1 if text[start - 1 : start] in "\"'" and text[end : end + 1] in "\"'" and start else 0
         known = 1 if span.startswith(TOKEN_STARTS) else 0
         makeup = 1 if len(set(span)) >= 10 and len(digits) >= 4 else -1
     else:
-        shape, known, makeup = 1, 0, 0
+        shape, known, makeup = 1, int(re.split(r"[\W_]+", span.lower())[-1] in TOP_DOMAINS), 0
     return shape, known, int(bool(CONTEXT_FOR[kind].search(before))), -int(bool(CONTEXT_AGAINST.search(before))), makeup
 
 
@@ -137,8 +149,14 @@ class SpanClassifier:
 
     weights: np.ndarray
 
+    @cached_property
+    def accepted(self) -> frozenset[tuple[int, ...]]:
+        """Every kind's place in KINDS with the votes that make a candidate of it personal data."""
+        cells = np.array([*product((0, 3, 4), *[(-1, 0, 1)] * LABELERS)])
+        return frozenset(map(tuple, cells[features(cells) @ self.weights > 0].tolist()))
+
     def accepts(self, kind: str, votes: tuple[int, ...]) -> bool:
-        return bool(features(np.array([[KINDS.index(kind), *votes]])) @ self.weights > 0)
+        return (KINDS.index(kind), *votes) in self.accepted
 
 
 def reliabilities(votes: np.ndarray, n: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +190,8 @@ def fit_spans(docs: DataFrame, column: str = "text") -> SpanClassifier:
     table = [([4, 1, 0, 1, 0, 1], 1), ([4, 0, 0, 0, 0, -1], 1)] + [(r["cell"], r["n"]) for r in rows]
     cells, n = np.array([c for c, _ in table]), np.array([float(m) for _, m in table])
     posterior, _ = reliabilities(cells[:, 1:], n)
-    x = features(cells)
-    x, w = features(cells), 0
-    w, mass = np.zeros(x.shape[1]), np.sqrt(n)
+    x, mass = features(cells), np.sqrt(n)
+    w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
         w -= np.linalg.solve((x * (mass * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (mass * (p - posterior)) + 0.1 * w)
@@ -187,9 +204,11 @@ def fit_spans(docs: DataFrame, column: str = "text") -> SpanClassifier:
 def find_spans(text: str, classifier: SpanClassifier) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The strict spans, and all spans: candidates that the classifier accepts join where no strict one lies."""
     strict = strict_spans(text)
-    more, busy = [], sorted((a, b) for a, _, b in strict)
+    starts, reached = [a for a, _, _ in strict], [0, *accumulate((b for _, _, b in strict), max)]
+    more = []
     for kind, a, b in candidates(text):
-        if classifier.accepts(kind, votes_of(kind, text, a, b)) and not any(s < b and a < e for s, e in busy):
+        # The strict spans that start before the candidate's end don't reach its start.
+        if reached[bisect_left(starts, b)] <= a and classifier.accepts(kind, votes_of(kind, text, a, b)):
             more.append((a, KINDS.index(kind), b))
     return strict, sorted(strict + more)
 

@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+import time
+
+import numpy as np
 
 from starhold.llm import pii
 
@@ -48,6 +51,33 @@ def test_long_runs_take_linear_time():
     assert pii.strict_spans(text) == []
 
 
+def test_address_parts_of_many_zeros():
+    zeros = "0" * 5000
+    assert pii.strict_spans(f"{zeros}1.1.1.{zeros} and 1.{zeros}.1.256") == [(0, 1, 10_006)]
+
+
+def test_many_spans_take_linear_time():
+    classifier = pii.SpanClassifier(np.ones(33))
+    line = "a@b.c " + "x" * 30 + "7 tel 0049 30 1234567, "
+    began = time.perf_counter()
+    strict, every = pii.find_spans(line * 20_000, classifier)
+    assert len(strict) == 20_000 and len(every) == 60_000 and time.perf_counter() - began < 20
+
+
+def test_added_spans_keep_clear_of_strict_ones():
+    rng = random.Random(2)
+    pieces = ["a@b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 (933) 555-7877", "212 555 0199", " ", "x", "jo [at] mail [dot] org", "k3" * 12, "-"]
+    classifier = pii.SpanClassifier(np.ones(33))
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 12)))
+        strict, every = pii.find_spans(text, classifier)
+        added = {
+            (a, pii.KINDS.index(k), b) for k, a, b in pii.candidates(text)
+            if classifier.accepts(k, pii.votes_of(k, text, a, b)) and not any(s < b and a < e for s, _, e in strict)
+        }
+        assert every == sorted([*strict, *added])
+
+
 def corpus() -> list[str | None]:
     rng = random.Random(1)
     token = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
