@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhold import schema as S
-from starhold.plans import cleaning_jobs, encoding_jobs, metric_jobs, model_jobs, profiling_jobs, split_jobs
+from starhold.plans import cleaning_jobs, csv_jobs, encoding_jobs, metric_jobs, model_jobs, profiling_jobs, split_jobs
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,9 @@ def test_submission_covers_the_unlabelled_rows_and_saved_models_agree(spark, bas
     saved = {r[S.KEY]: r[S.LABEL] for r in model_jobs.batch_score_saved_model(spark, base, n_trials=1).collect()}
     assert saved == got
     assert {r[S.KEY]: r[S.LABEL] for r in model_jobs.end_to_end_training_run(spark, base, n_trials=1).collect()} == got
+    files = [str(tmp_path / f"{name}.csv") for name in ("labelled", "unlabelled", "predicted")]
+    csv_jobs.write_manifest_files(spark, base, *files[:2])
+    assert {r[S.KEY]: r[S.LABEL] for r in csv_jobs.submission_from_files(spark, *files, n_trials=1).collect()} == got
 
 
 def test_reports_on_searches_and_landmarks(spark, labelled_only, majority):
