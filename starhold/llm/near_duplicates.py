@@ -7,7 +7,8 @@ registers drops the hopeless ones, and the full sets decide.
 Large groups are not paired up. In each band bucket only the member that shares most buckets with
 others, the likely original of a family of copies, is compared with the rest. Members that are still
 in different components are matched on their rarest shingles, with the bound on what two sets can
-still share from there on (prefix and position filters, Xiao et al., 2008), which loses no link.
+still share from there on (prefix and position filters, Xiao et al., 2008), which loses no link. The
+same bound splits the sets of a common shingle by size before any are paired.
 """
 
 from __future__ import annotations
@@ -197,13 +198,31 @@ def rare_pairs(nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         shingles.join(common, "shingle").withColumn("rest", rest).where(F.col("rest") * 100 >= F.col("n") * percent).where("nodes > 1").drop("nodes"),
         "rare-shingles",
     )
-    a, b = (first.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "rest")]) for x in "ab")
+    a, b = sides(first, percent)
     enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    return a.join(b, "shingle").where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & enough).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b")
+    larger = (F.col("n_a") > F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("node_a") > F.col("node_b"))
+    return a.join(b, ["shingle", "size_class"]).where((F.col("component_a") != F.col("component_b")) & larger & enough).select(
+        *pair(F.col("node_a"), F.col("node_b"))
     ).distinct()
 
 
+def sides(shingles: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The larger and the smaller side of pairs on a ``shingle``, keyed also by ``size_class``.
+
+    A shingle at a set's place leaves ``rest`` to share, which bounds the partner's size from above; the
+    threshold bounds it from below. The larger set looks for its partner among the size classes between
+    those bounds, and the smaller set has only shingles that leave enough for a partner of its own size.
+    Texts that share a template and nothing else don't meet, however many there are.
+    """
+    size_class = lambda n: F.floor(F.log(n) * 50).cast("int")  # sizes within two percent
+    least = F.ceil(F.col("n") * percent / 100)
+    most = F.least("n", F.floor(F.col("rest") * (100 + percent) / percent) - F.col("n"))
+    classes = F.explode(F.sequence(size_class(least), size_class(most))).alias("size_class")
+    side = lambda df, key, x: df.select("shingle", key, *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "rest")])
+    small = shingles.where(F.col("rest") * (100 + percent) >= 2 * F.col("n") * percent)
+    return side(shingles.where(most >= least), classes, "a"), side(small, size_class(F.col("n")).alias("size_class"), "b")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are links: first by estimate, then on their full sets."""
 

@@ -118,3 +118,31 @@ def test_empty_table_and_no_candidates(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     lone = spark.createDataFrame([(3, "a b c"), (4, "d e f")], "doc_id long, text string")
     assert sorted(nd.near_duplicates(lone).collect()) == [(3, 1, 3), (4, 1, 4)]
+
+
+def test_template_texts_meet_in_proportion(spark):
+    """Rows (a shingle, its set, and what is left after it) of texts that share a template of 82 shingles in 100."""
+
+    def meetings(n: int) -> int:
+        own = [(1000 * i + k, i, i, 100 + i % 3, 100 - k) for i in range(n) for k in range(3)]
+        template = [(-1 - k, i, i, 100 + i % 3, 82 - k) for i in range(n) for k in range(2)]
+        rows = spark.createDataFrame(own + template, "shingle long, node long, component long, n long, rest long")
+        a, b = nd.sides(rows, 80)
+        return a.join(b, ["shingle", "size_class"]).count()
+
+    assert meetings(800) <= 4 * meetings(200) <= 4 * 200 * 5
+
+
+def test_sides_lose_no_pair(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(250):
+        n = rng.randint(1, 60)
+        rows += [(rng.randint(0, 40), i, i, n, rest) for rest in range(max(1, -(-n * 80 // 100)), n + 1) if rng.random() < 0.5]
+    a, b = nd.sides(spark.createDataFrame(rows, "shingle long, node long, component long, n long, rest long"), 80)
+    got = {frozenset((r["node_a"], r["node_b"])) for r in a.join(b, ["shingle", "size_class"]).collect()}
+    want = {
+        frozenset((x[1], y[1])) for x in rows for y in rows
+        if x[0] == y[0] and x[1] < y[1] and min(x[4], y[4]) * 180 >= (x[3] + y[3]) * 80
+    }
+    assert len(want) > 100 and want <= got
