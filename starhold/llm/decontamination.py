@@ -2,15 +2,16 @@
 
 An item is contained in a document that has at least 80 percent of the item's distinct word
 shingles. Comparing whole signatures would drown a short item in a long document, so each item
-keeps a MinHash sketch of as many of its smallest shingle hashes as
-its size calls for: one more than a containing document may lack. Such a document therefore holds
-at least one sketch hash. Documents that do are counted out exactly. An item too short for a shingle
-is one whole word sequence, looked for among the documents' sequences of its length.
+keeps a MinHash sketch of as many of its smallest shingle hashes as its size calls for: one more than
+a containing document may lack. Such a document therefore holds at least one sketch hash. Items are
+partitioned by size, and the sketches of a partition are looked for only in documents long enough to
+contain its smallest item. Documents that pass are counted out exactly. An item too short for a
+shingle is one whole word sequence, looked for among the documents' sequences of its length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhold.llm.common import read_table, shingles_of, written
@@ -22,9 +23,14 @@ WORDS, PERCENT = 5, 80
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
+def words_in(text: str) -> Column:
+    """Array of the lower-case words of a text column."""
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "")
+
+
 def split_words(df: DataFrame, key: str, text: str) -> DataFrame:
     """``key`` and the lower-case ``words`` of each text."""
-    return df.select(F.col(key), F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS), "").alias("words"))
+    return df.select(F.col(key), words_in(text).alias("words"))
 
 
 def hashed(docs: DataFrame, words: int, shorter: list[int]) -> DataFrame:
@@ -62,12 +68,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percen
     """
     # Stored first: its size is then known, and Spark broadcasts it only below the session's threshold.
     items = written(item_shingles(benchmark, words, percent), "item-shingles")
-    sketch = written(items.where("sketched").select("shingle").distinct(), "item-sketches")
+    # Partitions by size: each begins at a power of two of shingles.
+    partition = items.where("sketched").withColumn("partition", F.floor(F.log2("n_item")))
+    sketch = written(partition.groupBy("shingle").agg(F.ceil(F.pow(F.lit(2.0), F.min("partition")) * percent / 100).alias("least")), "item-sketches")
     # explode_outer keeps Spark from testing each array in a filter of its own, which would build it again.
     shorter = short_lengths(benchmark, words)
     in_docs = hashed(docs, words, shorter)
     likely = written(
-        in_docs.select("doc_id", F.explode_outer("shingles").alias("shingle")).join(sketch, "shingle").select("doc_id").distinct(), "likely-documents"
+        in_docs.select("doc_id", F.size("shingles").alias("n"), F.explode_outer("shingles").alias("shingle"))
+        .join(sketch, "shingle").where("n >= least").select("doc_id").distinct(), "likely-documents",
     )
     found = hashed(docs.join(likely, "doc_id", "left_semi"), words, shorter).select("doc_id", F.explode_outer("shingles").alias("shingle"))
     return (
@@ -78,8 +87,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percen
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaks = written(find_leaks(docs, benchmark, words, percent).select("doc_id").distinct(), "leaking-documents")
+    """``docs`` without the documents that contain a benchmark item of at least ``words`` words.
+
+    Shorter items, down to a single word, are no sign that a document was copied from a benchmark.
+    """
+    leaks = written(find_leaks(docs, benchmark.where(F.size(words_in("text")) >= words), words, percent).select("doc_id").distinct(), "leaking-documents")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
