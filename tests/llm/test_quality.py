@@ -50,5 +50,19 @@ def test_measures_and_verdicts(spark, tmp_path):
     assert not any(got[i]["kept"] for i in range(150, 176))
 
 
+def test_a_lone_bad_vote_is_outvoted(spark):
+    """Labelled texts of which some good ones fail one rule: a line of strokes, or a shouted word."""
+    rng = random.Random(9)
+    prose = [t for t in corpus()[:150]]
+    noisy = [" ".join(w + rng.choice("#$%&") * 3 for w in t.split()) for t in prose[:25]]
+    ruled = [t + "\n" + "|" * len(t.split()) for t in prose[25:45]]
+    shouted = [t + " no" + "!" * len(t.split()) for t in prose[45:60]]
+    rows = [(i, t, i >= len(noisy)) for i, t in enumerate(noisy + ruled + shouted + prose[60:])]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, good boolean")).collect()
+    all_must_pass = [not r["base_failed"] and all(r[rule] != quality.BAD for rule in quality.RULES) for r in got]
+    right = lambda verdicts: sum(v == r["good"] for v, r in zip(verdicts, got))
+    assert right([r["kept"] for r in got]) == len(rows) and right(all_must_pass) == len(rows) - len(ruled) - len(shouted)
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string")).count() == 0
