@@ -19,6 +19,7 @@ import sys
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ class Space:
         return Space(*t)
 
 
-def startup_candidate(space: Space, trial: int, max_good: int | None = 25) -> tuple[float, float]:
+def startup_candidate(space: Space, trial: int) -> tuple[float, float]:
     """Seeded log-uniform draw of trial number ``trial``."""
     return (
         log_uniform(space.c_low, space.c_high, seeded_uniform("C", space.seed, trial)),
@@ -305,70 +306,62 @@ class SearchState:
     space: Space
     n_trials: int
     trials: dict
-    next_no: int = 0
 
     def finished(self) -> int:
         return sum(1 for t in self.trials.values() if t.state in ("COMPLETE", "FAIL"))
 
 
-def run_searches(
-    setup: FoldSetup,
-    searches: list[SearchState],
-    n_startup: int = N_STARTUP,
-    on_round=None,
-    max_rounds: int | None = None,
-    **solver,
-) -> None:
-    """Run several searches on the same folds until each has n_trials finished trials.
+def due_trials(search: SearchState, n_startup: int = N_STARTUP) -> list[Trial]:
+    """The trials that an unfinished search runs next, marked as resumed; none if it is finished.
 
-    The first round scores every search's RUNNING trials (rerun with their own number, C and
-    gamma) and missing seeded startup trials; each later round scores one new proposal per
-    unfinished search, adapted to its completed trials. All models of a round, across searches,
-    are trained in the same solver passes. ``max_rounds`` ends the run early.
+    Trials that were cut off (RUNNING) are rerun with their own number, C and gamma, together with the
+    missing seeded startup trials. After those comes one proposal at a time, adapted to the completed trials.
     """
-    def score(batch: list[tuple[SearchState, Trial]]) -> None:
-        evals = cross_validate(setup, [(t.C, t.gamma) for _, t in batch], **solver)
-        for (st, t), ev in zip(batch, evals):
-            acc = fold_accuracies(ev) if ev else None
-            t.fold_accuracy, t.mean_accuracy, t.state = (acc, float(sum(acc) / len(acc)), "COMPLETE") if acc else (None, None, "FAIL")
-            st.trials[t.trial] = t
+    missing = search.n_trials - search.finished()
+    if missing <= 0:
+        return []
+    due = [Trial(t.trial, t.C, t.gamma, resumed=True) for t in search.trials.values() if t.state == "RUNNING"]
+    number = max(search.trials, default=-1) + 1
+    while len(due) < missing and number < n_startup:
+        due.append(Trial(number, *startup_candidate(search.space, number), resumed=True))
+        number += 1
+    if not due:
+        done = [(t.trial, t.C, t.gamma, t.mean_accuracy) for t in search.trials.values() if t.state == "COMPLETE"]
+        due.append(Trial(number, *tpe_propose(done, search.space, number), resumed=True))
+    return due
+
+
+DUE_SCHEMA = "study_id bigint, n_folds int, trial int, C double, gamma double"
+
+
+def due_in_study(study: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
+    """Rows of DUE_SCHEMA: what one search runs next, from its row and its trials so far."""
+    due = []
+    for s in study.itertuples():
+        logged = {t.trial: Trial(t.trial, t.C, t.gamma, None, t.mean_accuracy, t.state) for t in trials.itertuples()}
+        search = SearchState(Space(s.c_low, s.c_high, s.gamma_low, s.gamma_high, int(s.sampler_seed)), int(s.n_trials), logged)
+        due += [(s.study_id, s.n_folds, t.trial, t.C, t.gamma) for t in due_trials(search)]
+    return pd.DataFrame(due, columns=["study_id", "n_folds", "trial", "C", "gamma"])
+
+
+def score_trials(setup: FoldSetup, trials: list[Trial], **solver) -> None:
+    """Fill in the accuracies and states of trials; all their models are trained in the same solver passes."""
+    for t, evals in zip(trials, cross_validate(setup, [(t.C, t.gamma) for t in trials], **solver)):
+        accuracies = fold_accuracies(evals) if evals else None
+        t.fold_accuracy, t.mean_accuracy, t.state = (
+            (accuracies, float(sum(accuracies) / len(accuracies)), "COMPLETE") if accuracies else (None, None, "FAIL")
+        )
+
+
+def run_searches(setup: FoldSetup, searches: list[SearchState], n_startup: int = N_STARTUP, on_round=None, **solver) -> None:
+    """Run several searches on the same folds, round by round, until each has n_trials finished trials."""
+    while batch := [(search, t) for search in searches for t in due_trials(search, n_startup)]:
+        score_trials(setup, [t for _, t in batch], **solver)
+        for search, t in batch:
+            search.trials[t.trial] = t
         if on_round is not None:
             on_round(batch)
 
-    first: list[tuple[SearchState, Trial]] = []
-    for st in searches:
-        st.next_no = max(st.trials) + 1 if st.trials else 0
-        rerun = [t for t in st.trials.values() if t.state == "RUNNING"]
-        for t in rerun:
-            t.resumed = True
-            first.append((st, t))
-        pending = len(rerun)
-        while st.finished() + pending < st.n_trials and st.next_no < n_startup:
-            c, g = startup_candidate(st.space, st.next_no)
-            first.append((st, Trial(st.next_no, c, g, resumed=True)))
-            st.next_no += 1
-            pending += 1
-    rounds = 0
-    if first:
-        score(first)
-        rounds += 1
-    while max_rounds is None or rounds < max_rounds:
-        batch = []
-        for st in searches:
-            if st.finished() >= st.n_trials:
-                continue
-            done = [(t.trial, t.C, t.gamma, t.mean_accuracy) for t in st.trials.values() if t.state == "COMPLETE"]
-            if len(done) < n_startup and st.next_no < n_startup:
-                c, g = startup_candidate(st.space, st.next_no)
-            else:
-                c, g = tpe_propose(done, st.space, st.next_no)
-            batch.append((st, Trial(st.next_no, c, g, resumed=True)))
-            st.next_no += 1
-        if not batch:
-            break
-        score(batch)
-        rounds += 1
-
 
 def run_search(
     setup: FoldSetup,
@@ -381,7 +374,7 @@ def run_search(
 ) -> list[Trial]:
     """One search; returns every trial in number order."""
     st = SearchState(space, n_trials, {t.trial: t for t in (history or [])})
-    run_searches(setup, [st], n_startup, on_round, None, **solver)
+    run_searches(setup, [st], n_startup, on_round, **solver)
     return [st.trials[i] for i in sorted(st.trials)]
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import time
+import uuid
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from starhold import schema as S
 from starhold import storage
 from starhold.functions import hash_uniform
-from starhold.operators.cleaning import CleaningModel
+from starhold.operators.cleaning import CleaningModel, distinct_passengers
 from starhold.operators.encoding import EncoderModel, fit_encoder
 from starhold.operators.kernel import gamma_scale
 from starhold.operators.metrics import confusion_cells, confusion_counts, report_rows
@@ -26,17 +28,18 @@ from starhold.operators.splitting import smallest_by_hash, stratified_kfold
 from starhold.operators.svm import KernelSVMModel, model_frame, score_rows
 from starhold.operators.submission import read_submission
 from starhold.operators.tuning import (
+    DUE_SCHEMA,
     FoldSetup,
-    SearchState,
     Space,
     Trial,
     best_of,
     cross_validate,
+    due_in_study,
     fit_single,
     fold_accuracies,
     prepare_folds,
     run_search,
-    run_searches,
+    score_trials,
 )
 from starhold.plans.encoding_jobs import Prepared, prepare
 from starhold.sources.csv_io import csv_sink
@@ -277,12 +280,6 @@ def end_to_end_training_run(spark: SparkSession, base_dir: str, n_trials: int =
     return result
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table lies at ``path``, in whatever store it names."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def save_model(spark: SparkSession, prep: Prepared, fitted: Fitted, path: str) -> None:
     """Cleaning statistics, encoder and classifier together, as one small JSON table."""
     spark.createDataFrame(
@@ -321,74 +318,66 @@ LOG_SCHEMA = (
 )
 
 
-def trial_log_path(spark: SparkSession, base_dir: str) -> str:
-    """The log that resumed trials of a table folder go to: the same one for every run."""
-    return f"{storage.shared_root(spark)}/resumed_trials-{hashlib.md5(base_dir.rstrip('/').encode()).hexdigest()[:12]}/trial_log"
+#: Columns that say which run appended a row, and over which data.
+APPENDED_SCHEMA = LOG_SCHEMA + ", run string, data string"
+
+#: Trials whose models are trained together, at most.
+TRIALS_TOGETHER = 32
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of the rows of some tables, whatever their order."""
+    sums = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(t.columns)).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.md5(repr([tuple(map(str, s)) for s in sums]).encode()).hexdigest()
 
 
 def resume_interrupted_search(
     spark: SparkSession, base_dir: str, log_path: str | None = None, max_rounds: int | None = None
 ) -> DataFrame:
-    """Finish stopped searches from their logs; new trial rows are appended to the log at ``log_path``.
+    """Finish stopped searches from their logs; returns all trials of the searches that were unfinished.
 
-    Trials that an earlier, stopped run appended there count as finished, so none is fitted twice, and
-    are still reported as resumed. ``max_rounds`` ends the run after so many rounds of trials.
+    A search is unfinished while fewer than n_trials of its trials are COMPLETE or FAIL. Its RUNNING
+    trials are rerun as they were, and new trials continue the numbering. New rows are appended to the
+    log at ``log_path``, by default a new one. After a further stop, the same path goes on from there:
+    trials appended by earlier runs over the same data count as finished and aren't marked as resumed.
+    ``max_rounds`` ends the run after so many rounds of trials.
 
-    A search is unfinished while fewer than n_trials of its trials are COMPLETE or FAIL. Its
-    RUNNING trials are rerun as they were; new trials continue the numbering. Searches with the
-    same fold count share one fold setup and are resumed together, round by round.
+    Every round proposes the trials of all searches in one Spark job, grouped by search, and trains them
+    in batches of bounded size, so the number of searches doesn't matter to the driver.
     """
+    log_path = log_path or f"{storage.run_folder(spark, 'resumed_trials')}/trial_log"
+    folder, run = storage.run_folder(spark, "resumed_searches"), uuid.uuid4().hex
     studies = read_table(spark, base_dir, "search_studies")
-    log_path = log_path or trial_log_path(spark, base_dir)
-    trials = read_table(spark, base_dir, "search_trials").dropDuplicates(["study_id", "trial"])
-    earlier = spark.read.schema(LOG_SCHEMA).option("mergeSchema", "false").parquet(log_path) if _exists(spark, log_path) else None
-    if earlier is not None:
-        earlier = earlier.dropDuplicates(["study_id", "trial"])
-        trials = trials.join(earlier, ["study_id", "trial"], "left_anti").withColumn("resumed", F.lit(False)).unionByName(
-            earlier.withColumn("resumed", F.lit(True)), allowMissingColumns=True
-        )
-    else:
-        trials = trials.withColumn("resumed", F.lit(False))
-    done = trials.where(~F.col("resumed")).groupBy("study_id").agg(F.count_if(F.col("state").isin("COMPLETE", "FAIL")).alias("done"))
-    open_studies = (
-        studies.join(done, "study_id", "left")
-        .where(F.coalesce(F.col("done"), F.lit(0)) < F.col("n_trials"))
-        .collect()
-    )
-    if not open_studies:
+    logged = read_table(spark, base_dir, "search_trials").dropDuplicates(["study_id", "trial"])
+    columns = ["study_id", "trial", "C", "gamma", "mean_accuracy", "state"]
+    data = fingerprint(distinct_passengers(read_table(spark, base_dir, "manifest")), studies, logged)
+    spark.createDataFrame([], APPENDED_SCHEMA).write.mode("append").parquet(log_path)
+
+    def trials_so_far() -> DataFrame:
+        appended = spark.read.schema(APPENDED_SCHEMA).parquet(log_path).where(F.col("data") == data).dropDuplicates(["study_id", "trial"])
+        before = logged.join(appended, ["study_id", "trial"], "left_anti").select(*columns, F.lit(False).alias("resumed"))
+        return before.unionByName(appended.select(*columns, (F.col("run") == run).alias("resumed")))
+
+    setups: dict[int, FoldSetup] = {}
+    prep, unfinished, rounds = None, None, 0
+    while max_rounds is None or rounds < max_rounds:
+        proposed = studies.groupBy("study_id").cogroup(trials_so_far().drop("resumed").groupBy("study_id")).applyInPandas(due_in_study, DUE_SCHEMA)
+        due = storage.write_table(proposed, f"{folder}/due-{rounds}")
+        unfinished = unfinished or due.select("study_id").distinct()
+        fold_counts = [r["n_folds"] for r in due.select("n_folds").distinct().orderBy("n_folds").collect()]
+        if not fold_counts:
+            break
+        prep = prep or prepare(spark, base_dir)
+        for k in fold_counts:
+            setups[k] = setups.get(k) or fold_setup(prep, k)
+            waiting = due.where(F.col("n_folds") == k).toLocalIterator()
+            while batch := [(r["study_id"], Trial(r["trial"], r["C"], r["gamma"])) for r in islice(waiting, TRIALS_TOGETHER)]:
+                began = datetime.datetime.now(datetime.timezone.utc)
+                score_trials(setups[k], [t for _, t in batch])
+                ended = datetime.datetime.now(datetime.timezone.utc)
+                rows = [(i, t.trial, t.C, t.gamma, t.fold_accuracy, t.mean_accuracy, t.state, began, ended, run, data) for i, t in batch]
+                spark.createDataFrame(rows, APPENDED_SCHEMA).write.mode("append").parquet(log_path)
+        rounds += 1
+    if unfinished is None:
         return spark.createDataFrame([], RESUME_SCHEMA)
-    ids = [r["study_id"] for r in open_studies]
-    logged: dict[int, list] = {i: [] for i in ids}
-    for r in trials.where(F.col("study_id").isin(ids)).collect():
-        logged[r["study_id"]].append(r)
-    prep = prepare(spark, base_dir)
-    states: dict[int, SearchState] = {}
-    by_folds: dict[int, list[int]] = {}
-    for r in open_studies:
-        history = {
-            t["trial"]: Trial(t["trial"], t["C"], t["gamma"], t["fold_accuracy"], t["mean_accuracy"], t["state"], t["resumed"])
-            for t in logged[r["study_id"]]
-        }
-        states[r["study_id"]] = SearchState(
-            Space(r["c_low"], r["c_high"], r["gamma_low"], r["gamma_high"], int(r["sampler_seed"])),
-            int(r["n_trials"]), history,
-        )
-        by_folds.setdefault(int(r["n_folds"]), []).append(r["study_id"])
-    sid_of = {id(st): sid for sid, st in states.items()}
-
-    def append(batch) -> None:
-        now = datetime.datetime.now(datetime.timezone.utc)
-        rows = [
-            (sid_of[id(st)], t.trial, float(t.C), float(t.gamma), t.fold_accuracy, t.mean_accuracy, t.state, now, now)
-            for st, t in batch
-        ]
-        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(log_path)
-
-    for k, members in sorted(by_folds.items()):
-        run_searches(fold_setup(prep, k), [states[s] for s in members], on_round=append, max_rounds=max_rounds)
-    out = [
-        (sid, t.trial, float(t.C), float(t.gamma), None if t.mean_accuracy is None else float(t.mean_accuracy),
-         t.state, bool(t.resumed))
-        for sid, st in states.items() for t in st.trials.values()
-    ]
-    return spark.createDataFrame(out, RESUME_SCHEMA)
+    return trials_so_far().join(unfinished, "study_id", "left_semi").select(*columns, "resumed")

@@ -83,20 +83,28 @@ def test_reports_on_searches_and_landmarks(spark, labelled_only, majority):
 
 
 def test_stopped_resumption_fits_no_trial_twice(spark, base, tmp_path):
-    # A search made up for the test: of four planned trials one is done and one was cut off.
+    # A search made up for the test: of twelve planned trials ten are done and one was cut off.
     os.symlink(f"{base}/manifest.parquet", tmp_path / "manifest.parquet")
     studies = "study_id bigint, sampler_seed bigint, c_low double, c_high double, gamma_low double, gamma_high double, n_trials int, n_folds int"
-    spark.createDataFrame([(7, 42, 0.1, 10.0, 0.01, 0.1, 4, 2)], studies).write.parquet(str(tmp_path / "search_studies.parquet"))
-    done = [(7, 0, 1.0, 0.05, [0.7, 0.8], 0.75, "COMPLETE", None, None), (7, 1, 2.0, 0.05, None, None, "RUNNING", None, None)]
+    spark.createDataFrame([(7, 42, 0.1, 10.0, 0.01, 0.1, 12, 2)], studies).write.parquet(str(tmp_path / "search_studies.parquet"))
+    done = [(7, i, 1.0 + i, 0.05, [0.7, 0.8], 0.75, "COMPLETE", None, None) for i in range(10)] + [(7, 10, 2.0, 0.05, None, None, "RUNNING", None, None)]
     spark.createDataFrame(done, model_jobs.LOG_SCHEMA).write.parquet(str(tmp_path / "search_trials.parquet"))
     log = str(tmp_path / "log")
     model_jobs.resume_interrupted_search(spark, str(tmp_path), log, max_rounds=1)
     before = {r["trial"]: r["mean_accuracy"] for r in spark.read.parquet(log).collect()}
     out = {r["trial"]: r for r in model_jobs.resume_interrupted_search(spark, str(tmp_path), log).collect()}
     after = [r["trial"] for r in spark.read.parquet(log).collect()]
-    assert 1 in before and len(after) == len(set(after)) and set(before) <= set(after)
-    assert sorted(out) == [0, 1, 2, 3] and {t for t, r in out.items() if r["resumed"]} == set(after) == {1, 2, 3}
+    assert set(before) == {10} and len(after) == len(set(after)) and set(before) <= set(after)
+    assert sorted(out) == list(range(12)) and set(after) == {10, 11}
+    assert {t for t, r in out.items() if r["resumed"]} == set(after) - set(before)
     assert all(r["state"] == "COMPLETE" for r in out.values()) and all(out[t]["mean_accuracy"] == a for t, a in before.items())
+    assert model_jobs.resume_interrupted_search(spark, str(tmp_path), log).count() == 0
+    # Other labels in the same folder: nothing of the log holds for them.
+    (tmp_path / "manifest.parquet").unlink()
+    flipped = spark.read.parquet(f"{base}/manifest.parquet").withColumn(S.LABEL, F.coalesce(F.col("Age") > 30, F.lit(False)))
+    flipped.write.parquet(str(tmp_path / "manifest.parquet"))
+    anew = {r["trial"]: r for r in model_jobs.resume_interrupted_search(spark, str(tmp_path), log).collect()}
+    assert {t for t, r in anew.items() if r["resumed"]} == {10, 11} and anew[10]["mean_accuracy"] != out[10]["mean_accuracy"]
 
 
 def test_labelled_jobs_need_no_unlabelled_table(spark, labelled_only):
