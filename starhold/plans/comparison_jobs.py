@@ -1,4 +1,4 @@
-"""Comparisons: how stored runs rank and agree, and how far the two manifests' features lie apart."""
+"""Comparisons: how stored runs rank and agree, how far the two manifests' features lie apart, and what any run could reach."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starhold import schema as S
 from starhold import storage
-from starhold.operators.cleaning import distinct_passengers
+from starhold.operators.cleaning import distinct_passengers, fit_cleaning, spend_filled
 from starhold.operators.profiling import counts_below, unpivot_text
 from starhold.plans.cleaning_jobs import cleaned
 from starhold.plans.metric_jobs import run_rows
+from starhold.plans.sql_fragments import AGE_MEDIAN, CLEANED, DISTINCT_MANIFESTS, MODES
 from starhold.sources.tables import read_table
 
 ORDERED_FEATURES = [*S.SPEND, "AgeGroup"]
@@ -74,6 +75,26 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def accuracy_ceiling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best accuracy that any classifier of the ten cleaned features could reach on the labelled passengers.
+
+    Passengers that share all features get one prediction, so the rarer label among them is always wrong.
+    """
+    labelled = read_table(spark, base_dir, "manifest")
+    model = fit_cleaning(labelled)
+    features = [*[spend_filled(c).alias(c) for c in S.SPEND], model.age_group(), *[model.imputed_categorical(c) for c in S.CATEGORICAL]]
+    profiles = distinct_passengers(labelled).select(S.LABEL, *features).groupBy(*S.FEATURES).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(S.LABEL).alias("transported")
+    )
+    mixed = F.col("transported").between(1, F.col("n") - 1)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return profiles.agg(
+        total("n").alias("passengers"), F.count(F.lit(1)).alias("profiles"), F.count_if(mixed).alias("mixed_profiles"),
+        total(F.when(mixed, F.col("n"))).alias("mixed_passengers"),
+        total(F.greatest("transported", F.col("n") - F.col("transported"))).alias("best_correct"),
+    ).withColumn("accuracy_ceiling", F.try_divide("best_correct", "passengers"))
+
+
 # DuckDB SQL, over views named after the tables, stating what the jobs return; the tests compare.
 
 RUN_ROC_AUC_SQL = """
@@ -96,3 +117,9 @@ SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS common, count(*) FILTER
        count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_correct, count(*) FILTER (WHERE b.ok AND NOT a.ok) AS only_b_correct,
        count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS neither_correct, avg(CAST(a.ok AS INT)) AS accuracy_a, avg(CAST(b.ok AS INT)) AS accuracy_b
 FROM r a JOIN r b USING (PassengerId) WHERE a.run_id < b.run_id GROUP BY ALL"""
+
+ACCURACY_CEILING_SQL = f"""WITH {DISTINCT_MANIFESTS}, {MODES}, {AGE_MEDIAN}, {CLEANED},
+g AS (SELECT count(*) AS n, sum(Transported) AS y FROM cleaned WHERE source = 'labelled' GROUP BY {', '.join(S.FEATURES)})
+SELECT sum(n) AS passengers, count(*) AS profiles, count(*) FILTER (y > 0 AND y < n) AS mixed_profiles,
+       coalesce(sum(n) FILTER (y > 0 AND y < n), 0) AS mixed_passengers, sum(greatest(y, n - y)) AS best_correct,
+       sum(greatest(y, n - y)) / sum(n) AS accuracy_ceiling FROM g"""

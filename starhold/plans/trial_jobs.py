@@ -26,6 +26,31 @@ def distinct_trials(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "search_trials").dropDuplicates(["study_id", "trial"])
 
 
+def trial_sources(logged: DataFrame, resumed: DataFrame) -> DataFrame:
+    """Where each trial of the searches in ``resumed`` was finished: in the first log, by a later run, or not at all.
+
+    ``resumed`` has a ``resume_id`` that grows with the runs; of several runs that finished a trial, the first
+    counts. An attempt that was cut off never hides a finished one.
+    """
+    attempt = lambda df, by_run, run: df.select(
+        "study_id", "trial", F.when(
+            F.col("state").isin("COMPLETE", "FAIL"), F.struct(F.lit(by_run).alias("by_run"), run.alias("resume_id"), "mean_accuracy")
+        ).alias("finished"),
+    )
+    kind = resumed.schema["resume_id"].dataType
+    of_resumed = logged.join(resumed.select("study_id").distinct(), "study_id", "left_semi")
+    attempts = attempt(of_resumed, False, F.lit(None).cast(kind)).union(attempt(resumed, True, F.col("resume_id")))
+    return attempts.groupBy("study_id", "trial").agg(F.min("finished").alias("first")).select(
+        "study_id", "trial", F.when(F.col("first").isNull(), "unfinished").when(F.col("first.by_run"), "run").otherwise("log").alias("source"),
+        "first.resume_id", "first.mean_accuracy",
+    )
+
+
+def resume_log_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which trials of resumed searches came from the log, and which run fitted the others."""
+    return trial_sources(read_table(spark, base_dir, "search_trials"), read_table(spark, base_dir, "resumed_trials"))
+
+
 def best_completed(trials: DataFrame) -> DataFrame:
     """(study_id, trial, C, gamma, mean_accuracy, completed): best COMPLETE trial per study.
 
@@ -293,3 +318,11 @@ grid AS (
 SELECT study_id, rule, CAST(COALESCE(v, 0) AS BIGINT) AS violations FROM grid
 UNION ALL
 SELECT study_id, 'unknown_study', CAST(count(*) AS BIGINT) FROM r WHERE NOT known GROUP BY study_id"""
+
+RESUME_LOG_REPORT_SQL = """
+WITH a AS (SELECT study_id, trial, NULL AS resume_id, mean_accuracy, state FROM search_trials WHERE study_id IN (SELECT study_id FROM resumed_trials)
+           UNION ALL SELECT study_id, trial, resume_id, mean_accuracy, state FROM resumed_trials),
+r AS (SELECT *, row_number() OVER (PARTITION BY study_id, trial ORDER BY state NOT IN ('COMPLETE', 'FAIL'), resume_id NULLS FIRST) AS k FROM a)
+SELECT study_id, trial, CASE WHEN state NOT IN ('COMPLETE', 'FAIL') THEN 'unfinished' WHEN resume_id IS NULL THEN 'log' ELSE 'run' END AS source,
+       CASE WHEN state IN ('COMPLETE', 'FAIL') THEN resume_id END AS resume_id, CASE WHEN state IN ('COMPLETE', 'FAIL') THEN mean_accuracy END AS mean_accuracy
+FROM r WHERE k = 1"""
