@@ -293,12 +293,12 @@ def load_model(spark: SparkSession, path: str) -> tuple[CleaningModel, EncoderMo
     return CleaningModel.from_json(r["cleaning"]), EncoderModel.from_json(r["encoder"]), KernelSVMModel.from_json(r["classifier"])
 
 
-def score_with_saved(spark: SparkSession, path: str, manifest: DataFrame) -> DataFrame:
-    """Score a manifest-shaped table with a saved model; nothing is refitted."""
+def score_with_saved(spark: SparkSession, path: str, manifest: DataFrame, key: tuple[str, ...] = (S.KEY,)) -> DataFrame:
+    """Score a manifest-shaped table with a saved model, one row per ``key``; nothing is refitted."""
     cleaning, encoder, model = load_model(spark, path)
-    rows = cleaning.transform(manifest.dropDuplicates([S.KEY]).drop(S.LABEL), keep=[S.KEY])
-    feats = rows.select(S.KEY, encoder.features())
-    return score_rows(feats, model, "features", [S.KEY]).select(S.KEY, "decision", (F.col("decision") > 0).alias(S.LABEL))
+    rows = cleaning.transform(manifest.dropDuplicates(list(key)).drop(S.LABEL), keep=list(key))
+    feats = rows.select(*key, encoder.features())
+    return score_rows(feats, model, "features", list(key)).select(*key, "decision", (F.col("decision") > 0).alias(S.LABEL))
 
 
 def batch_score_saved_model(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS) -> DataFrame:
