@@ -10,7 +10,6 @@ from starhold import storage
 from starhold.operators.cleaning import distinct_passengers, fit_cleaning, spend_filled
 from starhold.operators.profiling import counts_below, unpivot_text
 from starhold.plans.cleaning_jobs import cleaned
-from starhold.plans.metric_jobs import run_rows
 from starhold.plans.sql_fragments import AGE_MEDIAN, CLEANED, DISTINCT_MANIFESTS, MODES
 from starhold.sources.tables import read_table
 
@@ -35,16 +34,25 @@ def run_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_pair_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every two stored runs compared on the passengers that both scored."""
-    rows = run_rows(spark, base_dir).where("prediction is not null and label is not null").select(
-        S.KEY, "run_id", (F.col("prediction") == F.col("label")).alias("right")
-    )
-    a, b = (rows.select(S.KEY, F.col("run_id").alias(f"run_{x}"), F.col("right").alias(x)) for x in "ab")
-    pairs = a.join(b, S.KEY).where("run_a < run_b").groupBy("run_a", "run_b").agg(
-        F.count(F.lit(1)).alias("common"), F.count_if(F.expr("a and b")).alias("both_correct"),
-        F.count_if(F.expr("a and not b")).alias("only_a_correct"), F.count_if(F.expr("b and not a")).alias("only_b_correct"),
-        F.count_if(F.expr("not a and not b")).alias("neither_correct"),
-    )
+    """Every two stored runs compared on the passengers that both scored.
+
+    Passengers are numbered and taken in blocks of 64. A run has two words per block, whose bits say whom
+    it scored and whom it got right, so two runs are compared by one row per block.
+    """
+    truth = distinct_passengers(read_table(spark, base_dir, "manifest")).select(S.KEY, S.LABEL)
+    # Stored, so that a repeated task numbers the same passengers alike.
+    stored = storage.write_table(truth, f"{storage.run_folder(spark, 'run_pair_comparison')}/passengers")
+    numbered = stored.withColumn("number", F.monotonically_increasing_id())
+    bit = F.expr("shiftleft(1L, cast(number & 63 as int))")
+    blocks = read_table(spark, base_dir, "run_predictions").where("predicted is not null").join(numbered, S.KEY).groupBy(
+        "run_id", F.shiftright("number", 6).alias("block")
+    ).agg(F.bit_or(bit).alias("scored"), F.bit_or(F.when(F.col("predicted") == F.col(S.LABEL), bit).otherwise(F.lit(0))).alias("right"))
+    a, b = (blocks.select("block", *[F.col(c).alias(f"{c}_{x}") for c in ("run_id", "scored", "right")]) for x in "ab")
+    total = lambda bits: F.sum(F.expr(f"bit_count(scored_a & scored_b & {bits})")).cast("bigint")
+    pairs = a.join(b, "block").where("run_id_a < run_id_b").groupBy(F.col("run_id_a").alias("run_a"), F.col("run_id_b").alias("run_b")).agg(
+        total("-1L").alias("common"), total("right_a & right_b").alias("both_correct"), total("right_a & ~right_b").alias("only_a_correct"),
+        total("~right_a & right_b").alias("only_b_correct"), total("~right_a & ~right_b").alias("neither_correct"),
+    ).where("common > 0")
     return pairs.withColumns({
         f"accuracy_{x}": (F.col("both_correct") + F.col(f"only_{x}_correct")) / F.col("common") for x in "ab"
     })

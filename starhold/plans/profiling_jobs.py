@@ -75,9 +75,13 @@ def column_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def head_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First five distinct labelled rows by PassengerId, every stored column unchanged."""
+    """First five distinct labelled rows by PassengerId, every stored column unchanged.
+
+    The five smallest ids are found first, so only their rows are read in full and shuffled.
+    """
     labelled = read_table(spark, base_dir, "manifest")
-    return distinct_passengers(labelled).orderBy(S.KEY).limit(5)
+    first = labelled.select(S.KEY).distinct().orderBy(S.KEY).limit(5)
+    return distinct_passengers(labelled.join(F.broadcast(first), S.KEY, "left_semi")).orderBy(S.KEY)
 
 
 def approx_age_median(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,7 +37,11 @@ def _manifest_flags(df: DataFrame, other_ids: DataFrame, labelled: bool) -> Data
 
 
 def validate_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violations per manifest and rule; offending rows go to quarantine, clean rows pass on."""
+    """Violations per manifest and rule.
+
+    Every distinct row is written once, to a table per manifest. Its partition ``clean=false`` is the
+    quarantine, where ``rules`` names what a row breaks; ``clean=true`` has the rows to pass on.
+    """
     labelled, unlabelled = read_manifests(spark, base_dir)
     folder = storage.run_folder(spark, "validate_manifest")
     parts = []
@@ -45,18 +49,13 @@ def validate_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         ("manifest", labelled, unlabelled, True),
         ("manifest_blind", unlabelled, labelled, False),
     ):
-        flags = storage.write_table(_manifest_flags(df, other, lab), f"{folder}/flagged/{name}")
-        counts = flags.agg(*[F.count_if(F.col(f"_r_{r}")).alias(r) for r in MANIFEST_RULES])
+        broken = F.array_compact(F.array(*[F.when(F.col(f"_r_{r}"), F.lit(r)) for r in MANIFEST_RULES]))
+        rows = _manifest_flags(df, other, lab).select(*df.columns, broken.alias("rules")).withColumn("clean", F.size("rules") == 0)
+        rows.write.partitionBy("clean").parquet(f"{folder}/{name}")
+        quarantine = spark.read.schema(rows.schema).parquet(f"{folder}/{name}").where(~F.col("clean"))
+        counts = quarantine.agg(*[F.count_if(F.array_contains("rules", r)).alias(r) for r in MANIFEST_RULES])
         stacked = ", ".join(f"'{r}', `{r}`" for r in MANIFEST_RULES)
         parts.append(counts.selectExpr(f"'{name}' AS table_name", f"stack({len(MANIFEST_RULES)}, {stacked}) AS (rule, violations)"))
-        any_rule = F.lit(False)
-        for r in MANIFEST_RULES:
-            any_rule = any_rule | F.col(f"_r_{r}")
-        rules = F.filter(F.array(*[F.when(F.col(f"_r_{r}"), F.lit(r)) for r in MANIFEST_RULES]), lambda x: x.isNotNull())
-        flags.where(any_rule).select(F.lit(name).alias("table_name"), *df.columns, rules.alias("rules")).write.parquet(
-            f"{folder}/quarantine/{name}"
-        )
-        flags.where(~any_rule).select(*df.columns).write.parquet(f"{folder}/clean/{name}")
     return parts[0].unionByName(parts[1])
 
 

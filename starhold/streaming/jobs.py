@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from starhold import schema as S
 from starhold import storage
 from starhold.functions import is_missing
-from starhold.operators.cleaning import distinct_passengers, fit_cleaning
-from starhold.plans.encoding_jobs import assembled, standin_decision, standin_landmarks
+from starhold.operators.cleaning import distinct_passengers
+from starhold.operators.encoding import fit_encoder
+from starhold.plans.encoding_jobs import prepare, standin_decision, standin_landmarks
 from starhold.plans.trial_jobs import progress_from, trial_aggregates
 from starhold.sources.tables import read_table
 
@@ -173,12 +174,11 @@ def stream_study_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_arrivals_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
-    labelled = read_table(spark, base_dir, "manifest")
-    cleaning = fit_cleaning(labelled)
-    feats, encoder = assembled(spark, base_dir, unlabelled=False)
-    decision = standin_decision(standin_landmarks(feats))
+    prep = prepare(spark, base_dir)
+    encoder = fit_encoder(prep.rows.where("split = 'train'"))
+    decision = standin_decision(standin_landmarks(prep.rows.select(S.KEY, "split", "label", encoder.features())))
     arrivals = stream_table(spark, base_dir, "manifest_blind").dropDuplicates([S.KEY])
-    cleaned = cleaning.transform(arrivals, keep=[S.KEY])
+    cleaned = prep.cleaning.transform(arrivals, keep=[S.KEY])
     scored = cleaned.select(S.KEY, encoder.features()).select(S.KEY, decision.alias("decision"))
     append_stream(scored.select(S.KEY, "decision", (F.col("decision") > 0).alias(S.LABEL)), paths)
 
