@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from starhold.llm.common import read_table, shingles_of, text_or_empty, words_of, written
 
-WHITE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+INK = r"[^\x20\x09-\x0D]"
+SYMBOL = "[#*$%&|<>]"
 
 #: A measure of the text, and the bounds below which a rule votes good and above which it votes bad.
 RULES: Mapping[str, tuple[str, float, float]] = {
@@ -47,9 +46,9 @@ VOTES = BAD, ABSTAIN, GOOD = -1, 0, 1
 LONG = 20
 
 
-def count_of(text: Column, characters: str) -> Column:
-    """How many of ``characters`` a text has."""
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+def count_of(text: Column, pattern: str) -> Column:
+    """How many matches of ``pattern`` a text has."""
+    return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -60,7 +59,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     n_stutters the words that equal the word before; n_symbol_words those that hold a symbol.
     """
     own = text_or_empty(text)
-    with_words = F.filter(F.split(own, "\n", -1), lambda line: F.translate(line, WHITE, "") != "")
+    with_words = F.filter(F.split(own, "\n", -1), lambda line: line.rlike(INK))
     arrays = docs.withColumns({"_words": words_of(own), "_lines": with_words})
     windows = arrays.withColumn("_windows", shingles_of("_words", 3))
     placed = windows.withColumn("_placed", F.expr("sort_array(transform(_windows, (h, i) -> struct(h, i)))"))
@@ -70,13 +69,13 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     return repeated.withColumns({
         "n_words": F.size("_words").cast("long"),
         "n_lines": F.size("_lines").cast("long"),
-        "word_chars": F.length(F.translate(own, WHITE, "")).cast("long"),
-        "n_symbols": count_of(own, SYMBOLS),
-        "n_capitals": count_of(own, CAPITALS),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": count_of(own, SYMBOL),
+        "n_capitals": count_of(own, "[A-Z]"),
         "n_shouts": count_of(own, "!"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.expr("size(array_distinct(flatten(transform(_repeated, i -> array(i, i + 1, i + 2)))))").cast("long"),
-        "n_symbol_words": F.size(F.filter("_words", lambda w: F.translate(w, SYMBOLS, "") != w)).cast("long"),
+        "n_symbol_words": count_of(own, f"{SYMBOL}{INK}*"),
         "n_long_words": F.size(F.filter("_words", lambda w: F.length(w) > LONG)).cast("long"),
         "n_stutters": F.expr("size(filter(_words, (w, i) -> w <=> get(_words, i - 1)))").cast("long"),
     }).drop("_words", "_lines", "_windows", "_placed", "_repeated")
