@@ -16,7 +16,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhold.llm.common import read_table, shingles_of, text_or_empty, words_of, written
+from starhold.llm.common import read_table, text_or_empty, words_of, written
 
 INK = r"[^\x20\x09-\x0D]"
 SYMBOL = "[#*$%&|<>]"
@@ -61,8 +61,12 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     own = text_or_empty(text)
     with_words = F.filter(F.split(own, "\n", -1), lambda line: line.rlike(INK))
     arrays = docs.withColumns({"_words": words_of(own), "_lines": with_words})
-    windows = arrays.withColumn("_windows", shingles_of("_words", 3))
-    placed = windows.withColumn("_placed", F.expr("sort_array(transform(_windows, (h, i) -> struct(h, i)))"))
+    hashes = "transform(_words, (w, i) -> xxhash64(w, get(_words, i + 1), get(_words, i + 2)))"
+    windows = arrays.withColumn("_windows", F.expr(f"slice({hashes}, 1, greatest(size(_words) - 2, 0))"))
+    # Sorted by hash, so that equal windows are neighbours; texts without equal ones need no sorting.
+    placed = windows.withColumn("_placed", F.expr(
+        "if(size(array_distinct(_windows)) < size(_windows), sort_array(transform(_windows, (h, i) -> struct(h, i))), array())"
+    ))
     repeated = placed.withColumn(
         "_repeated", F.expr("transform(filter(_placed, (x, i) -> x.h <=> get(_placed, i - 1).h or x.h <=> get(_placed, i + 1).h), x -> x.i)")
     )
