@@ -14,22 +14,24 @@ b and gamma.
 
 Solver. The hinge loss is replaced by its Huber smoothing with half-width h, and h shrinks
 geometrically towards a small floor while damped Newton steps are taken, so early steps see a
-smooth problem and late ones nearly the hinge. Each Newton iteration is one pass over the cached
-rows: a ``mapInArrow`` task computes, per Arrow batch and for every model being trained, the
-kernel block, margins, the losses along the current direction at several step lengths (the line
-search), gradients at four of them and the Hessian at the full step (from a seeded row sample
-once a model has more than HESSIAN_ROWS rows). The per-block sums are added up on the driver
-when their total size, known before the pass, is small, and otherwise by a JVM-side
-``Summarizer`` aggregate grouped by model. Only O(m^2) numbers per model and row block leave the
-tasks, whatever the row count. Many models (every fold of every trial of a search round) are
-trained in the same passes, so the number of Spark jobs does not grow with the number of models.
+smooth problem and late ones nearly the hinge. Each Newton iteration is one pass over the stored
+rows: a ``mapInArrow`` task computes, for every model being trained, kernel blocks, margins, the
+losses along the current direction at several step lengths (the line search), gradients at four of
+them and the Hessian at the full step. The sums of the tasks are added up by a JVM-side ``Summarizer`` aggregate
+grouped by model. Only O(m^2) numbers per model and task leave the tasks, whatever the row count.
+Many models (every fold of every trial of a search round) are trained in the same passes, so the
+number of Spark jobs does not grow with the number of models.
+
+Start. Where the rows carry seeded numbers, every model first solves the same problem on about
+START_ROWS of its rows, each in a task of its own. That point is close to the solution, so a few passes
+over all rows, with the same loss and the same stopping rule, are enough to reach it.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -56,8 +58,14 @@ PROBES = (6, 4, 2, 1)
 # A guard against endless passes; fits take up to about 40. What isn't converged by then counts as failed.
 DEFAULT_MAX_PASSES = 500
 DEFAULT_TOL = 1e-3
-# Rows per model whose curvature enters the Hessian; larger tables use a seeded sample.
-HESSIAN_ROWS = 50_000
+# Rows, about, that give a model its starting point.
+START_ROWS = 50_000
+# Rows of that sample on which a model's starting point is sought first.
+FIRST_ROWS = 8_000
+# Rows of a kernel block, so that it stays in a core's cache.
+BLOCK_ROWS = 512
+# Newton steps on a sample, at most; what isn't solved by then is still a start.
+START_PASSES = 100
 
 
 def squared_distances(x: np.ndarray, landmarks: np.ndarray, landmark_norms: np.ndarray | None = None) -> np.ndarray:
@@ -86,11 +94,6 @@ def _huber(t: np.ndarray, h: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return val, d1, d2
 
 
-def _huber_value(t: np.ndarray, h: float) -> float:
-    z = 1.0 - t
-    return float(np.sum(np.where(z >= h, z, np.where(z > -h, (z + h) ** 2 / (4.0 * h), 0.0))))
-
-
 def _matrix(column: pa.Array, n: int) -> np.ndarray:
     """A list<double> Arrow column of equal-length rows as an (n, d) array."""
     if isinstance(column, pa.ChunkedArray):
@@ -99,79 +102,95 @@ def _matrix(column: pa.Array, n: int) -> np.ndarray:
     return values.reshape(n, -1) if n else values.reshape(0, 0)
 
 
-def _emit(acc: dict[int, np.ndarray]):
+def _emit(acc: dict[int, list]):
     if not acc:
         return
     keys = sorted(acc)
-    flat = np.concatenate([acc[k] for k in keys])
+    sums = {k: _flat(acc[k]) for k in keys}
     offsets = np.zeros(len(keys) + 1, dtype=np.int32)
-    offsets[1:] = np.cumsum([acc[k].size for k in keys])
+    offsets[1:] = np.cumsum([sums[k].size for k in keys])
     yield pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+        [pa.array(keys, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([sums[k] for k in keys])))],
         names=["task", "v"],
     )
 
 
+def _flat(sums: list) -> np.ndarray:
+    """A model's sums, the Hessian's upper triangle last."""
+    vector, hessian = sums
+    return vector if hessian is None else np.concatenate([vector, hessian[np.triu_indices(len(hessian))]])
+
+
 def _pass_partition(batches, params):
     """One solver pass over a partition: per-model loss grid and derivatives, summed."""
     p = params.value
-    acc: dict[int, np.ndarray] = {}
+    acc: dict[int, list] = {}
     for rb in batches:
         if rb.num_rows:
-            _pass_batch(rb, p["tasks"], p["landmarks"], acc)
+            _add_sums(_Rows.of(rb), p["tasks"], p["landmarks"], acc)
     yield from _emit(acc)
 
 
-def _pass_batch(rb, tasks, landmark_sets, acc) -> None:
-    grid = np.asarray(STEP_GRID)
-    n = rb.num_rows
-    y = 2.0 * rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64) - 1.0
-    fold = rb.column("fold").to_numpy(zero_copy_only=False)
-    u = rb.column("_u").to_numpy(zero_copy_only=False)
-    x = _matrix(rb.column("features"), n)
-    dists: dict[int, np.ndarray] = {}
+@dataclass
+class _Rows:
+    """Training rows as arrays: features, labels as -1 and 1, folds and seeded numbers."""
+
+    x: np.ndarray
+    y: np.ndarray
+    fold: np.ndarray
+    u: np.ndarray
+
+    @staticmethod
+    def of(rb: pa.RecordBatch | pa.Table) -> "_Rows":
+        y = 2.0 * rb.column("label").to_numpy().astype(np.float64) - 1.0
+        return _Rows(_matrix(rb.column("features"), rb.num_rows), y, rb.column("fold").to_numpy(), rb.column("_u").to_numpy())
+
+    def at(self, rows) -> "_Rows":
+        return _Rows(self.x[rows], self.y[rows], self.fold[rows], self.u[rows])
+
+
+def _add_sums(data: _Rows, tasks: list[dict], landmark_sets: dict, acc: dict[int, list]) -> None:
+    """Add every model's sums over some rows to ``acc``; models with the same landmarks and rows share the distances."""
+    together: dict[tuple, list[dict]] = {}
     for t in tasks:
-        lk = t["landmark_set"]
-        if lk not in dists:
-            marks, norms, shift, scale = landmark_sets[lk]
-            dists[lk] = squared_distances(x if scale is None else (x - shift) * scale, marks, norms)
-        excl = t["exclude_fold"]
-        if t["mode"] == "eval":
-            rows = (fold == excl) if excl is not None else np.ones(n, dtype=bool)
-            k = np.exp(-t["gamma"] * dists[lk][rows])
-            dec = k @ t["beta"] + t["b"]
-            pred = (dec > 0).astype(np.float64)
-            yy = (y[rows] > 0).astype(np.float64)
-            out = np.array([float(np.sum(pred == yy)), float(rows.sum())])
-        else:
-            rows = (fold != excl) if excl is not None else slice(None)
-            k = np.exp(-t["gamma"] * dists[lk][rows])
-            yy = y[rows]
-            f0 = k @ t["beta"] + t["b"]
-            df = k @ t["dbeta"] + t["db"]
-            parts = [np.array([_huber_value(yy * (f0 + a * df), t["h_loss"]) for a in grid])]
-            probes = PROBES if t["has_dir"] else PROBES[:1]
-            mm = k.shape[1]
-            for q in probes:
-                _, d1, d2 = _huber(yy * (f0 + grid[q] * df), t["h_stat"])
-                parts += [np.array([float(np.sum(d1 * yy)), float(np.sum(d2)), float(yy.size)]), k.T @ (d1 * yy)]
-                if q == probes[0]:
-                    band_w = d2
-            # The Hessian is gathered at the full step only; shorter accepted steps reuse it.
-            band = band_w > 0
-            frac = t["hessian_fraction"]
-            if frac < 1.0:
-                band &= u[rows] < frac
-            kb = k[band]
-            w2 = band_w[band] / frac
-            upper = np.triu_indices(mm)
-            if kb.shape[0]:
-                parts += [w2 @ kb, ((kb * w2[:, None]).T @ kb)[upper]]
-            else:
-                parts += [np.zeros(mm), np.zeros(upper[0].size)]
-            out = np.concatenate(parts)
-        key = t["task"]
-        acc[key] = out if key not in acc else acc[key] + out
+        together.setdefault((t["landmark_set"], t["exclude_fold"], t["mode"]), []).append(t)
+    for (lk, excl, mode), group in together.items():
+        rows = data if excl is None else data.at((data.fold == excl) if mode == "eval" else (data.fold != excl))
+        marks, norms, shift, scale = landmark_sets[lk]
+        for i in range(0, len(rows.y), BLOCK_ROWS):
+            block = rows.at(slice(i, i + BLOCK_ROWS))
+            dist = squared_distances(block.x if scale is None else (block.x - shift) * scale, marks, norms)
+            for t in group:
+                k = dist * -t["gamma"]
+                np.exp(k, out=k)
+                if mode == "eval":
+                    right = ((k @ t["beta"] + t["b"]) > 0) == (block.y > 0)
+                    vector, hessian = np.array([float(np.sum(right)), float(right.size)]), None
+                else:
+                    vector, hessian = _fit_sums(k, block, t)
+                if t["task"] not in acc:
+                    acc[t["task"]] = [vector, hessian if mode == "eval" or hessian is not None else np.zeros((k.shape[1],) * 2)]
+                else:
+                    acc[t["task"]][0] += vector
+                    if hessian is not None:
+                        acc[t["task"]][1] += hessian
+
+
+def _fit_sums(k: np.ndarray, block: _Rows, t: dict) -> tuple[np.ndarray, np.ndarray | None]:
+    """Losses of the step grid, gradient sums of the probes and the Hessian (None without rows in its band)."""
+    grid, y = np.asarray(STEP_GRID), block.y
+    probes = list(PROBES if t["has_dir"] else PROBES[:1])
+    along = k @ np.column_stack([t["beta"], t["dbeta"]]) + (t["b"], t["db"])
+    margins = y * (along[:, 0] + grid[:, None] * along[:, 1])
+    losses = _huber(margins, t["h_loss"])[0].sum(axis=1)
+    _, d1, d2 = _huber(margins[probes], t["h_stat"])
+    d1 *= y
+    gradients = np.column_stack([d1.sum(axis=1), d2.sum(axis=1), np.full(len(probes), float(y.size)), d1 @ k])
+    # The Hessian is gathered at the full step only; shorter accepted steps reuse it.
+    band = d2[0] > 0
+    kb, weight = k[band], d2[0][band]
+    hessian = (kb * weight[:, None]).T @ kb if len(kb) else None
+    return np.concatenate([losses, gradients.ravel(), weight @ kb]), hessian
 
 
 def _run_pass(data: DataFrame, params: dict) -> dict[int, np.ndarray]:
@@ -316,48 +335,28 @@ def _landmark_sets(tasks: list[FitTask]) -> tuple[dict[int, tuple], list[int]]:
     return sets, set_of
 
 
-def _hessian_fractions(data: DataFrame, tasks: list[FitTask], hessian_rows: int) -> list[float]:
-    """Share of each model's rows whose curvature enters its Hessian.
-
-    Loss and gradient always use every row. The Hessian only shapes the Newton direction (the
-    line search guards every step), so it is taken from a seeded sample of about hessian_rows
-    rows (subsampled Newton, Byrd et al. 2011), which keeps its O(m^2) per-row cost from
-    growing with the table. Rows carry their seeded uniform number in ``_u``.
-    """
-    if "_u" not in data.columns:
-        return [1.0] * len(tasks)
+def _training_rows(data: DataFrame, tasks: list[FitTask]) -> list[int]:
+    """Rows that each model is trained on."""
     if "fold" in data.columns:
         per_fold = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
     else:
         per_fold = {None: data.count()}
     total = sum(per_fold.values())
-    out = []
-    for t in tasks:
-        n = total - per_fold.get(t.exclude_fold, 0) if t.exclude_fold is not None else total
-        out.append(1.0 if n <= hessian_rows else hessian_rows / n)
-    return out
+    return [total - per_fold.get(t.exclude_fold, 0) if t.exclude_fold is not None else total for t in tasks]
 
 
-def fit_many(
-    data: DataFrame,
-    tasks: list[FitTask],
-    max_passes: int = DEFAULT_MAX_PASSES,
-    tol: float = DEFAULT_TOL,
-    hessian_rows: int = HESSIAN_ROWS,
-) -> list[KernelSVMModel]:
-    """Train every task in shared passes over ``data`` (columns label, optional fold, features).
+def _settled(st: _State, objective: float, tol: float) -> bool:
+    """Whether the Newton decrement at the current point of the final problem is small: no step would gain much."""
+    return st.h <= H_FLOOR * (1 + 1e-12) and st.damping <= 0.1 and -st.gdot <= 0.1 * tol * max(1.0, abs(objective))
+
+
+def _newton(states: list[_State], set_of: list[int], run_pass, max_passes: int, tol: float) -> None:
+    """Take Newton steps for all models together; ``run_pass`` gives the sums over their rows for a list of models.
 
-    ``data`` should be cached or checkpointed; each pass is one Spark job. A pass evaluates each
-    model at its probe point (the full damped Newton step): if the step decreases the objective
-    enough it is taken; otherwise the longest sufficient step of the grid is taken, or, when none
-    is, the damping grows and a shorter direction is tried from the same statistics.
+    A pass evaluates each model at its probe point (the full damped Newton step): if the step
+    decreases the objective enough it is taken; otherwise the longest sufficient step of the grid is
+    taken, or, when none is, the damping grows and a shorter direction is tried from the same statistics.
     """
-    sets, set_of = _landmark_sets(tasks)
-    fractions = _hessian_fractions(data, tasks, hessian_rows)
-    states = []
-    for t in tasks:
-        W = nystroem_map(t.landmarks, t.gamma)
-        states.append(_State(task=t, W=W, w=np.zeros(W.shape[1])))
     for _ in range(max_passes):
         active = [i for i, st in enumerate(states) if not st.done]
         if not active:
@@ -373,10 +372,8 @@ def fit_many(
                 "beta": st.W @ st.w, "b": st.b,
                 "dbeta": st.W @ st.dw if has_dir else np.zeros(m), "db": st.db if has_dir else 0.0,
                 "h_loss": st.h, "h_stat": st.h_next if has_dir else st.h, "has_dir": has_dir,
-                "hessian_fraction": fractions[i],
             })
-        used = {s["landmark_set"] for s in specs}
-        stats = _run_pass(data, {"tasks": specs, "landmarks": {k: v for k, v in sets.items() if k in used}})
+        stats = run_pass(specs)
         for i in active:
             st = states[i]
             st.passes += 1
@@ -388,6 +385,7 @@ def fit_many(
             if st.dw is None:
                 st.stats = _probe_block(s, m, 0, 1)
                 _direction(st)
+                st.done = _settled(st, 0.5 * float(st.w @ st.w) + st.task.C * losses[0], tol)
                 continue
             j = [_objective(st, a, losses[k]) for k, a in enumerate(STEP_GRID)]
             j0 = j[0]
@@ -406,6 +404,7 @@ def fit_many(
                     st.dw = None
                     continue
                 _direction(st)
+                st.done = _settled(st, j[PROBES[probe]], tol)
                 st.h_next = max(H_FLOOR, st.h * H_SHRINK)
             elif good:
                 alpha = STEP_GRID[max(good)]
@@ -421,6 +420,84 @@ def fit_many(
                 st.damping = max(st.damping * 10.0, 1.0)
                 st.h_next = st.h
                 _direction(st)
+
+
+def _starting_point(task: FitTask, landmark_set: tuple, sample: _Rows, n_rows: float, tol: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept that solve a model's problem on sampled rows, its penalty scaled up to ``n_rows`` rows."""
+    rows = sample if task.exclude_fold is None else sample.at(sample.fold != task.exclude_fold)
+    marks, norms, shift, scale = landmark_set
+    blocks = []  # rows with their kernel values, which all steps use
+    for i in range(0, len(rows.y), BLOCK_ROWS):
+        block = rows.at(slice(i, i + BLOCK_ROWS))
+        x = block.x if scale is None else (block.x - shift) * scale
+        blocks.append((np.exp(-task.gamma * squared_distances(x, marks, norms)), block))
+    W = nystroem_map(task.landmarks, task.gamma)
+    w, b, h = np.zeros(W.shape[1]), 0.0, H_START
+    if not blocks:
+        return w, b
+    for some in (blocks[: FIRST_ROWS // BLOCK_ROWS], blocks):
+
+        def run_pass(specs: list[dict]) -> dict[int, np.ndarray]:
+            vectors, hessians = zip(*(_fit_sums(k, block, specs[0]) for k, block in some))
+            return {0: _flat([sum(vectors), sum((m for m in hessians if m is not None), np.zeros((len(marks),) * 2))])}
+
+        scaled = replace(task, C=task.C * n_rows / sum(len(block.y) for _, block in some))
+        st = _State(task=scaled, W=W, w=w, b=b, h=h, h_next=h)
+        _newton([st], [0], run_pass, START_PASSES, tol)
+        w, b, h = st.w, st.b, H_FLOOR
+    return w, b
+
+
+def _starting_points(data: DataFrame, states: list[_State], sets: dict, set_of: list[int], sizes: list[int], share: float, tol: float) -> None:
+    """Move every model to the solution on the ``share`` of rows with the smallest numbers; each is sought in a task of its own."""
+    spark = data.sparkSession
+    fold = F.col("fold") if "fold" in data.columns else F.lit(-1).alias("fold")
+    sample = _Rows.of(data.where(F.col("_u") < share).select("label", fold, "_u", "features").toArrow())
+    sample = sample.at(np.lexsort((*sample.x.T, sample.y, sample.u)))
+    bc = spark.sparkContext.broadcast((sample, [st.task for st in states], sets, set_of, sizes))
+
+    def solve(batches):
+        sample, tasks, sets, set_of, sizes = bc.value
+        for rb in batches:
+            for i in rb.column("id").to_pylist():
+                w, b = _starting_point(tasks[i], sets[set_of[i]], sample, sizes[i], tol)
+                yield pa.RecordBatch.from_pylist([{"id": i, "w": w.tolist(), "b": float(b)}])
+
+    try:
+        found = spark.range(0, len(states), 1, len(states)).mapInArrow(solve, "id long, w array<double>, b double").collect()
+    finally:
+        bc.destroy()
+    for r in found:
+        st = states[r["id"]]
+        st.w, st.b, st.h, st.h_next = np.array(r["w"]), r["b"], H_FLOOR, H_FLOOR
+
+
+def fit_many(
+    data: DataFrame,
+    tasks: list[FitTask],
+    max_passes: int = DEFAULT_MAX_PASSES,
+    tol: float = DEFAULT_TOL,
+    start_rows: int = START_ROWS,
+) -> list[KernelSVMModel]:
+    """Train every task in shared passes over ``data`` (columns label, optional fold and _u, features).
+
+    ``data`` should be cached or checkpointed; each pass is one Spark job. Rows with seeded numbers
+    ``_u`` give the models a starting point near the solution.
+    """
+    sets, set_of = _landmark_sets(tasks)
+    sizes = _training_rows(data, tasks) if "_u" in data.columns else []
+    states = []
+    for t in tasks:
+        W = nystroem_map(t.landmarks, t.gamma)
+        states.append(_State(task=t, W=W, w=np.zeros(W.shape[1])))
+    if sizes:
+        _starting_points(data, states, sets, set_of, sizes, start_rows / max(*sizes, 1), tol)
+
+    def run_pass(specs: list[dict]) -> dict[int, np.ndarray]:
+        used = {s["landmark_set"] for s in specs}
+        return _run_pass(data, {"tasks": specs, "landmarks": {k: v for k, v in sets.items() if k in used}})
+
+    _newton(states, set_of, run_pass, max_passes, tol)
     models = []
     for st in states:
         models.append(KernelSVMModel(

@@ -44,6 +44,18 @@ def test_agrees_with_exact_solver_when_every_row_is_a_landmark(spark, data_root)
     assert np.mean(ours == yv) > max(np.mean(yv), 1 - np.mean(yv))
 
 
+def test_numbered_rows_need_few_passes_for_the_same_model(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 3))
+    y = (x[:, 0] * x[:, 1] + 0.3 * rng.normal(size=3000) > 0).astype(int)
+    df = _frame(spark, x, y).cache()
+    task = svm.FitTask(x[:40], 0.5, 1.0)
+    [plain] = svm.fit_many(df, [task])
+    [started] = svm.fit_many(df.withColumn("_u", F.rand(3)).cache(), [task], start_rows=1000)
+    assert started.converged and 2 * started.passes < plain.passes
+    assert np.mean((started.decision(x) > 0) == (plain.decision(x) > 0)) > 0.99
+
+
 def test_scoring_ignores_order_and_partitioning(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 3))
