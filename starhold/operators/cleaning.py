@@ -92,10 +92,15 @@ def fit_cleaning(labelled: DataFrame) -> CleaningModel:
     """
     distinct = distinct_passengers(labelled.select(S.KEY, *S.CATEGORICAL, "Age")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        modes = collect_modes(distinct, S.CATEGORICAL)
-        medians = exact_medians(distinct, ["Age"])
+        return fit_distinct(distinct)
     finally:
         distinct.unpersist()
+
+
+def fit_distinct(distinct: DataFrame) -> CleaningModel:
+    """As ``fit_cleaning``, on a stored table that has every passenger once."""
+    modes = collect_modes(distinct, S.CATEGORICAL)
+    medians = exact_medians(distinct, ["Age"])
     return CleaningModel(modes=modes, age_median=medians["Age"][0])
 
 

@@ -1,13 +1,15 @@
 """RBF kernel pieces: the 'scale' gamma and kernel similarities to a few landmark rows.
 
-Similarities to a handful of fixed landmarks stay JVM-side as higher-order array expressions.
-The model's own kernel map over hundreds of landmarks runs in Arrow batches (see ``svm``).
+Similarities are computed for whole Arrow batches, as is the model's own kernel map over hundreds of
+landmarks (see ``svm``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,17 @@ def gamma_scale(df: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
-def squared_distance(features: str | Column, point: Sequence[float]) -> Column:
-    """Squared Euclidean distance from each row's vector to a fixed point."""
-    c = F.col(features) if isinstance(features, str) else features
-    lit = F.array(*[F.lit(float(v)) for v in point])
-    diffs = F.zip_with(c, lit, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def rbf_similarities(features: str | Column, landmarks: Sequence[Sequence[float]], gamma: float) -> Column:
-    """Array of exp(-gamma * ||x - landmark_j||^2), in landmark order."""
-    return F.array(*[F.exp(F.lit(-float(gamma)) * squared_distance(features, p)) for p in landmarks])
+    """Array of exp(-gamma * ||x - landmark_j||^2), in landmark order; exactly 1 for a row equal to the landmark."""
+    points = np.array(landmarks, dtype=np.float64).reshape(len(landmarks), -1)
+
+    @F.arrow_udf("array<double>")
+    def similarities(vectors: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), points.shape[1])
+        distances = np.zeros((len(vectors), len(points)))
+        for i in range(points.shape[1]):
+            distances += (x[:, i, None] - points[:, i]) ** 2
+        ends = np.arange(len(vectors) + 1, dtype=np.int32) * len(points)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.exp(-gamma * distances).ravel()))
+
+    return similarities(features)

@@ -7,7 +7,8 @@ Per-class ranks are computed without a window over a whole class (which would pu
 one task): rows are bucketed by a hex prefix of h, bucket sizes per class are counted (a small
 table whose size is fixed by the prefix length), running offsets are broadcast, and rows are
 numbered within (class, bucket). Prefix order equals hash order, so offset + local number is the
-global rank within the class.
+global rank within the class. A holdout split only has to know on which side of a class's quota a row
+lies: the bucket tells that for all rows but those of the one bucket in which the quota ends.
 """
 
 from __future__ import annotations
@@ -82,14 +83,35 @@ def stratified_split(
     key: str = S.KEY,
     fraction: float = S.VALIDATION_FRACTION,
     seed: int = S.SPLIT_SEED,
-    n_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``split`` ('train' or 'validation') with exact per-class validation quotas."""
-    hashed = df.withColumn("_h", md5_rank_key("split", seed, F.col(key)))
-    ranked, sizes = rank_within_class(hashed, label, "_h", key, n_rows)
-    quotas = holdout_quotas(sizes, fraction)
-    split = F.when(F.col("rank0") < _label_lookup(label, quotas), F.lit("validation")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_h", "rank0")
+    """Add ``split`` ('train' or 'validation') with exact per-class validation quotas.
+
+    ``df`` is read three times, so it should be stored. Only rows of a bucket in which a quota ends are sorted.
+    """
+    hashed = df.withColumn("_h", md5_rank_key("split", seed, F.col(key))).withColumn("_bucket", F.substring("_h", 1, _MAX_DIGITS))
+    hashed = hashed.where(F.col(label).isNotNull() & F.col("_h").isNotNull())
+    buckets: dict[int, list[tuple[str, int]]] = {}
+    for r in hashed.groupBy(label, "_bucket").count().collect():  # at most 16**_MAX_DIGITS rows a class
+        buckets.setdefault(r[label], []).append((r["_bucket"], r["count"]))
+    quotas = holdout_quotas({c: sum(n for _, n in found) for c, found in buckets.items()}, fraction)
+    before, at_end = F.lit(False), F.lit(False)
+    left: dict[int, int] = {}
+    for c, found in buckets.items():
+        left[c], end = quotas[c], "g"  # after all hex digits: the whole class is held out
+        for bucket, n in sorted(found):
+            if n > left[c]:
+                end = bucket
+                break
+            left[c] -= n
+        before = before | ((F.col(label) == c) & (F.col("_bucket") < end))
+        at_end = at_end | ((F.col(label) == c) & (F.col("_bucket") == end))
+    side = lambda held_out: F.when(held_out, F.lit("validation")).otherwise(F.lit("train"))
+    columns = [label, *[c for c in df.columns if c != label]]
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("_h", key))
+    ending = hashed.where(at_end).withColumn("_rank", rank)
+    return hashed.where(~at_end).select(*columns, side(before).alias("split")).unionAll(
+        ending.select(*columns, side(F.col("_rank") <= _label_lookup(label, left)).alias("split"))
+    )
 
 
 def stratified_kfold(

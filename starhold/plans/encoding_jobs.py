@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhold import schema as S
-from starhold.operators.cleaning import CleaningModel, distinct_passengers, fit_cleaning
+from starhold.operators.cleaning import CleaningModel, distinct_passengers, fit_distinct
 from starhold.operators.encoding import EncoderModel, fit_encoder, layout_frame
 from starhold.operators.encoding import scaler_statistics as scaler_stats
 from starhold.operators.kernel import gamma_scale as gamma_scale_of
@@ -17,7 +17,7 @@ from starhold.operators.splitting import smallest_by_hash
 from starhold.operators.splitting import stratified_split as assign_split
 from starhold.plans.sql_fragments import AGE_MEDIAN, CLEANED, DISTINCT_MANIFESTS, MODES, SPLIT
 from starhold.sources.tables import read_table
-from starhold.storage import cut_lineage
+from starhold.storage import run_folder, write_table
 
 # Gamma and landmark count of the fixed stand-in kernel model used to check the scoring path.
 STANDIN_GAMMA = 0.1
@@ -34,18 +34,19 @@ class Prepared:
 
 def prepare(spark: SparkSession, base_dir: str, unlabelled: bool = False) -> Prepared:
     """Cleaned labelled rows with their split; ``unlabelled`` adds the rows to score."""
-    labelled = read_table(spark, base_dir, "manifest")
-    cleaning = fit_cleaning(labelled)
-    distinct = distinct_passengers(labelled).withColumn("source", F.lit(S.LABELLED))
-    # Stored before the split, which reads its rows several times.
-    rows = cut_lineage(cleaning.transform(distinct).withColumnRenamed(S.LABEL, "label"))
-    rows = assign_split(rows, "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
+    folder = run_folder(spark, "prepared")
+    used = [S.KEY, "Age", *S.SPEND, *S.CATEGORICAL]
+    # Every passenger once, stored by columns: the fits and the split each read a few of them.
+    distinct = write_table(distinct_passengers(read_table(spark, base_dir, "manifest").select(*used, S.LABEL)), f"{folder}/distinct")
+    cleaning = fit_distinct(distinct)
+    cleaned = cleaning.transform(distinct.withColumn("source", F.lit(S.LABELLED))).withColumnRenamed(S.LABEL, "label")
+    rows = assign_split(cleaned, "label", S.KEY, S.VALIDATION_FRACTION, S.SPLIT_SEED)
     if unlabelled:
-        blind = distinct_passengers(read_table(spark, base_dir, "manifest_blind")).withColumn("source", F.lit(S.UNLABELLED))
+        blind = distinct_passengers(read_table(spark, base_dir, "manifest_blind").select(*used)).withColumn("source", F.lit(S.UNLABELLED))
         rows = rows.unionByName(
             cleaning.transform(blind).withColumn("label", F.lit(None).cast("int")).withColumn("split", F.lit("unlabelled"))
         )
-    return Prepared(cut_lineage(rows), cleaning)
+    return Prepared(write_table(rows, f"{folder}/rows"), cleaning)
 
 
 def fitted(spark: SparkSession, base_dir: str, unlabelled: bool = True) -> tuple[DataFrame, EncoderModel]:
@@ -94,16 +95,18 @@ def gamma_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     return gamma_scale_of(feats.where(F.col("split") == "train"))
 
 
-def standin_landmarks(feats: DataFrame, m: int = STANDIN_LANDMARKS) -> list:
-    """Rows of landmark rank 1 to m among training rows, with features and label, in rank order."""
-    top = smallest_by_hash(feats.where(F.col("split") == "train"), "landmark", S.SPLIT_SEED, m)
-    return sorted(top.select("rank", "features", "label").collect(), key=lambda r: r["rank"])
+def standin_landmarks(rows: DataFrame, encoder: EncoderModel, m: int = STANDIN_LANDMARKS) -> list:
+    """Rows of landmark rank 1 to m among cleaned training rows, with features and label, in rank order."""
+    top = smallest_by_hash(rows.where(F.col("split") == "train").select(S.KEY), "landmark", S.SPLIT_SEED, m)
+    chosen = rows.join(F.broadcast(top), S.KEY).select("rank", encoder.features(), "label")
+    return sorted(chosen.collect(), key=lambda r: r["rank"])
 
 
 def rbf_kernel_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """RBF similarities (gamma 0.1) of every passenger to the first eight landmarks."""
-    feats, _ = assembled(spark, base_dir)
-    marks = standin_landmarks(feats)
+    rows, encoder = fitted(spark, base_dir)
+    marks = standin_landmarks(rows, encoder)
+    feats = rows.select(S.KEY, encoder.features())
     return feats.select(S.KEY, rbf_similarities("features", [r["features"] for r in marks], STANDIN_GAMMA).alias("kernel"))
 
 
@@ -116,9 +119,9 @@ def standin_decision(marks: list) -> F.Column:
 
 def standin_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cleaned passenger scored by the fixed stand-in kernel model."""
-    feats, _ = assembled(spark, base_dir)
-    decision = standin_decision(standin_landmarks(feats))
-    scored = feats.select(S.KEY, "split", decision.alias("decision"))
+    rows, encoder = fitted(spark, base_dir)
+    decision = standin_decision(standin_landmarks(rows, encoder))
+    scored = rows.select(S.KEY, "split", encoder.features()).select(S.KEY, "split", decision.alias("decision"))
     return scored.select(
         S.KEY, "split", "decision",
         (F.col("decision") > 0).cast("int").alias("prediction"),

@@ -176,7 +176,7 @@ def stream_study_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_arrivals_stream(spark: SparkSession, base_dir: str, paths: StreamPaths) -> None:
     prep = prepare(spark, base_dir)
     encoder = fit_encoder(prep.rows.where("split = 'train'"))
-    decision = standin_decision(standin_landmarks(prep.rows.select(S.KEY, "split", "label", encoder.features())))
+    decision = standin_decision(standin_landmarks(prep.rows, encoder))
     arrivals = stream_table(spark, base_dir, "manifest_blind").dropDuplicates([S.KEY])
     cleaned = prep.cleaning.transform(arrivals, keep=[S.KEY])
     scored = cleaned.select(S.KEY, encoder.features()).select(S.KEY, decision.alias("decision"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -124,6 +125,19 @@ def test_stratified_split_exact_and_partition_free(spark):
     assert holdout_quotas({0: 7, 1: 4}, 0.2) == {0: 2, 1: 1}
 
 
+def test_split_takes_the_rows_of_smallest_hash_and_sorts_few(spark):
+    rows = [(f"p{i:04d}", i % 3 % 2) for i in range(3000)] + [("p0000", 0)] * 50
+    df = spark.createDataFrame(rows, "PassengerId string, label int").cache()
+    split = stratified_split(df, "label")
+    got = {(r["label"], r["split"]): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    sizes = {c: sum(y == c for _, y in rows) for c in (0, 1)}
+    assert {c: got[c, "validation"] for c in sizes} == holdout_quotas(sizes, 0.2)
+    order = lambda r: hashlib.md5(f"split:42:{r['PassengerId']}".encode()).hexdigest()
+    for c in sizes:
+        held, kept = ([order(r) for r in split.where(f"label = {c} and split = '{s}'").collect()] for s in ("validation", "train"))
+        assert max(held) <= min(kept)
+
+
 def test_folds_balanced(spark):
     rows = [(f"p{i:03d}", i % 3 == 0) for i in range(101)]
     df = spark.createDataFrame(rows, "PassengerId string, y boolean").select("PassengerId", F.col("y").cast("int").alias("label"))
