@@ -51,8 +51,8 @@ def test_numbered_rows_need_few_passes_for_the_same_model(spark):
     df = _frame(spark, x, y).cache()
     task = svm.FitTask(x[:40], 0.5, 1.0)
     [plain] = svm.fit_many(df, [task])
-    [started] = svm.fit_many(df.withColumn("_u", F.rand(3)).cache(), [task], start_rows=1000)
-    assert started.converged and 2 * started.passes < plain.passes
+    [started] = svm.fit_many(df.withColumn("_u", F.rand(3)).cache(), [task])
+    assert started.converged and started.passes <= 3 < plain.passes
     assert np.mean((started.decision(x) > 0) == (plain.decision(x) > 0)) > 0.99
 
 
