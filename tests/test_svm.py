@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -56,6 +58,30 @@ def test_numbered_rows_need_few_passes_for_the_same_model(spark):
     assert np.mean((started.decision(x) > 0) == (plain.decision(x) > 0)) > 0.99
 
 
+def test_steps_from_few_rows_reach_the_solution_of_all_rows(spark, monkeypatch):
+    curvature, run_pass = set(), svm._run_pass
+    monkeypatch.setattr(svm, "_run_pass", lambda data, p: curvature.update(t["task"] for t in p["tasks"] if t["hessian"]) or run_pass(data, p))
+    rng = np.random.default_rng(4)
+    x = np.round(rng.exponential(size=(40_000, 4)), 1)
+    y = (rng.random(40_000) < 1 / (1 + np.exp(3 * np.sin(2 * x[:, 0]) - x[:, 1] + x[:, 2]))).astype(int)
+    df = _frame(spark, x, y).withColumn("_u", F.rand(3)).cache()
+    tasks = [svm.FitTask(x[:80], gamma, C) for gamma, C in ((0.3, 0.1), (0.03, 60.0), (0.8, 20.0))]
+    few = svm.fit_many(df, tasks, start_rows=8_000)
+    assert 0 not in curvature  # the second model, with few rows for its steep penalty, may need the curvature of all rows
+    for started, exact in zip(few, svm.fit_many(df.drop("_u"), tasks, tol=1e-6)):
+        assert started.converged
+        assert np.mean((started.decision(x) > 0) == (exact.decision(x) > 0)) > 0.97
+
+
+def test_executors_need_not_have_the_library(spark):
+    x = np.random.default_rng(5).normal(size=(50, 2))
+    df = _frame(spark, x, (x[:, 0] > 0).astype(int)).withColumn("_u", F.rand(3)).cache()
+    state = svm._State(task=svm.FitTask(x[:5], 1.0, 1.0), W=svm.nystroem_map(x[:5], 1.0), w=np.zeros(5))
+    sets, set_of = svm._landmark_sets([state.task])
+    sample = svm._Sample(df, [state], sets, set_of, [50], 1.0, 1e-3)
+    assert b"starhold" not in pickle.dumps(sample.shared.value)
+
+
 def test_scoring_ignores_order_and_partitioning(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 3))
