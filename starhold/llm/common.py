@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` as a table in the shared output folder: cuts lineage and survives lost executors."""
-    return write_table(df, run_folder(df.sparkSession, name))
+    return write_table(df, run_folder(df.sparkSession, name), **options)
 
 
 def gapless_ranks(df: DataFrame, key: str, counts: Mapping[int, int], order: list[str], name: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Main text of web pages, with a host's boilerplate found by sorting suffixes.
 
-Where markup names the article, its text is kept in full, also what it shares with other pages. The
-other pages of a host are put together to one stream of tokens, whose suffixes are sorted; runs of
+The pages of a host are put together to one stream of tokens, whose suffixes are sorted; runs of
 tokens found on a good share of the host's distinct pages are boilerplate. They are cut out, and all
-other words stay. The stream of a large host is split: what a share of all pages has, the same share
-of the pages has in one of the parts at least, so no run is missed.
+other words stay. Where markup names the article, only its text is read, and a run that many articles
+share is cut out only if many pages also have it outside of the article, as in a menu or footer. The
+stream of a large host is split: what a share of all pages has, the same share of the pages has in one of
+the parts at least, so no run is missed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -135,21 +137,22 @@ class OpenElements:
             self.end_from(place)
 
 
-def text_blocks(html: str) -> tuple[list[str], bool]:
-    """A page's text blocks without noise, and whether they come from an element that names the article.
+def text_blocks(html: str) -> tuple[list[str], bool, list[str]]:
+    """A page's text blocks without noise, whether they come from an element that names the article, and the text around it.
 
     Character references are decoded, and white space within a block becomes one space. A form, or an
     element named like noise, that holds the only article or main heading is a wrapper of the page.
     """
-    blocks, found, wrapped = read_blocks(html, frozenset())
-    return read_blocks(html, wrapped)[:2] if wrapped and not (found and blocks) else (blocks, found)
+    blocks, found, around, wrapped = read_blocks(html, frozenset())
+    return read_blocks(html, wrapped)[:3] if wrapped and not (found and blocks) else (blocks, found, around)
 
 
-def read_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[str], bool, frozenset[int]]:
+def read_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[str], bool, list[str], frozenset[int]]:
     """As ``text_blocks``; also the places of skipped elements that may be wrappers. Those in ``wrappers`` aren't skipped."""
     inside: list[str] = []
     outside: list[str] = []
     parts: list[str] = []
+    noise_parts: list[str] = []
     depth = 0  # open article elements
     elements = OpenElements()
     skipped: int | None = None  # place of the noise element being left out
@@ -165,10 +168,9 @@ def read_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[str], bool, f
 
     while at < len(html):
         tag = TAG.search(html, at)
-        if skipped is None:
-            text = html[at : tag.start() if tag else len(html)]
-            if text:
-                parts.append(unescape(text))
+        text = html[at : tag.start() if tag else len(html)]
+        if text:
+            (parts if skipped is None else noise_parts).append(unescape(text))
         if not tag:
             break
         at = tag.end()
@@ -184,6 +186,8 @@ def read_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[str], bool, f
         else:
             elements.make_way(name)
         if skipped is not None:
+            if name in STRUCTURE or name in GAPS:
+                noise_parts.append(" ")
             if len(elements) > skipped:
                 if not closing and name not in VOID:
                     while maybe and maybe[-1][0] >= len(elements):
@@ -208,12 +212,15 @@ def read_blocks(html: str, wrappers: frozenset[int]) -> tuple[list[str], bool, f
         elif name not in VOID:
             noise, may_wrap = is_noise(name, tag[3], depth > 0)
             if noise and tag.start() not in wrappers:
+                noise_parts.append(" ")
                 skipped, maybe = len(elements), [(len(elements), tag.start() if may_wrap else -1)]
             elif name in ("article", "main"):
                 depth, found = depth + 1, True
             elements.start(name)
     end_block()
-    return inside if found else outside, found, frozenset(wrapping)
+    noise_text = " ".join("".join(noise_parts).split())
+    around = outside + [noise_text] * bool(noise_text) if found else []
+    return inside if found else outside, found, around, frozenset(wrapping)
 
 
 def host_of(url: Column) -> Column:
@@ -222,16 +229,16 @@ def host_of(url: Column) -> Column:
 
 
 def parsed(html: str) -> Column:
-    """``blocks`` of an html column, and whether they are an article (``named``)."""
+    """``blocks`` of an html column, whether they are an article (``named``), and the text ``around`` it."""
 
-    @F.pandas_udf("struct<blocks: array<string>, named: boolean>")
+    @F.pandas_udf("struct<blocks: array<string>, named: boolean, around: array<string>>")
     def parse(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_blocks(h or "") for h in pages], columns=["blocks", "named"])
+        return pd.DataFrame([text_blocks(h or "") for h in pages], columns=["blocks", "named", "around"])
 
     return parse(html)
 
 
-def frequent_runs(pages: list[list[str]], run: int, least: int) -> list[tuple[int, int]]:
+def frequent_runs(pages: Sequence[Sequence], run: int, least: int) -> list[tuple[int, int]]:
     """Page and token at which one copy begins of each run of ``run`` tokens that ``least`` pages or more have.
 
     Suffixes of all pages are ranked by their first token, and each step ranks them by more tokens:
@@ -242,7 +249,7 @@ def frequent_runs(pages: list[list[str]], run: int, least: int) -> list[tuple[in
     if len(owner) < run:
         return []
     start = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    rank, depth = pd.factorize(np.array([t for p in pages for t in p], dtype=object))[0].astype(np.int64), 1
+    rank, depth = pd.factorize(np.concatenate([np.asarray(p) for p in pages if len(p)]))[0].astype(np.int64), 1
     while depth < run:
         step = min(depth, run - depth)
         rank = np.unique(rank[:-step] * (rank.max() + 1) + rank[step:], return_inverse=True)[1]
@@ -257,11 +264,29 @@ def frequent_runs(pages: list[list[str]], run: int, least: int) -> list[tuple[in
     return [(int(owner[i]), int(start[i])) for i in order[new_run][found >= least]]
 
 
-def without_shared_runs(pages: DataFrame, run: int = RUN, stream: int = STREAM) -> DataFrame:
+def token_codes(blocks: pd.Series) -> list[np.ndarray]:
+    """A 16-bit code for every token of each page. Equal tokens have equal codes, different ones seldom."""
+    tokens = [" ".join(b).split() for b in blocks]
+    place, words = pd.factorize(np.array([t for p in tokens for t in p], dtype=object))
+    codes = np.array([crc32(w.encode()) & 0xFFFF for w in words], dtype=np.uint16)[place]
+    return np.split(codes, np.cumsum([len(t) for t in tokens])[:-1])
+
+
+def run_codes(codes: np.ndarray, run: int) -> np.ndarray:
+    """A number for each run of ``run`` tokens, from the tokens' codes."""
+    n = max(len(codes) - run + 1, 0)
+    numbers = np.zeros(n, dtype=np.uint64)
+    for k in range(run):
+        numbers = numbers * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + n]
+    return numbers.view(np.int64)
+
+
+def without_shared_runs(pages: DataFrame, run: int = RUN, stream: int = STREAM, around: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of stored pages (with ``host`` and ``blocks``) without the boilerplate of their host.
 
     Pages of a host with equal blocks count as one page, and so do rows that share a page_id. A part
     of a host has about ``stream`` tokens, or one page, and only runs that may be boilerplate leave it.
+    Of the hosts in ``around`` (``host``, ``page`` and ``blocks``), a shared run is boilerplate only if as many pages have it there too.
     """
 
     def name_of(host: str, tokens: list[str]) -> int:
@@ -269,23 +294,33 @@ def without_shared_runs(pages: DataFrame, run: int = RUN, stream: int = STREAM)
 
         return xxhash.xxh3_64_intdigest("\n".join([host, *tokens])) - (1 << 63)
 
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch[["content", "host"]].assign(codes=[c.tobytes() for c in token_codes(batch["blocks"])])
+
     def candidates(part: pd.DataFrame) -> pd.DataFrame:
-        tokens = [" ".join(b).split() for b in part["blocks"]]
-        host, n_pages = part["host"].iloc[0], part["page_id"].nunique()
+        part = part.drop_duplicates("content")
+        codes, host = [np.frombuffer(c, dtype=np.uint16) for c in part["codes"]], part.iloc[0]
         # A run needs so many pages of the host; in one of several parts the share alone is sure to be reached.
-        least = max(-(-n_pages * SHARE // 100), min(LEAST_PAGES, max(n_pages, 2)) if part["parts"].iloc[0] == 1 else 1)
-        return pd.DataFrame({"run": [name_of(host, tokens[p][i : i + run]) for p, i in frequent_runs(tokens, run, least)]}, dtype="int64")
+        least = -(-len(part) * SHARE * int(host["pages"]) // (100 * int(host["contents"])))
+        least = max(least, min(LEAST_PAGES, max(int(host["pages"]), 2)) if host["parts"] == 1 else 1)
+        found = {int(run_codes(codes[p][i : i + run], run)[0]) for p, i in frequent_runs(codes, run, least)}
+        return pd.DataFrame({"host": host["host"], "code": sorted(found)}).astype({"code": "int64"})
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for page_id, content, host, blocks in zip(batch["page_id"], batch["content"], batch["host"], batch["blocks"]):
-                tokens = " ".join(blocks).split()
-                rows += [(page_id, content, host, i, name_of(host, tokens[i : i + run])) for i in range(len(tokens) - run + 1)]
+            for (_, page), codes in zip(batch.iterrows(), token_codes(batch["blocks"]) if len(batch) else []):
+                tokens = " ".join(page["blocks"]).split()
+                starts = np.flatnonzero(np.isin(run_codes(codes, run), page["codes"])).tolist()
+                rows += [(page["page_id"], page["content"], page["host"], i, name_of(page["host"], tokens[i : i + run])) for i in starts]
             if rows:
                 yield pd.DataFrame(rows, columns=["page_id", "content", "host", "start", "run"])
 
     def unique(page_blocks: list[str], starts: set[int]) -> str:
+        if not starts:
+            return "\n".join(page_blocks)
         covered = {i + k for i in starts for k in range(run)}
         kept, at = [], 0
         for block in page_blocks:
@@ -303,31 +338,53 @@ def without_shared_runs(pages: DataFrame, run: int = RUN, stream: int = STREAM)
         return pd.Series([unique(b, set() if s is None else set(s)) for b, s in zip(blocks, starts)], dtype=object)
 
     pages = pages.withColumn("content", F.sha2(F.to_json(F.struct("host", "blocks")), 256))
-    distinct = written(
-        pages.groupBy("content").agg(F.min("page_id").alias("page_id"), F.min_by(F.struct("host", "blocks"), "page_id").alias("page"))
-        .select("page_id", "content", "page.*"), "distinct-pages",
-    )
     length = F.aggregate("blocks", F.lit(0).cast("long"), lambda n, b: n + F.size(F.split(b, " ")))
+    distinct = pages.select("content", "page_id", "host", length.alias("length")).groupBy("content").agg(
+        F.min("page_id").alias("page_id"), F.min("host").alias("host"), F.min("length").alias("length")
+    )
     hosts = written(
-        distinct.groupBy("host").agg(F.count_distinct("page_id").alias("pages"), F.greatest(F.ceil(F.sum(length) / stream), F.lit(1)).alias("parts")), "hosts"
+        distinct.groupBy("host").agg(
+            F.count_distinct("page_id").alias("pages"), F.count(F.lit(1)).alias("contents"), F.greatest(F.ceil(F.sum("length") / stream), F.lit(1)).alias("parts")
+        ), "hosts",
+    )
+    # Tokens travel as short codes. Runs that only their codes make equal are told apart when the pages are counted.
+    streams = pages.select("content", "host", "blocks").mapInPandas(coded, "content string, host string, codes binary")
+    parts = streams.join(hosts, "host").withColumn("part", F.pmod(F.xxhash64("content"), "parts"))
+    likely = parts.groupBy("host", "part").applyInPandas(candidates, "host string, code long")
+    likely = written(likely.groupBy("host").agg(F.collect_set("code").alias("codes")), "likely-runs")
+    run_schema = "page_id long, content string, host string, start int, run long"
+    each = written(
+        pages.select("page_id", "content", "host", "blocks").join(likely, "host").mapInPandas(runs, run_schema)
+        .groupBy("content", "host", "start", "run").agg(F.min("page_id").alias("page_id")), "text-runs",
     )
-    parts = distinct.join(hosts, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), "parts"))
-    likely = written(parts.groupBy("host", "part").applyInPandas(candidates, "run long").distinct(), "likely-runs")
-    each = written(distinct.mapInPandas(runs, "page_id long, content string, host string, start int, run long").join(likely, "run"), "text-runs")
-    counts = each.groupBy("run").agg(F.count_distinct("page_id").alias("found"), F.min("host").alias("host")).where("found > 1")
+    counts = each.groupBy("host", "run").agg(F.count_distinct("page_id").alias("found")).where("found > 1")
+    # On so many of the host's pages a run is boilerplate.
     enough = (F.col("found") * 100 >= F.col("pages") * SHARE) & (F.col("found") >= F.least("pages", F.lit(LEAST_PAGES)))
-    shared = written(counts.join(hosts, "host").where(enough).select("run"), "shared-runs")
-    covered = each.join(shared, "run").groupBy("content").agg(F.collect_set("start").alias("starts"))
+    shared = written(counts.join(hosts, "host").where(enough).select("host", "run"), "shared-runs")
+    if around is not None:
+        near = around.join(shared.select("host").distinct(), "host", "left_semi").join(likely, "host")
+        near = near.select(F.col("page").alias("page_id"), F.lit("").alias("content"), "host", "blocks", "codes").mapInPandas(runs, run_schema)
+        stands = near.groupBy("host", "run").agg(F.count_distinct("page_id").alias("found")).join(hosts, "host").where(enough)
+        judged = around.select("host").distinct()
+        shared = shared.join(judged, "host", "left_anti").unionByName(shared.join(stands, ["host", "run"], "left_semi"))
+    covered = written(each.join(shared.distinct(), ["host", "run"]).groupBy("content").agg(F.collect_set("start").alias("starts")), "boilerplate")
     return pages.join(covered, "content", "left").select("page_id", "url", strip("blocks", "starts").alias("text"))
 
 
 def extract_text(pages: DataFrame, run: int = RUN) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every page (``page_id``, ``url``, ``html``); no text gives an empty string."""
-    read = written(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), parsed("html").alias("page")), "page-blocks").select(
-        "page_id", "url", "host", "page.*"
-    )
-    articles = read.where("named").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    return articles.union(without_shared_runs(read.where(~F.col("named")).drop("named"), run))
+    """``page_id``, ``url`` and ``text`` of every page (``page_id``, ``url``, ``html``); no text gives an empty string.
+
+    Articles are compared with the host's other articles. As they may quote each other, or be versions of
+    one text, they lose only shared runs that as many of the host's pages also have outside their article.
+    """
+    parts = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("copy"), parsed("html").alias("page"))
+    read = written(parts.select("page_id", "url", "host", "page.blocks", "page.named"), "page-blocks", compression="zstd")
+    articles_of = F.concat(F.lit("articles of "), "host")
+    alike = read.withColumn("host", F.when(F.col("named"), articles_of).otherwise(F.col("host")))
+    text_around = F.when(F.col("page.named"), F.col("page.around")).otherwise(F.col("page.blocks"))
+    # Only read for hosts whose articles share runs, so it isn't stored.
+    around = parts.select(articles_of.alias("host"), F.col("copy").alias("page"), text_around.alias("blocks"))
+    return without_shared_runs(alike.select("page_id", "url", "host", "blocks"), run, around=around)
 
 
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:

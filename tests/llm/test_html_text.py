@@ -124,6 +124,20 @@ def test_only_boilerplate_of_a_host_is_cut(spark):
     assert {t for i, t in got if i == 50} == {f"{quote}\n{story(50)}", f"{quote}\n{story(51)}"}
 
 
+def test_notices_in_articles_are_removed(spark):
+    note = "Write to our office to get this letter every week"
+    quote = "We hold that every town needs a library of its own"
+    story = lambda i: " ".join(f"word{i}x{k}" for k in range(12))
+    page = lambda i: f"<article><p>{story(i)}</p><p>{note}</p><p>{quote}</p></article>"
+    rows = [(i, f"http://a.example/{i}", page(i) + f"<footer><p>{note}</p></footer>" * (i % 3 == 0)) for i in range(10)]
+    rows += [(20 + i, f"http://b.example/{i}", page(i) + f"<footer><p>{note}</p></footer>" * (i == 3)) for i in range(10)]  # one advert doesn't make it a notice
+    # The headline of one article, listed beside the others.
+    rows += [(40 + i, f"http://c.example/{i}", f"<article><h1>{story(i)}</h1></article><aside>{story(0)}</aside>") for i in range(10)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(10):
+        assert got[i] == f"{story(i)}\n{quote}" and got[20 + i] == f"{story(i)}\n{note}\n{quote}" and got[40 + i] == story(i)
+
+
 def test_whole_table(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     html = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
