@@ -75,13 +75,11 @@ SAMPLE_STEPS = 50
 
 
 def squared_distances(x: np.ndarray, landmarks: np.ndarray, landmark_norms: np.ndarray | None = None) -> np.ndarray:
-    """Pairwise squared Euclidean distances, clipped at 0."""
+    """Pairwise squared Euclidean distances, from one matrix product; rounding never makes them negative."""
     ln = landmark_norms if landmark_norms is not None else np.einsum("ij,ij->i", landmarks, landmarks)
     xn = np.einsum("ij,ij->i", x, x)
-    d2 = x @ (-2.0 * landmarks.T)
-    d2 += xn[:, None] + ln[None, :]
-    np.maximum(d2, 0.0, out=d2)
-    return d2
+    d2 = np.column_stack([x, xn, np.ones(len(x))]) @ np.vstack([-2.0 * landmarks.T, np.ones(len(ln)), ln])
+    return np.abs(d2, out=d2)
 
 
 def nystroem_map(landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -95,10 +93,8 @@ def nystroem_map(landmarks: np.ndarray, gamma: float) -> np.ndarray:
 def _huber(t: np.ndarray, h: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smoothed hinge loss of margins t with half-width h: value, first and second derivative."""
     z = 1.0 - t
-    val = np.where(z >= h, z, np.where(z > -h, (z + h) ** 2 / (4.0 * h), 0.0))
-    d1 = np.where(z >= h, -1.0, np.where(z > -h, -(z + h) / (2.0 * h), 0.0))
-    d2 = np.where((z < h) & (z > -h), 1.0 / (2.0 * h), 0.0)
-    return val, d1, d2
+    u = np.clip((z + h) / (2.0 * h), 0.0, 1.0)  # place in the smoothed band
+    return np.where(u < 1.0, h * u * u, z), -u, ((u > 0.0) & (u < 1.0)) / (2.0 * h)
 
 
 def _matrix(column: pa.Array, n: int) -> np.ndarray:
