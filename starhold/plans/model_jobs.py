@@ -25,7 +25,7 @@ from starhold.operators.encoding import EncoderModel, fit_encoder
 from starhold.operators.kernel import gamma_scale
 from starhold.operators.metrics import confusion_cells, confusion_counts, report_rows
 from starhold.operators.splitting import smallest_by_hash, stratified_kfold
-from starhold.operators.svm import KernelSVMModel, model_frame, score_rows
+from starhold.operators.svm import FitTask, KernelSVMModel, evaluate_many, fit_many, model_frame, score_rows
 from starhold.operators.submission import read_submission
 from starhold.operators.tuning import (
     DUE_SCHEMA,
@@ -67,12 +67,17 @@ class Fitted:
     gamma_mode: str
 
 
-def fit_on(rows: DataFrame, C: float, gamma: float | str, m: int = S.N_LANDMARKS) -> Fitted:
-    """Fit encoder and classifier on ``rows`` (cleaned, with label); gamma may be 'scale'."""
+def training_rows(rows: DataFrame) -> tuple[EncoderModel, DataFrame]:
+    """Encoder fitted on ``rows`` (cleaned, with label), and the encoded rows, stored for the solver."""
     encoder = fit_encoder(rows)
     n_rows = rows.count()
     sample = hash_uniform(F.concat(F.lit("hessian:"), F.col(S.KEY))).alias("_u")
-    data = cut_lineage(solver_layout(rows.select(S.KEY, "label", sample, encoder.features()), S.KEY, n_rows))
+    return encoder, cut_lineage(solver_layout(rows.select(S.KEY, "label", sample, encoder.features()), S.KEY, n_rows))
+
+
+def fit_on(rows: DataFrame, C: float, gamma: float | str, m: int = S.N_LANDMARKS) -> Fitted:
+    """Fit encoder and classifier on ``rows`` (cleaned, with label); gamma may be 'scale'."""
+    encoder, data = training_rows(rows)
     mode = "scale" if gamma == "scale" else "value"
     g = float(gamma_scale(data).first()["gamma"]) if gamma == "scale" else float(gamma)
     marks, ids = landmarks_of(data, m)
@@ -209,12 +214,20 @@ def tuning_report(spark: SparkSession, base_dir: str, n_trials: int = S.N_TRIALS
 
 
 def landmark_sensitivity(spark: SparkSession, base_dir: str, counts: tuple[int, ...] = (64, 128, 256, 512)) -> DataFrame:
-    """Validation accuracy of the baseline classifier with different numbers of landmarks."""
-    prep, rows = prepare(spark, base_dir), []
-    for m in counts:
-        fitted = fit_on(_train(prep), 1.0, "scale", m)
-        n, right = scored(_validation(prep), fitted, ["label"]).agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first()
-        rows.append((m, len(fitted.model.landmarks), n, right, right / n if n else None))
+    """Validation accuracy of the baseline classifier with different numbers of landmarks.
+
+    The classifiers differ only in their landmarks, so they are trained and judged in the same passes.
+    """
+    prep = prepare(spark, base_dir)
+    encoder, data = training_rows(_train(prep))
+    gamma = float(gamma_scale(data).first()["gamma"])
+    marks, ids = landmarks_of(data, max(counts))
+    tasks = [FitTask(marks[:m], gamma, 1.0, None, ids[:m]) for m in counts]
+    models = fit_many(data, tasks)
+    if not all(model.converged for model in models):
+        raise RuntimeError("a classifier did not converge")
+    judged = evaluate_many(_validation(prep).select("label", encoder.features()), tasks, models)
+    rows = [(m, len(t.landmarks), n, right, right / n if n else None) for m, t, (right, n) in zip(counts, tasks, judged)]
     return spark.createDataFrame(rows, "landmarks int, landmarks_used int, validation_rows bigint, correct bigint, validation_accuracy double")
 
 

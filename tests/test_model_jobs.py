@@ -82,6 +82,13 @@ def test_reports_on_searches_and_landmarks(spark, labelled_only, majority):
     assert [r["landmarks_used"] for r in rows] == [8, 64] and rows[1]["validation_accuracy"] > majority
 
 
+def test_landmark_counts_share_the_training_rows(spark, base, monkeypatch):
+    stored, layout = [], model_jobs.solver_layout
+    monkeypatch.setattr(model_jobs, "solver_layout", lambda *args: stored.append(1) or layout(*args))
+    rows = model_jobs.landmark_sensitivity(spark, base, (8, 16, 32)).collect()
+    assert [r["landmarks_used"] for r in rows] == [8, 16, 32] and len(stored) == 1
+
+
 def test_stopped_resumption_fits_no_trial_twice(spark, base, tmp_path):
     # A search made up for the test: of twelve planned trials ten are done and one was cut off.
     os.symlink(f"{base}/manifest.parquet", tmp_path / "manifest.parquet")
