@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starhold import schema as S
+from starhold.operators.tuning import prepare_folds
 from starhold.plans import cleaning_jobs, csv_jobs, encoding_jobs, metric_jobs, model_jobs, profiling_jobs, split_jobs
 
 
@@ -89,6 +90,20 @@ def test_landmark_counts_share_the_training_rows(spark, base, monkeypatch):
     assert [r["landmarks_used"] for r in rows] == [8, 16, 32] and len(stored) == 1
 
 
+def test_folds_are_computed_once(spark, base):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    train = model_jobs._train(model_jobs.prepare(spark, base))
+    folds = train.select("PassengerId", "label", *S.FEATURES, (F.crc32("PassengerId") % 3).cast("int").alias("fold"))
+    prepare_folds(folds.mapInPandas(counted, folds.schema), 3, 8)
+    assert read.value == train.count()
+
+
 def test_stopped_resumption_fits_no_trial_twice(spark, base, tmp_path):
     # A search made up for the test: of twelve planned trials ten are done and one was cut off.
     os.symlink(f"{base}/manifest.parquet", tmp_path / "manifest.parquet")
