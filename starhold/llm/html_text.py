@@ -32,7 +32,10 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"
 ATTRIBUTE = re.compile(r"(?i)\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 #: Tokens of a host, about, whose suffixes are sorted together.
-STREAM = 2_000_000
+STREAM = 1_000_000
+
+#: Pages whose words are held in memory together.
+PAGES_AT_ONCE = 100
 
 #: Elements whose content is not markup, and never text of the page.
 RAW = frozenset("script style textarea title noscript template iframe svg annotation object".split())
@@ -264,12 +267,16 @@ def frequent_runs(pages: Sequence[Sequence], run: int, least: int) -> list[tuple
     return [(int(owner[i]), int(start[i])) for i in order[new_run][found >= least]]
 
 
-def token_codes(blocks: pd.Series) -> list[np.ndarray]:
-    """A 16-bit code for every token of each page. Equal tokens have equal codes, different ones seldom."""
-    tokens = [" ".join(b).split() for b in blocks]
-    place, words = pd.factorize(np.array([t for p in tokens for t in p], dtype=object))
-    codes = np.array([crc32(w.encode()) & 0xFFFF for w in words], dtype=np.uint16)[place]
-    return np.split(codes, np.cumsum([len(t) for t in tokens])[:-1])
+def token_codes(blocks: pd.Series) -> Iterator[np.ndarray]:
+    """A 16-bit code for every token of each page, in turn. Equal tokens have equal codes, different ones seldom.
+
+    Words need many times the memory of their text, so only those of a few pages are held at once.
+    """
+    for at in range(0, len(blocks), PAGES_AT_ONCE):
+        tokens = [" ".join(b).split() for b in blocks.iloc[at : at + PAGES_AT_ONCE]]
+        place, words = pd.factorize(np.array([t for p in tokens for t in p], dtype=object))
+        codes = np.array([crc32(w.encode()) & 0xFFFF for w in words], dtype=np.uint16)[place]
+        yield from np.split(codes, np.cumsum([len(t) for t in tokens])[:-1])
 
 
 def run_codes(codes: np.ndarray, run: int) -> np.ndarray:
@@ -311,7 +318,7 @@ def without_shared_runs(pages: DataFrame, run: int = RUN, stream: int = STREAM,
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for (_, page), codes in zip(batch.iterrows(), token_codes(batch["blocks"]) if len(batch) else []):
+            for (_, page), codes in zip(batch.iterrows(), token_codes(batch["blocks"])):
                 tokens = " ".join(page["blocks"]).split()
                 starts = np.flatnonzero(np.isin(run_codes(codes, run), page["codes"])).tolist()
                 rows += [(page["page_id"], page["content"], page["host"], i, name_of(page["host"], tokens[i : i + run])) for i in starts]

@@ -3,8 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 from html import unescape
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from starhold.llm import html_text
@@ -145,3 +148,15 @@ def test_whole_table(spark, data_root):
         article = re.search("<article>(.*?)</article>", html[r["page_id"]] or "<article></article>", re.S)[1]
         want = [" ".join(unescape(re.sub("<[^>]*>", " ", b)).split()) for b in re.split("</?(?:p|h1)>", article)]
         assert r["text"] == "\n".join(filter(None, want)) and r["n_chars"] == len(r["text"])
+
+
+def test_memory_for_words_does_not_grow_with_the_pages():
+    pages = pd.Series([[" ".join(f"w{(7 * i + j) % 9000}" for j in range(300))] for i in range(2000)])
+    tracemalloc.start()
+    codes = list(html_text.token_codes(pages))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(c) for c in codes] == [300] * 2000 and peak < 10_000_000
+    # Equal words have equal codes on all pages, also on those read later.
+    assert np.array_equal(codes[0][7:], codes[1][:-7]) and np.array_equal(codes[0][7 * 9:], codes[9][: -7 * 9])
+    assert np.array_equal(codes[99][7:], codes[100][:-7])
