@@ -120,3 +120,27 @@ def test_proposals_in_bounds_repeatable_and_adaptive():
     late = [h[3] for h in history[20:]]
     early = [h[3] for h in history[:10]]
     assert np.median(late) > np.median(early)
+
+
+def test_sums_of_a_model_dont_depend_on_the_models_beside_it():
+    rng = np.random.default_rng(3)
+    x, y, fold = rng.normal(size=(1300, 4)), np.where(rng.random(1300) > 0.5, 1.0, -1.0), rng.integers(0, 3, 1300)
+    marks, shift, scale = x[:20], np.full(4, 0.1), np.full(4, 0.9)
+    sets = {0: (marks, (marks**2).sum(axis=1), shift, scale)}
+    models = [
+        {"task": i, "mode": "fit", "landmark_set": 0, "gamma": gamma, "exclude_fold": 1, "beta": rng.normal(size=20), "b": 0.1,
+         "dbeta": rng.normal(size=20), "db": 0.2, "h_loss": 0.5, "h_stat": h_stat, "has_dir": True, "hessian": True}
+        for i, (gamma, h_stat) in enumerate([(0.3, 0.5), (0.7, 0.2)])
+    ]
+    together: dict = {}
+    svm._add_sums(svm._Rows(x, y, fold, fold), models, sets, together)
+    for t in models:
+        alone: dict = {}
+        svm._add_sums(svm._Rows(x, y, fold, fold), [t], sets, alone)
+        assert all(np.allclose(a, b) for a, b in zip(alone[t["task"]], together[t["task"]]))
+        rows = fold != 1
+        k = np.exp(-t["gamma"] * svm.squared_distances((x[rows] - shift) * scale, marks))
+        margins = y[rows] * (k @ (t["beta"] + t["dbeta"]) + t["b"] + t["db"])
+        loss, slope = svm._huber(margins, 0.5)[0].sum(), y[rows] * svm._huber(margins, t["h_stat"])[1]
+        vector, n = alone[t["task"]][0], len(svm.STEP_GRID)
+        assert np.isclose(vector[n - 1], loss) and np.allclose(vector[n + 3 : n + 23], slope @ k)
